@@ -49,12 +49,13 @@ def round_half_up(c: Column, scale: int) -> Column:
 
 def ratio_round(num: Column, den: Column, scale: int, factor: int = 1,
                 out_type: str = "decimal(10,2)") -> Column:
-    """``factor * num / den`` computed in decimal arithmetic and rounded half away
-    from zero; NULL when the denominator is 0 or NULL."""
-    n = (num.cast("decimal(28,0)") * F.lit(factor).cast("decimal(6,0)"))
-    d = den.cast("decimal(28,0)")
-    q = F.when(d != 0, n / d)
-    return F.round(q, scale).cast(out_type)
+    """``factor * num / den`` for non-negative counts, rounded half away from zero to
+    ``scale`` places with exact integer arithmetic; NULL when the denominator is 0
+    or NULL."""
+    unit = 10 ** scale
+    n = num.cast("long") * F.lit(2 * factor * unit) + den.cast("long")
+    q = F.call_function("div", n, den.cast("long") * F.lit(2))
+    return F.when(den != 0, (q.cast("decimal(38,0)") / F.lit(unit).cast("decimal(38,0)")).cast(out_type))
 
 
 def pct(num: Column, den: Column) -> Column:

@@ -285,3 +285,66 @@ def sync_measures(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_measures(spark: SparkSession, root: str) -> DataFrame:
     return reports.risk_measures(_layer(spark, root).risk)
+
+
+# ------------------------------------------------------------------ whole layer
+
+#: Key columns of the reporting tables (unique and not NULL together); None = no key.
+LAYER_KEYS: dict[str, list[str] | None] = {
+    "project_daily_counts": ["form_id", "client_schema", "submission_date"],
+    "achievements_by_state": ["form_id", "client_schema", "state_name", "interviewer_id"],
+    "duplicate_respondents": ["form_id", "client_schema", "state_name", "respondent_key"],
+    "regional_performance": ["form_id", "client_schema", "region_name"],
+    "quota_attainment": None,
+    "enumerator_scores": ["form_id", "enumerator_id"],
+    "enumerator_leaderboard": ["form_id", "enumerator_id"],
+    "flag_summary_rolling": ["client_schema", "form_id", "flag_type", "severity", "flag_date"],
+    "sync_health": ["pipeline_name"],
+    "executive_overview": ["form_id"],
+    "dim_project": ["project_name"],
+    "dim_state": ["state_key"],
+    "dim_enumerator": ["project_name", "enumerator_key"],
+    "fact_state_quota": None,
+    "fact_project_daily": ["project_name", "submission_date"],
+    "fact_qc_summary": ["project_name", "flag_type", "severity", "flag_date"],
+    "fact_enumerator_scorecard": ["project_name", "enumerator_id"],
+    "fact_duplicates_masked": None,
+    "fact_regional_bands": ["project_name", "state_name"],
+    "fact_sync_status": ["project_name"],
+    "project_risk_summary": ["project_name"],
+    "kpi_snapshot": None,
+}
+
+
+def rebuild_reporting_layer(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild every mart and star-schema table in dependency order, then assert
+    each table's key (not NULL, unique). Returns one row per table and test.
+
+    With ``out``, each table is written there and later tables read the written
+    ones, which cuts lineage and shares every intermediate result.
+    """
+    L = _layer(spark, root)
+    tables = L.tables()
+    if out:
+        written = {}
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+            written[name] = spark.read.parquet(f"{out}/{name}.parquet")
+        tables = written
+    parts = []
+    for name, df in tables.items():
+        keys = LAYER_KEYS.get(name)
+        cnt = df.agg(F.count("*").alias("row_count"))
+        if not keys:
+            parts.append(cnt.select(F.lit(name).alias("table_name"), "row_count", F.lit("rows").alias("test"),
+                                    F.lit(0).cast("bigint").alias("failures")))
+            continue
+        nulls = df.agg(F.count_if(F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1
+                                  else F.col(keys[0]).isNull()).alias("f"))
+        dups = df.groupBy(*keys).count().where(F.col("count") > 1).agg(F.count("*").alias("f"))
+        parts.append(cnt.withColumn("_one", F.lit(1)).join(nulls.withColumn("_one", F.lit(1)), "_one").select(F.lit(name).alias("table_name"), "row_count",
+                                                 F.lit("not_null_key").alias("test"), F.col("f").alias("failures")))
+        parts.append(cnt.withColumn("_one", F.lit(1)).join(dups.withColumn("_one", F.lit(1)), "_one").select(F.lit(name).alias("table_name"), "row_count",
+                                                F.lit("unique_key").alias("test"), F.col("f").alias("failures")))
+    res = union_all(parts)
+    return res.withColumn("passed", F.col("failures") == 0)
