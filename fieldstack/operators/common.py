@@ -36,3 +36,13 @@ def empty(spark, ddl: str) -> DataFrame:
 
 def with_form(df: DataFrame, form_id: str, client_schema: str) -> DataFrame:
     return df.withColumn("form_id", F.lit(form_id)).withColumn("client_schema", F.lit(client_schema))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work (JSON bodies, file
+    texts, signatures) when the scan yields fewer partitions than the cluster has
+    cores; a scan that is already wide is left alone (no extra shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

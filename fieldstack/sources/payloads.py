@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import BooleanType
 
-from fieldstack.operators.common import bounded_broadcast
+from fieldstack.operators.common import bounded_broadcast, spread
 
 #: Export field holding the submission key.
 KEY_FIELD = "KEY"
@@ -30,33 +30,35 @@ def variant_text(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT")
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def is_list(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("ARRAY")
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
-    """Adds ``doc`` (VARIANT, NULL for invalid JSON) and ``kind``: 'array', 'object',
-    'scalar' or 'invalid'."""
+    """Adds ``doc`` (VARIANT, NULL for invalid JSON), ``_array`` (its elements when it
+    is an array) and ``kind``: 'array', 'object', 'scalar' or 'invalid'.
+
+    Each derived value is its own column so later expressions reuse it instead of
+    re-walking the document."""
     doc = F.try_parse_json(F.decode(F.col("body"), "UTF-8"))
-    t = F.schema_of_variant(F.col("doc"))
-    kind = (F.when(F.col("doc").isNull(), "invalid").when(t.startswith("ARRAY"), "array")
-            .when(t.startswith("OBJECT"), "object").otherwise("scalar"))
-    return requests.withColumn("doc", doc).withColumn("kind", kind)
+    p = requests.withColumn("doc", doc)
+    p = p.withColumn("_array", F.try_variant_get(F.col("doc"), "$", "array<variant>"))
+    kind = (F.when(F.col("doc").isNull(), "invalid").when(F.col("_array").isNotNull(), "array")
+            .when(is_object(F.col("doc")), "object").otherwise("scalar"))
+    return p.withColumn("kind", kind)
 
 
 def items_of(doc: Column, kind: Column) -> Column:
     """Submission items: the array's elements, or a lone object as a one-item list."""
-    return (F.when(kind == "array", F.expr("variant_get(doc, '$', 'array<variant>')"))
-            .when(kind == "object", F.array(doc)))
+    return F.when(kind == "array", F.col("_array")).when(kind == "object", F.array(doc))
 
 
 def holds_key(item: Column) -> Column:
     """True when the item is an object with a KEY field (whatever its value)."""
-    fields = F.try_variant_get(item, "$", "map<string,variant>")
-    return F.coalesce(is_object(item) & F.map_contains_key(fields, F.lit(KEY_FIELD)), F.lit(False))
+    return F.try_variant_get(item, f"$.{KEY_FIELD}", "variant").isNotNull()
 
 
 def signature_method(signature: Column) -> Column:
@@ -87,20 +89,22 @@ def verified_column(secret: str) -> Column:
 
 def verify(requests: DataFrame, secret: str) -> DataFrame:
     """request_id, method and verified for every captured request."""
+    requests = spread(requests)
     return requests.select("request_id", signature_method(F.col("signature")).alias("method"),
                            verified_column(secret).alias("verified"))
 
 
 def export_items(requests: DataFrame) -> DataFrame:
     """One row per item of array bodies; non-array bodies give one error row."""
-    p = parse_bodies(requests)
+    p = parse_bodies(spread(requests))
     arrays = p.where(F.col("kind") == "array").select(
-        "request_id", F.posexplode(F.expr("variant_get(doc, '$', 'array<variant>')")).alias("item_index", "item"))
-    fields = F.try_variant_get(F.col("item"), "$", "map<string,variant>")
+        "request_id", F.posexplode("_array").alias("item_index", "item"))
+    arrays = arrays.select("request_id", "item_index",
+                           F.try_variant_get(F.col("item"), "$", "map<string,variant>").alias("_fields"),
+                           F.try_variant_get(F.col("item"), f"$.{KEY_FIELD}", "variant").alias("_key"))
     arrays = arrays.select(
         "request_id", F.col("item_index").cast("int").alias("item_index"),
-        F.when(holds_key(F.col("item")), variant_text(F.variant_get(F.col("item"), "$.KEY", "variant"))).alias("key"),
-        F.when(is_object(F.col("item")), F.size(fields)).cast("int").alias("field_count"),
+        variant_text(F.col("_key")).alias("key"), F.size("_fields").cast("int").alias("field_count"),
         F.lit(None).cast("string").alias("error"))
     others = p.where(F.col("kind") != "array").select(
         "request_id", F.lit(None).cast("int").alias("item_index"), F.lit(None).cast("string").alias("key"),
@@ -115,17 +119,18 @@ def route(requests: DataFrame, registry: DataFrame, secret: str) -> DataFrame:
     Keeps the parsed items (``items``) and arrival fields for later steps.
     ``registry`` is the small, size-checked active-form table.
     """
-    verified = requests.withColumn("_ok", verified_column(secret)).where(F.col("_ok")).drop("_ok")
+    verified = spread(requests).withColumn("_ok", verified_column(secret)).where(F.col("_ok")).drop("_ok")
     active = registry.where(F.col("active")).select(F.col("form_id").alias("_fid"), "client_schema", "client")
     j = verified.join(bounded_broadcast(active), F.col("form_id") == F.col("_fid"), "left")
     mapped = F.col("form_id").rlike(_FORM_ID) & F.col("_fid").isNotNull()
-    p = parse_bodies(j).withColumn("items", items_of(F.col("doc"), F.col("kind")))
-    all_keyed = F.coalesce(F.forall("items", holds_key), F.lit(False))
-    nonempty = F.coalesce(F.size("items") > 0, F.lit(False))
-    outcome = (F.when(~mapped, "refused").when(F.col("kind") == "invalid", "dead_letter")
-               .when(~(nonempty & all_keyed), "dead_letter").otherwise("accepted"))
+    p = parse_bodies(j.withColumn("_mapped", mapped)).withColumn("items", items_of(F.col("doc"), F.col("kind")))
+    p = p.withColumn("_keyed", F.coalesce((F.size("items") > 0) & F.forall("items", holds_key), F.lit(False)))
+    p = p.withColumn("outcome", F.when(~F.col("_mapped"), "refused").when(F.col("kind") == "invalid", "dead_letter")
+                     .when(~F.col("_keyed"), "dead_letter").otherwise("accepted"))
+    mapped = F.col("_mapped")
+    outcome = F.col("outcome")
     reason = (F.when(~mapped, "unmapped_form").when(F.col("kind") == "invalid", "malformed_json")
-              .when(~(nonempty & all_keyed), "missing_key"))
+              .when(~F.col("_keyed"), "missing_key"))
     return p.select(
         "request_id", "form_id", F.when(mapped, F.col("client_schema")).alias("client_schema"),
         F.when(mapped, F.col("client")).alias("client"), outcome.alias("outcome"), reason.alias("reason"),

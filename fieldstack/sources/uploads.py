@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from fieldstack.functions import clean_header, clean_table_name
 from fieldstack.functions.names import collapse_spaces
+from fieldstack.operators.common import spread
 
 
 def _records(text: str | None, delimiter: str) -> list[list[str]]:
@@ -54,7 +55,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     ``files`` needs file_id, file_name, content, received_at and ``_delim``.
     """
-    recs = files.withColumn("_recs", split_records(F.col("content"), F.col("_delim")))
+    recs = spread(files).withColumn("_recs", split_records(F.col("content"), F.col("_delim")))
     header = F.transform(F.col("_recs")[0], lambda h: clean_header(h))
     data = F.slice(F.col("_recs"), 2, 1 << 30)
     n_cols = F.coalesce(F.size(F.col("_recs")[0]), F.lit(0))
