@@ -377,3 +377,314 @@ _REFERENCE_SQL = {
 def all_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""
     return dict(_REFERENCE_SQL)
+
+
+def _nb(c: str) -> str:
+    """Trimmed value, NULL when blank."""
+    return f"nullif(trim({c}), '')"
+
+
+def _pct(num: str, den: str, scale: int = 2, factor: int = 100, typ: str = "DECIMAL(10,2)") -> str:
+    """Exact half-up ``factor * num / den`` for non-negative counts; NULL for den 0."""
+    unit = 10 ** scale
+    return (f"CASE WHEN ({den}) <> 0 THEN ((({num})::HUGEINT * {2 * factor * unit} + ({den})) // (2 * ({den})))"
+            f"::DECIMAL(38,0)::{typ} / {unit} END")
+
+
+def _day(c: str) -> str:
+    t = f"trim({c})"
+    return (f"CASE WHEN regexp_matches({t}, '^[A-Za-z]{{3}} [0-9]{{1,2}}, [0-9]{{4}}') "
+            f"THEN try_strptime({t}, '%b %d, %Y %I:%M:%S %p')::DATE "
+            f"WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN (try_cast({t} AS TIMESTAMPTZ) AT TIME ZONE 'UTC')::DATE END")
+
+
+_BOOK = "book AS (SELECT DISTINCT ON (c) ltrim(trim(region_code), '0') AS c, region FROM gps_boxes)"
+
+_CONFORMED = f"""
+{_BOOK},
+conformed AS (
+  SELECT 'network_appraisal' AS form_id, submission_uuid,
+         coalesce({_nb('sta')}, {_nb('a.region')}, 'Unknown') AS plain_state,
+         CASE WHEN ltrim(trim(sta), '0') <> '' AND b.region IS NOT NULL THEN b.region
+              ELSE coalesce({_nb('sta')}, {_nb('a.region')}, 'Unknown') END AS state_name,
+         coalesce({_nb('int_name')}, {_nb('deviceid')}, {_nb('username')}, 'Unknown') AS interviewer_id,
+         coalesce({_nb('sta')}, {_nb('a.region')}) IS NULL AS state_missing,
+         coalesce({_nb('int_name')}, {_nb('deviceid')}, {_nb('username')}) IS NULL AS interviewer_missing,
+         coalesce(lower({_nb('review_status')}), 'unknown') AS review_status,
+         'SubmissionDate' AS source_column, {_day('SubmissionDate')} AS submission_date,
+         coalesce(nullif(regexp_replace(trim(RPN), '[^0-9]', '', 'g'), ''), nullif(lower(trim(RN)), '')) AS respondent_key
+  FROM appraisal_responses a LEFT JOIN book b ON ltrim(trim(a.sta), '0') = b.c
+  UNION ALL
+  SELECT 'household_census', submission_uuid,
+         coalesce({_nb('state')}, {_nb('region')}, {_nb('lga')}, 'Unknown'),
+         coalesce({_nb('state')}, {_nb('region')}, {_nb('lga')}, 'Unknown'),
+         coalesce({_nb('enumerator_id')}, 'Unknown'),
+         coalesce({_nb('state')}, {_nb('region')}, {_nb('lga')}) IS NULL,
+         {_nb('enumerator_id')} IS NULL,
+         coalesce(lower({_nb('review_status')}), 'unknown'),
+         'submission_date', {_day('submission_date')},
+         coalesce(nullif(regexp_replace(trim(respondent_phone), '[^0-9]', '', 'g'), ''),
+                  nullif(lower(trim(respondent_id)), ''))
+  FROM census_responses
+  UNION ALL
+  SELECT 'shop_audit', submission_uuid,
+         coalesce({_nb('Reg')}, {_nb('ward')}, 'Unknown'), coalesce({_nb('Reg')}, {_nb('ward')}, 'Unknown'),
+         coalesce({_nb('enumeratorid')}, 'Unknown'),
+         coalesce({_nb('Reg')}, {_nb('ward')}) IS NULL, {_nb('enumeratorid')} IS NULL,
+         coalesce(lower({_nb('review_status')}), 'unknown'),
+         'submitted_at', {_day('submitted_at')},
+         coalesce(nullif(regexp_replace(trim(phone_number), '[^0-9]', '', 'g'), ''), nullif(lower(trim(resp_name)), ''))
+  FROM retail_responses),
+subs AS (
+  SELECT c.form_id, r.client_schema, c.submission_uuid, c.submission_date, c.review_status, c.state_name,
+         c.interviewer_id, c.state_missing, c.interviewer_missing, c.respondent_key
+  FROM conformed c JOIN registered_forms r ON r.form_id = c.form_id AND r.active),
+ach AS (
+  SELECT form_id, client_schema, state_name, interviewer_id, count(*) AS total_submissions,
+         count(*) FILTER (WHERE review_status = 'approved') AS approved_submissions,
+         count(*) FILTER (WHERE review_status = 'rejected') AS rejected_submissions,
+         count(*) FILTER (WHERE review_status NOT IN ('approved', 'rejected')) AS pending_or_unknown_submissions,
+         count(*) FILTER (WHERE state_missing) AS missing_state_count,
+         count(*) FILTER (WHERE interviewer_missing) AS missing_interviewer_count,
+         min(submission_date) AS first_submission_date, max(submission_date) AS latest_submission_date
+  FROM subs GROUP BY ALL)"""
+
+CONFORM_FIELDS = f"""
+WITH {_CONFORMED}
+SELECT form_id, submission_uuid, plain_state AS state_name, interviewer_id, state_missing, interviewer_missing,
+       review_status FROM conformed
+"""
+
+CONFORM_DATES = f"""
+WITH {_CONFORMED}
+SELECT form_id, submission_uuid, source_column, submission_date FROM conformed
+"""
+
+DECODE_STATE_CODES = f"""
+WITH {_CONFORMED}
+SELECT c.submission_uuid, a.sta, c.state_name,
+       coalesce(ltrim(trim(a.sta), '0') <> '' AND ltrim(trim(a.sta), '0') IN (SELECT c FROM book), FALSE) AS decoded
+FROM conformed c JOIN appraisal_responses a USING (submission_uuid) WHERE c.form_id = 'network_appraisal'
+"""
+
+UNION_ACTIVE_FORMS = f"""
+WITH {_CONFORMED}
+SELECT * FROM subs
+"""
+
+PROJECT_DAILY_COUNTS = f"""
+WITH {_CONFORMED}
+SELECT form_id, client_schema, submission_date, count(*) AS total_submissions,
+       count(*) FILTER (WHERE review_status = 'approved') AS approved_submissions,
+       count(*) FILTER (WHERE review_status = 'rejected') AS rejected_submissions,
+       count(*) FILTER (WHERE review_status NOT IN ('approved', 'rejected')) AS pending_or_unknown_submissions
+FROM subs WHERE submission_date IS NOT NULL GROUP BY ALL
+"""
+
+ACHIEVEMENTS_BY_STATE = f"""
+WITH {_CONFORMED}
+SELECT * FROM ach
+"""
+
+DUPLICATE_RESPONDENTS = f"""
+WITH {_CONFORMED}
+SELECT form_id, client_schema, state_name, respondent_key, count(*) AS submission_count,
+       count(*) - 1 AS duplicate_count, count(DISTINCT interviewer_id) AS enumerator_count,
+       string_agg(DISTINCT interviewer_id, '; ' ORDER BY interviewer_id) AS enumerator_names
+FROM subs
+WHERE respondent_key IS NOT NULL AND respondent_key NOT IN
+      ('0', '00', '0000000000', '00000000000', '08000000000', 'none', 'no', 'nil', 'na', 'n/a', 'unknown')
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+REGIONAL_PERFORMANCE = f"""
+WITH {_CONFORMED},
+r AS (SELECT form_id, client_schema, state_name, sum(total_submissions)::BIGINT AS t,
+             sum(approved_submissions)::BIGINT AS a, sum(rejected_submissions)::BIGINT AS rj FROM ach GROUP BY ALL)
+SELECT state_name AS region_name, client_schema, form_id, t AS total_submissions, a AS approved_submissions,
+       rj AS rejected_submissions, {_pct('a', 't')} AS approval_rate_pct, NULL::DOUBLE AS avg_duration_minutes,
+       rank() OVER (PARTITION BY client_schema, form_id ORDER BY t DESC)::INTEGER AS rank_by_volume
+FROM r
+"""
+
+QUOTA_ATTAINMENT = f"""
+WITH {_CONFORMED},
+q AS (SELECT form_id, client_schema, state_name, wave_name, sum(quota_target)::INTEGER AS quota_target,
+             string_agg(CASE WHEN trim(notes) <> '' THEN notes END, '; ' ORDER BY notes) AS quota_notes
+      FROM state_quotas WHERE active GROUP BY ALL),
+a AS (SELECT form_id, client_schema, state_name, sum(total_submissions) AS ac, sum(approved_submissions) AS ap,
+             sum(rejected_submissions) AS rj, sum(pending_or_unknown_submissions) AS pu,
+             min(first_submission_date) AS fd, max(latest_submission_date) AS ld FROM ach GROUP BY ALL),
+j AS (SELECT q.*, a.state_name AS a_state, a.form_id AS a_form, a.client_schema AS a_schema,
+             coalesce(a.ac, 0)::INTEGER AS achieved, coalesce(a.ap, 0)::INTEGER AS ap,
+             coalesce(a.rj, 0)::INTEGER AS rj, coalesce(a.pu, 0)::INTEGER AS pu, a.fd, a.ld
+      FROM q FULL JOIN a ON q.form_id = a.form_id AND q.client_schema = a.client_schema
+           AND lower(trim(q.state_name)) = lower(trim(a.state_name)))
+SELECT coalesce(form_id, a_form) AS form_id, coalesce(client_schema, a_schema) AS client_schema,
+       coalesce(state_name, a_state) AS state_name, coalesce(wave_name, 'default') AS wave_name, quota_target,
+       achieved AS achieved_submissions, ap AS approved_submissions, rj AS rejected_submissions,
+       pu AS pending_or_unknown_submissions, {_pct('achieved', 'quota_target')} AS achievement_rate_pct,
+       CASE WHEN quota_target IS NOT NULL THEN greatest(quota_target - achieved, 0) END AS remaining_to_quota,
+       CASE WHEN quota_target IS NULL THEN 'no_quota' WHEN achieved = 0 THEN 'not_started'
+            WHEN achieved >= quota_target THEN 'met' WHEN achieved * 10 >= quota_target * 8 THEN 'on_track'
+            ELSE 'behind' END AS quota_status,
+       quota_target IS NOT NULL AS has_quota, a_state IS NOT NULL AS has_achievement,
+       fd AS first_submission_date, ld AS latest_submission_date, quota_notes
+FROM j
+"""
+
+_FACTS = """
+facts AS (
+  SELECT submission_uuid, deviceid AS device_id,
+         try_strptime(trim(SubmissionDate), '%b %d, %Y %I:%M:%S %p') AS submitted_at,
+         try_strptime(trim(CompletionDate), '%b %d, %Y %I:%M:%S %p') AS completed_at,
+         try_cast(trim(starttime) AS TIMESTAMPTZ) AS started_at, try_cast(trim(endtime) AS TIMESTAMPTZ) AS ended_at,
+         (epoch_us(try_cast(trim(endtime) AS TIMESTAMPTZ)) - epoch_us(try_cast(trim(starttime) AS TIMESTAMPTZ)))
+           / 60000000.0 AS duration_minutes,
+         CASE WHEN lower(review_status) IN ('approved', 'rejected') THEN lower(review_status) END AS review_status_clean,
+         lower(review_status) = 'approved' AS is_approved, review_status
+  FROM appraisal_responses)"""
+
+RESPONSE_FACTS = f"""
+WITH {_FACTS}
+SELECT submission_uuid, device_id, submitted_at, completed_at, started_at, ended_at, duration_minutes,
+       review_status_clean, is_approved FROM facts
+"""
+
+DAILY_RESPONSE_STATS = f"""
+WITH {_FACTS},
+d AS (SELECT submitted_at::DATE AS submission_date, count(*) AS t, count(*) FILTER (WHERE is_approved) AS a,
+             count(*) FILTER (WHERE lower(review_status) = 'rejected') AS r, avg(duration_minutes) AS m
+      FROM facts WHERE submitted_at IS NOT NULL GROUP BY 1)
+SELECT submission_date, t AS total_submissions, a AS approved_submissions, r AS rejected_submissions,
+       {_pct('r', 't')} AS rejection_rate_pct, round(m, 2)::DECIMAL(12,2) AS avg_duration_minutes FROM d
+"""
+
+BRAND_TRACKER_DAILY = f"""
+WITH {_FACTS},
+d AS (SELECT submitted_at::DATE AS report_date, count(*) AS t, count(*) FILTER (WHERE is_approved) AS a
+      FROM facts WHERE submitted_at IS NOT NULL GROUP BY 1)
+SELECT report_date, 'network_appraisal' AS form_id, 'client_telco' AS client_schema, t AS total_responses,
+       a AS approved_responses, {_pct('a', 't')} AS approval_rate_pct, NULL::DOUBLE AS avg_awareness_score,
+       NULL::DOUBLE AS avg_preference_score FROM d
+"""
+
+_STATE = """
+st AS (
+  SELECT pipeline_name,
+         arg_max(run_at, (run_at, run_id)) FILTER (WHERE status = 'success') AS last_successful_sync,
+         arg_max(status, (run_at, run_id)) AS last_run_status, max(run_at) AS updated_at
+  FROM sync_runs GROUP BY pipeline_name),
+eff AS (
+  SELECT f.form_id, f.client_schema, f.client, f.etl_deployment, f.qc_deployment, st.last_run_status,
+         st.last_successful_sync, st.updated_at,
+         CASE WHEN st.last_run_status = 'success_no_data' THEN st.updated_at ELSE st.last_successful_sync END AS e
+  FROM registered_forms f LEFT JOIN st ON st.pipeline_name = f.form_id WHERE f.active),
+lag AS (SELECT *, (epoch_us(TIMESTAMPTZ '2026-06-29 00:00:00+00') - epoch_us(e)) / 60000000.0 AS mins FROM eff)"""
+
+SYNC_HEALTH = f"""
+WITH {_STATE}
+SELECT form_id AS pipeline_name, 'data_team' AS owner, client, client_schema, etl_deployment, qc_deployment,
+       last_run_status, last_successful_sync, updated_at AS last_attempted_at,
+       round(mins)::BIGINT AS minutes_since_last_success, 1440 AS max_lag_minutes,
+       (e IS NULL OR mins > 1440) AS is_sla_breached
+FROM lag
+"""
+
+EXECUTIVE_OVERVIEW = f"""
+WITH {_STATE},
+rows AS (SELECT 'network_appraisal' AS form_id, count(*) AS n FROM appraisal_responses
+         UNION ALL SELECT 'household_census', count(*) FROM census_responses
+         UNION ALL SELECT 'shop_audit', count(*) FROM retail_responses),
+fl AS (SELECT form_id, client_schema, count(*) AS total, count(*) FILTER (WHERE severity = 'critical') AS crit,
+              count(*) FILTER (WHERE severity = 'high') AS high,
+              count(*) FILTER (WHERE flagged_at >= TIMESTAMPTZ '2026-06-29 00:00:00+00' - INTERVAL 7 DAY) AS d7,
+              count(DISTINCT submission_uuid) AS subs FROM flag_log GROUP BY ALL),
+v AS (SELECT form_id, max(detected_at) AS seen, count(DISTINCT version_hash) AS n FROM form_versions GROUP BY ALL),
+x AS (SELECT l.*, coalesce(r.n, 0) AS total_submissions, 1800 AS max_lag,
+             (l.e IS NULL OR l.mins > 1800) AS breached, coalesce(fl.total, 0) AS total_qc_flags,
+             coalesce(fl.crit, 0) AS critical_qc_flags, coalesce(fl.high, 0) AS high_qc_flags,
+             coalesce(fl.d7, 0) AS qc_flags_last_7d, coalesce(fl.subs, 0) AS flagged_submissions,
+             v.seen AS schema_last_seen_at, coalesce(v.n, 0) AS schema_version_count
+      FROM lag l LEFT JOIN rows r USING (form_id)
+      LEFT JOIN fl ON fl.form_id = l.form_id AND fl.client_schema = l.client_schema
+      LEFT JOIN v ON v.form_id = l.form_id)
+SELECT form_id, client_schema, total_submissions, last_run_status, last_successful_sync,
+       round(mins)::BIGINT AS minutes_since_last_success, max_lag AS max_lag_minutes, breached AS is_sla_breached,
+       total_qc_flags, critical_qc_flags, high_qc_flags, qc_flags_last_7d, flagged_submissions,
+       {_pct('flagged_submissions', 'total_submissions')} AS flagged_submission_rate_pct,
+       schema_last_seen_at, schema_version_count,
+       CASE WHEN last_run_status IN ('success', 'success_no_data') AND NOT breached AND total_submissions = 0
+              THEN 'healthy_empty'
+            WHEN last_run_status IN ('success', 'success_no_data') AND NOT breached THEN 'healthy'
+            WHEN last_run_status = 'failed' THEN 'failed'
+            WHEN last_successful_sync IS NULL THEN 'not_synced' ELSE 'attention' END AS executive_status
+FROM x
+"""
+
+STATUS_MIX = f"""
+WITH {_CONFORMED},
+d AS (SELECT form_id, count(*) FILTER (WHERE review_status = 'approved') AS a,
+             count(*) FILTER (WHERE review_status = 'rejected') AS r,
+             count(*) FILTER (WHERE review_status NOT IN ('approved', 'rejected')) AS p
+      FROM subs WHERE submission_date IS NOT NULL GROUP BY 1),
+f AS (SELECT form_id FROM registered_forms WHERE active)
+SELECT f.form_id, s.status, coalesce(CASE s.status WHEN 'approved' THEN d.a WHEN 'rejected' THEN d.r ELSE d.p END, 0)
+       AS submissions
+FROM f CROSS JOIN (VALUES ('approved'), ('rejected'), ('pending/unknown')) s(status) LEFT JOIN d USING (form_id)
+"""
+
+DATE_SPINE_FILL = f"""
+WITH {_CONFORMED},
+d AS (SELECT form_id, submission_date, count(*) AS n FROM subs WHERE submission_date IS NOT NULL GROUP BY ALL),
+cal AS (SELECT range::DATE AS date_day FROM range(DATE '2026-03-02', DATE '2026-06-29', INTERVAL 1 DAY))
+SELECT f.form_id, cal.date_day, coalesce(d.n, 0) AS total_submissions
+FROM registered_forms f CROSS JOIN cal LEFT JOIN d ON d.form_id = f.form_id AND d.submission_date = cal.date_day
+WHERE f.active
+"""
+
+SEQUENCE_CHECK = f"""
+WITH {_CONFORMED},
+d AS (SELECT DISTINCT form_id, client_schema, submission_date FROM subs WHERE submission_date IS NOT NULL),
+l AS (SELECT form_id, submission_date, lag(submission_date) OVER (PARTITION BY form_id ORDER BY submission_date)
+             AS previous_date FROM d)
+SELECT * FROM l WHERE previous_date IS NOT NULL AND submission_date <> previous_date + 1
+"""
+
+INCREMENTAL_SLICE = """
+WITH cur AS (SELECT pipeline_name, max(run_at) AS c FROM sync_runs WHERE status = 'success' GROUP BY 1),
+s AS (
+  SELECT 'network_appraisal' AS form_id, submission_uuid,
+         try_strptime(trim(SubmissionDate), '%b %d, %Y %I:%M:%S %p')::TIMESTAMPTZ AS submitted_at, review_status
+  FROM appraisal_responses
+  UNION ALL SELECT 'household_census', submission_uuid, try_cast(trim(submission_date) AS TIMESTAMPTZ), review_status
+  FROM census_responses
+  UNION ALL SELECT 'shop_audit', submission_uuid, try_cast(trim(submitted_at) AS TIMESTAMPTZ), review_status
+  FROM retail_responses)
+SELECT s.form_id, s.submission_uuid, s.submitted_at
+FROM s JOIN registered_forms f ON f.form_id = s.form_id AND f.active LEFT JOIN cur ON cur.pipeline_name = s.form_id
+WHERE (cur.c IS NULL OR s.submitted_at >= cur.c - INTERVAL 10 MINUTE)
+  AND lower(trim(s.review_status)) IN ('approved', 'pending')
+"""
+
+_REFERENCE_SQL.update({
+    "conform_fields": CONFORM_FIELDS,
+    "conform_dates": CONFORM_DATES,
+    "decode_state_codes": DECODE_STATE_CODES,
+    "union_active_forms": UNION_ACTIVE_FORMS,
+    "project_daily_counts": PROJECT_DAILY_COUNTS,
+    "achievements_by_state": ACHIEVEMENTS_BY_STATE,
+    "duplicate_respondents": DUPLICATE_RESPONDENTS,
+    "regional_performance": REGIONAL_PERFORMANCE,
+    "quota_attainment": QUOTA_ATTAINMENT,
+    "response_facts": RESPONSE_FACTS,
+    "daily_response_stats": DAILY_RESPONSE_STATS,
+    "brand_tracker_daily": BRAND_TRACKER_DAILY,
+    "sync_health": SYNC_HEALTH,
+    "executive_overview": EXECUTIVE_OVERVIEW,
+    "status_mix": STATUS_MIX,
+    "date_spine_fill": DATE_SPINE_FILL,
+    "sequence_check": SEQUENCE_CHECK,
+    "incremental_slice": INCREMENTAL_SLICE,
+})
