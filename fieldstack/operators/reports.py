@@ -249,7 +249,7 @@ def quota_measures(fact: DataFrame) -> DataFrame:
         status_sort = F.when((F.col("_n_status") == 1) & (F.col("_status") == status), F.lit(n)).otherwise(status_sort)
     exact_rate = F.when(F.col("total_quota") != 0,
                         F.col("achieved").cast("decimal(28,0)") * 100 / F.col("total_quota").cast("decimal(28,0)"))
-    shown = F.format_string("%.1f%%", F.round(exact_rate, 1))
+    shown = F.format_string("%.1f%%", F.round(exact_rate, 1).cast("double"))
     label = F.concat(F.coalesce(F.when(exact_rate.isNotNull(), shown), F.lit("")), F.lit(" of quota achieved"))
     return agg.select(
         "project_name", "total_quota", "achieved", "approved", "rejected", "pending_or_unknown",

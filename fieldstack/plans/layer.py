@@ -34,10 +34,16 @@ def sla_table(registry: DataFrame) -> DataFrame:
 
 
 class ReportingLayer:
-    def __init__(self, spark: SparkSession, root: str, log: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, log: DataFrame | None = None, sink=None):
+        """``sink(name, df) -> df``, when given, stores each node as it is built (for
+        example writes it and reads it back) so later nodes build on the stored copy."""
         self.wh = Warehouse(spark, root)
         self.spark = spark
         self._log = log
+        self._sink = sink
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        return self._sink(name, df) if self._sink is not None else df
 
     # -------------------------------------------------------------- inputs
     @cached_property
@@ -77,49 +83,51 @@ class ReportingLayer:
                                                  "submission_date date, review_status string, state_name string, "
                                                  "interviewer_id string, state_missing boolean, "
                                                  "interviewer_missing boolean, respondent_key string")
-        return out
+        return self._keep("union_active_forms", out)
 
     @cached_property
     def daily(self) -> DataFrame:
-        return marts.project_daily(self.subs)
+        return self._keep("project_daily_counts", marts.project_daily(self.subs))
 
     @cached_property
     def ach(self) -> DataFrame:
-        return marts.achievements(self.subs)
+        return self._keep("achievements_by_state", marts.achievements(self.subs))
 
     @cached_property
     def dups(self) -> DataFrame:
-        return marts.duplicate_respondents(self.subs)
+        return self._keep("duplicate_respondents", marts.duplicate_respondents(self.subs))
 
     @cached_property
     def regional(self) -> DataFrame:
-        return marts.regional_performance(self.ach)
+        return self._keep("regional_performance", marts.regional_performance(self.ach))
 
     @cached_property
     def quota(self) -> DataFrame:
-        return marts.quota_attainment(self.ach, self.wh.table("state_quotas"))
+        quota = marts.quota_attainment(self.ach, self.wh.table("state_quotas"))
+        return self._keep("quota_attainment", quota)
 
     # -------------------------------------------------------------- scores and flags
     @cached_property
     def scores(self) -> DataFrame:
-        return quality.score_enumerators(self.fielded, self.log)
+        return self._keep("enumerator_scores", quality.score_enumerators(self.fielded, self.log))
 
     @cached_property
     def board(self) -> DataFrame:
-        return marts.enumerator_leaderboard(self.scores)
+        return self._keep("enumerator_leaderboard", marts.enumerator_leaderboard(self.scores))
 
     @cached_property
     def summary(self) -> DataFrame:
-        return marts.flag_summary(self.log)
+        return self._keep("flag_summary_rolling", marts.flag_summary(self.log))
 
     # -------------------------------------------------------------- pipeline
     @cached_property
     def state(self) -> DataFrame:
-        return marts.sync_state(self.wh.table("sync_runs"))
+        return self._keep("sync_state", marts.sync_state(self.wh.table("sync_runs")))
 
     @cached_property
     def health(self) -> DataFrame:
-        return marts.pipeline_health(self.active_forms, self.state, self.as_of, HEALTH_MAX_LAG_MINUTES)
+        health = marts.pipeline_health(self.active_forms, self.state, self.as_of, HEALTH_MAX_LAG_MINUTES)
+        return self._keep("sync_health", health)
 
     @cached_property
     def sla(self) -> DataFrame:
@@ -135,61 +143,67 @@ class ReportingLayer:
     @cached_property
     def overview(self) -> DataFrame:
         forms = self.active_forms.select("form_id", "client_schema")
-        return marts.executive_overview(forms, self.counts, self.state, self.sla, self.log,
-                                        self.wh.table("form_versions"), self.as_of)
+        overview = marts.executive_overview(forms, self.counts, self.state, self.sla, self.log,
+                                            self.wh.table("form_versions"), self.as_of)
+        return self._keep("executive_overview", overview)
 
     # -------------------------------------------------------------- star schema
     @cached_property
     def dim_project(self) -> DataFrame:
-        return star.dim_project(self.overview)
+        return self._keep("dim_project", star.dim_project(self.overview))
 
     @cached_property
     def dim_state(self) -> DataFrame:
-        return star.dim_state(self.quota, self.regional)
+        return self._keep("dim_state", star.dim_state(self.quota, self.regional))
 
     @cached_property
     def dim_enumerator(self) -> DataFrame:
         frames = [(fid, df) for fid, _s, _c, df in self.active if df is not None]
         out = star.dim_enumerator(frames)
-        return out if out is not None else self.spark.createDataFrame(
-            [], "project_name string, enumerator_key string, enumerator_name string, submission_count bigint")
+        if out is None:
+            out = self.spark.createDataFrame(
+                [], "project_name string, enumerator_key string, enumerator_name string, submission_count bigint")
+        return self._keep("dim_enumerator", out)
 
     @cached_property
     def fact_state_quota(self) -> DataFrame:
-        return star.fact_state_quota(self.quota)
+        return self._keep("fact_state_quota", star.fact_state_quota(self.quota))
 
     @cached_property
     def fact_project_daily(self) -> DataFrame:
-        return star.fact_project_daily(self.daily)
+        return self._keep("fact_project_daily", star.fact_project_daily(self.daily))
 
     @cached_property
     def fact_qc_summary(self) -> DataFrame:
-        return star.fact_qc_summary(self.summary)
+        return self._keep("fact_qc_summary", star.fact_qc_summary(self.summary))
 
     @cached_property
     def fact_enumerator(self) -> DataFrame:
-        return star.fact_enumerator(self.board, self.dim_enumerator)
+        fact = star.fact_enumerator(self.board, self.dim_enumerator)
+        return self._keep("fact_enumerator_scorecard", fact)
 
     @cached_property
     def fact_duplicates(self) -> DataFrame:
-        return star.fact_duplicates(self.dups)
+        return self._keep("fact_duplicates_masked", star.fact_duplicates(self.dups))
 
     @cached_property
     def fact_regional(self) -> DataFrame:
-        return star.fact_regional(self.regional)
+        return self._keep("fact_regional_bands", star.fact_regional(self.regional))
 
     @cached_property
     def fact_sync(self) -> DataFrame:
-        return star.fact_pipeline(self.health)
+        return self._keep("fact_sync_status", star.fact_pipeline(self.health))
 
     @cached_property
     def risk(self) -> DataFrame:
-        return star.project_risk(self.dim_project, self.fact_state_quota, self.fact_duplicates,
+        risk = star.project_risk(self.dim_project, self.fact_state_quota, self.fact_duplicates,
                                  self.fact_enumerator, self.fact_regional, self.fact_sync)
+        return self._keep("project_risk_summary", risk)
 
     @cached_property
     def kpi(self) -> DataFrame:
-        return star.kpi_snapshot(self.fact_state_quota, self.dim_project, self.risk, self.as_of)
+        kpi = star.kpi_snapshot(self.fact_state_quota, self.dim_project, self.risk, self.as_of)
+        return self._keep("kpi_snapshot", kpi)
 
     def tables(self) -> dict[str, DataFrame]:
         """Every mart and star-schema table of the layer, by name, in dependency order."""

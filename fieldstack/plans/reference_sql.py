@@ -688,3 +688,86 @@ _REFERENCE_SQL.update({
     "sequence_check": SEQUENCE_CHECK,
     "incremental_slice": INCREMENTAL_SLICE,
 })
+
+
+RANGE_OVERLAP_CHECK = """
+WITH r AS (
+  SELECT submission_uuid, enumerator_id, try_cast(trim(starttime) AS TIMESTAMPTZ) AS s,
+         try_cast(trim(endtime) AS TIMESTAMPTZ) AS e
+  FROM census_responses),
+o AS (SELECT *, lead(s) OVER (PARTITION BY enumerator_id ORDER BY s, e, submission_uuid) AS nxt
+      FROM r WHERE enumerator_id IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL)
+SELECT submission_uuid, enumerator_id, 'inverted' AS problem FROM o WHERE e < s
+UNION ALL SELECT submission_uuid, enumerator_id, 'overlap' FROM o WHERE e > nxt
+"""
+
+UNION_TABLES = """
+SELECT _source, submission_uuid, review_status, region, duration_seconds, deviceid, enumerator_id, enumeratorid,
+       updated_at
+FROM (SELECT 'appraisal_responses' AS _source, * FROM appraisal_responses
+      UNION ALL BY NAME SELECT 'census_responses' AS _source, * FROM census_responses
+      UNION ALL BY NAME SELECT 'retail_responses' AS _source, * FROM retail_responses)
+"""
+
+BLANK_TO_NULL = """
+SELECT submission_uuid, nullif(submitted_at, '') AS submitted_at, nullif(enumeratorid, '') AS enumeratorid,
+       nullif(enumerator_name, '') AS enumerator_name, nullif(review_status, '') AS review_status,
+       nullif(Reg, '') AS Reg, nullif(ward, '') AS ward, nullif(phone_number, '') AS phone_number,
+       nullif(resp_name, '') AS resp_name, nullif(case_id, '') AS case_id, nullif(outlet_type, '') AS outlet_type,
+       nullif(duration_seconds, '') AS duration_seconds, nullif(amount_spent, '') AS amount_spent,
+       nullif(brands_seen, '') AS brands_seen, updated_at
+FROM retail_responses
+"""
+
+GROWTH_ALERTS = """
+WITH t AS (
+  SELECT 'appraisal_responses' AS table_name, (updated_at AT TIME ZONE 'UTC')::DATE AS d FROM appraisal_responses
+  UNION ALL SELECT 'census_responses', (updated_at AT TIME ZONE 'UTC')::DATE FROM census_responses
+  UNION ALL SELECT 'retail_responses', (updated_at AT TIME ZONE 'UTC')::DATE FROM retail_responses),
+span AS (SELECT table_name, min(d) AS lo, max(d) AS hi FROM t GROUP BY 1),
+days AS (SELECT table_name, unnest(range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS reading_date FROM span),
+sizes AS (SELECT days.table_name, days.reading_date,
+                 (SELECT count(*) FROM t WHERE t.table_name = days.table_name AND t.d <= days.reading_date) AS size
+          FROM days),
+g AS (SELECT *, lag(size) OVER (PARTITION BY table_name ORDER BY reading_date) AS previous_size FROM sizes)
+SELECT table_name, reading_date, previous_size, size, 100.0 * (size - previous_size) / previous_size AS growth_pct
+FROM g WHERE previous_size IS NOT NULL AND previous_size <> 0 AND 100.0 * (size - previous_size) / previous_size > 10
+"""
+
+ROW_RULE_CHECKS = """
+SELECT 'range_tolerance' AS rule, concat_ws('|', respondent_id, form_id, client_schema) AS row_key,
+       tolerance_metres::VARCHAR AS value
+FROM sample_frame WHERE tolerance_metres IS NOT NULL AND NOT (tolerance_metres BETWEEN 1 AND 1000)
+UNION ALL
+SELECT 'forbidden_status', run_id::VARCHAR, status FROM sync_runs WHERE status IN ('unknown', '')
+UNION ALL
+SELECT 'nonempty_state', submission_uuid, state FROM census_responses WHERE state IS NOT NULL AND trim(state) = ''
+UNION ALL
+SELECT 'range_quota', concat_ws('|', form_id, client_schema, state_name, wave_name), quota_target::VARCHAR
+FROM state_quotas WHERE quota_target IS NOT NULL AND NOT (quota_target BETWEEN 1 AND 5000)
+UNION ALL
+SELECT 'predicate_box', region, concat_ws(',', min_lat, max_lat, min_lon, max_lon) FROM gps_boxes WHERE NOT (min_lat < max_lat AND min_lon < max_lon)
+"""
+
+GROUP_RULE_CHECKS = """
+SELECT 'at_least_one' AS rule, state AS group_value, count(income)::DOUBLE AS measure
+FROM census_responses GROUP BY state HAVING count(income) = 0
+UNION ALL
+SELECT 'not_constant', region, count(DISTINCT network_rating)::DOUBLE FROM appraisal_responses GROUP BY region
+HAVING count(DISTINCT network_rating) <= 1
+UNION ALL
+SELECT 'null_share', deviceid, count(int_name)::DOUBLE / count(*) FROM appraisal_responses GROUP BY deviceid
+HAVING count(int_name)::DOUBLE / count(*) < 0.95
+UNION ALL
+SELECT 'unique_combination', concat_ws('|', form_id, client_schema, state_name, wave_name), count(*)::DOUBLE
+FROM state_quotas GROUP BY form_id, client_schema, state_name, wave_name HAVING count(*) > 1
+"""
+
+_REFERENCE_SQL.update({
+    "range_overlap_check": RANGE_OVERLAP_CHECK,
+    "union_tables": UNION_TABLES,
+    "blank_to_null": BLANK_TO_NULL,
+    "growth_alerts": GROWTH_ALERTS,
+    "row_rule_checks": ROW_RULE_CHECKS,
+    "group_rule_checks": GROUP_RULE_CHECKS,
+})

@@ -320,31 +320,33 @@ def rebuild_reporting_layer(spark: SparkSession, root: str, out: str | None = No
     """Rebuild every mart and star-schema table in dependency order, then assert
     each table's key (not NULL, unique). Returns one row per table and test.
 
-    With ``out``, each table is written there and later tables read the written
-    ones, which cuts lineage and shares every intermediate result.
+    Each table is written (to ``out``, or to a fresh folder under the session's
+    checkpoint root) as soon as it is built and read back, so later tables build on
+    the stored copy: lineage is cut at every table and each result is computed once.
     """
-    L = _layer(spark, root)
-    tables = L.tables()
-    if out:
-        written = {}
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
-            written[name] = spark.read.parquet(f"{out}/{name}.parquet")
-        tables = written
+    from fieldstack.session import scratch_dir
+    out = out or scratch_dir(spark, "reporting-layer")
+
+    def sink(name: str, df: DataFrame) -> DataFrame:
+        path = f"{out}/{name}.parquet"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    tables = ReportingLayer(spark, root, sink=sink).tables()
     parts = []
+    one = F.lit(1).alias("_one")
     for name, df in tables.items():
         keys = LAYER_KEYS.get(name)
-        cnt = df.agg(F.count("*").alias("row_count"))
+        cnt = df.agg(F.count("*").alias("row_count")).select("*", one)
         if not keys:
             parts.append(cnt.select(F.lit(name).alias("table_name"), "row_count", F.lit("rows").alias("test"),
                                     F.lit(0).cast("bigint").alias("failures")))
             continue
-        nulls = df.agg(F.count_if(F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1
-                                  else F.col(keys[0]).isNull()).alias("f"))
-        dups = df.groupBy(*keys).count().where(F.col("count") > 1).agg(F.count("*").alias("f"))
-        parts.append(cnt.withColumn("_one", F.lit(1)).join(nulls.withColumn("_one", F.lit(1)), "_one").select(F.lit(name).alias("table_name"), "row_count",
-                                                 F.lit("not_null_key").alias("test"), F.col("f").alias("failures")))
-        parts.append(cnt.withColumn("_one", F.lit(1)).join(dups.withColumn("_one", F.lit(1)), "_one").select(F.lit(name).alias("table_name"), "row_count",
-                                                F.lit("unique_key").alias("test"), F.col("f").alias("failures")))
+        any_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
+        nulls = df.agg(F.count_if(any_null).alias("f")).select("*", one)
+        dups = df.groupBy(*keys).count().where(F.col("count") > 1).agg(F.count("*").alias("f")).select("*", one)
+        for test, side in (("not_null_key", nulls), ("unique_key", dups)):
+            parts.append(cnt.join(side, "_one").select(F.lit(name).alias("table_name"), "row_count",
+                                                       F.lit(test).alias("test"), F.col("f").alias("failures")))
     res = union_all(parts)
     return res.withColumn("passed", F.col("failures") == 0)

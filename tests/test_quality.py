@@ -98,3 +98,14 @@ def test_scores(spark):
         "severity string, detail string, flagged_at timestamp")
     out = {r.enumerator_id: float(r.quality_score) for r in quality.score_enumerators([(CENSUS, subs)], log).collect()}
     assert out == {"e1": 78.0, "e2": 0.0}
+
+
+def test_qc_run_then_rerun_adds_nothing(spark, sf0001):
+    from fieldstack.plans import qc
+    from fieldstack.sources.tables import Warehouse
+    wh = Warehouse(spark, sf0001)
+    fresh, new_log, scores = qc.qc_run(wh)
+    assert fresh.count() > 0
+    again, _, _ = qc.qc_run(wh, log=new_log)
+    assert again.count() == 0
+    assert scores.select("form_id", "enumerator_id").distinct().count() == scores.count()
