@@ -34,10 +34,11 @@ def sla_table(registry: DataFrame) -> DataFrame:
 
 
 class ReportingLayer:
-    def __init__(self, spark: SparkSession, root: str, log: DataFrame | None = None, sink=None):
+    def __init__(self, spark: SparkSession, root: str, log: DataFrame | None = None, sink=None,
+                 warehouse: Warehouse | None = None):
         """``sink(name, df) -> df``, when given, stores each node as it is built (for
         example writes it and reads it back) so later nodes build on the stored copy."""
-        self.wh = Warehouse(spark, root)
+        self.wh = warehouse or Warehouse(spark, root)
         self.spark = spark
         self._log = log
         self._sink = sink

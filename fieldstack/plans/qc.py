@@ -90,13 +90,14 @@ def qc_run(wh: Warehouse, log: DataFrame | None = None) -> tuple[DataFrame, Data
     return fresh, new_log, scores
 
 
-def run_form_qc(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_form_qc(spark: SparkSession, root: str, out: str | None = None,
+                warehouse: Warehouse | None = None) -> DataFrame:
     """Full QC run: every applicable check, append only new findings, rescore.
 
     With ``out``, the appended log and the scores (stamped ``computed_at``) are written
     there as new snapshots; the returned rows are the appended findings.
     """
-    wh = Warehouse(spark, root)
+    wh = warehouse or Warehouse(spark, root)
     fresh, new_log, scores = qc_run(wh)
     if out:
         new_log.write.mode("errorifexists").parquet(f"{out}/flag_log.parquet")

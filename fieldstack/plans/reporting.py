@@ -316,7 +316,8 @@ LAYER_KEYS: dict[str, list[str] | None] = {
 }
 
 
-def rebuild_reporting_layer(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def rebuild_reporting_layer(spark: SparkSession, root: str, out: str | None = None,
+                            warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild every mart and star-schema table in dependency order, then assert
     each table's key (not NULL, unique). Returns one row per table and test.
 
@@ -332,7 +333,7 @@ def rebuild_reporting_layer(spark: SparkSession, root: str, out: str | None = No
         df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
-    tables = ReportingLayer(spark, root, sink=sink).tables()
+    tables = ReportingLayer(spark, root, sink=sink, warehouse=warehouse).tables()
     parts = []
     one = F.lit(1).alias("_one")
     for name, df in tables.items():

@@ -38,18 +38,25 @@ class Warehouse:
     """Lazy handle on a warehouse folder."""
 
     def __init__(self, spark: SparkSession, root: str, forms: tuple[FormSpec, ...] = DEFAULT_FORMS,
-                 as_of: str = DEFAULT_AS_OF):
+                 as_of: str = DEFAULT_AS_OF, overlay: str | None = None):
+        """``overlay``: a folder of newer snapshots (for example the output of a load)
+        whose tables take precedence over those under ``root``."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.overlay = overlay.rstrip("/") if overlay else None
         self.forms = forms
         self.as_of = as_of
         self._cache: dict[str, DataFrame | None] = {}
 
     def path(self, name: str) -> str:
+        if self.overlay and self._exists(f"{self.overlay}/{name}.parquet"):
+            return f"{self.overlay}/{name}.parquet"
         return f"{self.root}/{name}.parquet"
 
     def exists(self, name: str) -> bool:
-        p = self.path(name)
+        return self._exists(self.path(name))
+
+    def _exists(self, p: str) -> bool:
         if "://" not in p:
             return os.path.exists(p)
         jvm = self.spark.sparkContext._jvm

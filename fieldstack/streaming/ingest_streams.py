@@ -110,18 +110,41 @@ def webhook_state(spark: SparkSession, work: str) -> tuple[DataFrame, DataFrame]
 
 def stream_webhook_requests(spark: SparkSession, root: str, work: str | None = None, out: str | None = None,
                             max_files: int | None = None, stop_after: int | None = None,
-                            secret: str = DEFAULT_SECRET) -> DataFrame:
+                            secret: str = DEFAULT_SECRET, refresh: bool = False) -> DataFrame:
     """Stream captured requests into staged state; return the per-form load summary.
 
     ``work`` holds the checkpoint and staged batches (a fresh folder under the
     session's checkpoint root by default); rerunning with the same ``work`` resumes
-    from the checkpoint. With ``out``, the merged tables are written there.
+    from the checkpoint. With ``out``, the merged tables are written there, and with
+    ``refresh`` a non-empty load is followed by a QC run over the updated forms and
+    a rebuild of the reporting layer (a reporting failure only logs a warning).
     """
     work = work or scratch_dir(spark, "webhook-stream")
     stream = _stream_of(spark, root, "payload_requests", max_files)
     _run(stream, webhook_batch_handler(spark, root, work, secret), f"{work}/checkpoint", stop_after=stop_after)
     winners, children = webhook_state(spark, work)
-    return apply_state(spark, Warehouse(spark, root), winners, children, out)
+    summary = apply_state(spark, Warehouse(spark, root), winners, children, out)
+    if out and refresh:
+        refresh_after_load(spark, root, out, summary)
+    return summary
+
+
+def refresh_after_load(spark: SparkSession, root: str, out: str, summary: DataFrame) -> None:
+    """After a non-empty load: QC over the loaded forms (new flag log and scores
+    written beside the loaded tables in ``out``), then the reporting layer over the
+    refreshed tables (``out/reporting``)."""
+    import logging
+    from fieldstack.plans import qc, reporting
+    loaded = summary.where((F.col("inserted") + F.col("updated")) > 0).count()
+    if not loaded:
+        return
+    wh = Warehouse(spark, root, overlay=out)
+    qc.run_form_qc(spark, root, out=out, warehouse=wh).collect()
+    try:
+        reporting.rebuild_reporting_layer(spark, root, out=f"{out}/reporting",
+                                          warehouse=Warehouse(spark, root, overlay=out)).collect()
+    except Exception as exc:
+        logging.getLogger(__name__).warning("reporting refresh failed: %s", exc)
 
 
 # ------------------------------------------------------------------ uploads
