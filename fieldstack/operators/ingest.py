@@ -140,6 +140,10 @@ def merge_into(stored: DataFrame, winners: DataFrame, fields: list[str], as_of:
     values; unseen fields become new text columns; touched rows get ``as_of``.
     ``fields`` (distinct field names, read from the schema side on the driver) fixes
     the pivot's columns.
+
+    The stored table is never shuffled for the merge: it is joined (inner and anti)
+    against the batch, which adaptive execution broadcasts when the batch is small;
+    new keys are found among the batch's keys only.
     """
     lowered = {}
     for c in list(stored.columns) + fields:
@@ -148,28 +152,47 @@ def merge_into(stored: DataFrame, winners: DataFrame, fields: list[str], as_of:
         lowered[c.lower()] = c
     wide = (winners.groupBy(KEY_COLUMN).pivot("field", fields)
             .agg(F.first(F.struct(F.col("value").alias("v")))))
-    s = stored.alias("s")
-    b = wide.select(F.col(KEY_COLUMN).alias("_bkey"), *[F.col(quote(f)).alias(f"_b_{i}") for i, f in enumerate(fields)])
-    j = s.join(b, F.col(f"s.{KEY_COLUMN}") == F.col("_bkey"), "full")
     idx = {f: i for i, f in enumerate(fields)}
-    touched = F.col("_bkey").isNotNull()
-    out = [F.coalesce(F.col(f"s.{KEY_COLUMN}"), F.col("_bkey")).alias(KEY_COLUMN)]
+    b = wide.select(F.col(KEY_COLUMN).alias("_bkey"), *[F.col(quote(f)).alias(f"_b_{i}") for i, f in enumerate(fields)])
+    # The batch feeds three joins: store it once (reliable checkpoint, lineage cut)
+    # so it is computed once and its real size guides the join strategy.
+    from fieldstack.session import checkpoint_dir
+    checkpoint_dir(stored.sparkSession)
+    b = b.checkpoint(eager=True)
     types = dict(stored.dtypes)
-    for c in stored.columns:
-        if c == KEY_COLUMN:
-            continue
-        if c == touched_column:
-            out.append(F.when(touched, as_of).otherwise(F.col(f"s.{quote(c)}")).alias(c))
-        elif c in idx:
-            bv = F.col(f"_b_{idx[c]}")
-            out.append(F.when(bv.isNotNull(), bv["v"].try_cast(types[c])).otherwise(F.col(f"s.{quote(c)}")).alias(c))
-        else:
-            out.append(F.col(f"s.{quote(c)}").alias(c))
-    for f in sorted(set(fields) - set(stored.columns)):
-        out.append(F.col(f"_b_{idx[f]}")["v"].alias(f))
-    if touched_column not in stored.columns:
-        out.append(F.when(touched, as_of).alias(touched_column))
-    return j.select(*out)
+    new_fields = sorted(set(fields) - set(stored.columns))
+
+    def merged_row(src: str | None) -> list[Column]:
+        """Output columns for rows from the stored table (src='s') or new keys (None)."""
+        def stored_col(c):
+            return F.col(f"s.{quote(c)}") if src else F.lit(None).cast(types[c])
+        out = [(F.col(f"s.{KEY_COLUMN}") if src else F.col("_bkey")).alias(KEY_COLUMN)]
+        for c in stored.columns:
+            if c == KEY_COLUMN:
+                continue
+            if c == touched_column:
+                out.append(as_of.cast(types[c]).alias(c))
+            elif c in idx:
+                bv = F.col(f"_b_{idx[c]}")
+                out.append(F.when(bv.isNotNull(), bv["v"].try_cast(types[c])).otherwise(stored_col(c)).alias(c))
+            else:
+                out.append(stored_col(c).alias(c))
+        out += [F.col(f"_b_{idx[f]}")["v"].alias(f) for f in new_fields]
+        if touched_column not in stored.columns:
+            out.append(as_of.alias(touched_column))
+        return out
+
+    s = stored.alias("s")
+    updated = s.join(b, F.col(f"s.{KEY_COLUMN}") == F.col("_bkey"), "inner").select(*merged_row("s"))
+    untouched = s.join(b.select("_bkey"), F.col(f"s.{KEY_COLUMN}") == F.col("_bkey"), "left_anti")
+    untouched = untouched.select(
+        *[F.col(quote(c)) for c in stored.columns],
+        *[F.lit(None).cast("string").alias(f) for f in new_fields],
+        *([F.lit(None).cast("timestamp").alias(touched_column)] if touched_column not in stored.columns else []))
+    matched = s.join(b.select("_bkey"), F.col(f"s.{KEY_COLUMN}") == F.col("_bkey"), "left_semi").select(
+        F.col(KEY_COLUMN).alias("_mkey"))
+    inserted = b.join(matched, F.col("_bkey") == F.col("_mkey"), "left_anti").select(*merged_row(None))
+    return updated.unionByName(untouched).unionByName(inserted)
 
 
 def first_writes(children: DataFrame) -> DataFrame:
