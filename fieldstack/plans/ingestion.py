@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fieldstack.functions import quote
+from fieldstack.functions import parse_export_ts, parse_iso_ts, quote
 from fieldstack.operators import ingest
 from fieldstack.operators.common import bounded_broadcast, union_all
 from fieldstack.sources import payloads, uploads
-from fieldstack.sources.tables import Warehouse
+from fieldstack.sources.tables import Warehouse, path_exists
+from fieldstack.operators.transforms import deduplicate
 
 #: Shared secret of the webhook endpoint used when a job is not given one.
 DEFAULT_SECRET = "field-hook-secret-7Qx2"
@@ -66,10 +67,7 @@ def archive_raw_payloads(spark: SparkSession, root: str, out: str | None = None,
 
 def _append_keyed(spark, rows: DataFrame, path: str, keys: list[str], partitions: list[str] | None = None):
     """Append rows whose key is not stored at ``path`` yet (idempotent replays)."""
-    from fieldstack.sources.tables import Warehouse as _W
-    import os
-    exists = os.path.exists(path) if "://" not in path else _W(spark, path).exists("")
-    if exists:
+    if path_exists(spark, path):
         stored = spark.read.parquet(path).select(*keys)
         rows = rows.join(stored, keys, "left_anti")
     w = rows.write.mode("append")
@@ -300,7 +298,6 @@ def _write_state(spark, wh, forms, winners, children, out, routed_requests, item
 def incremental_slice(spark: SparkSession, root: str, statuses: str = "approved,pending",
                       overlap_minutes: int = OVERLAP_MINUTES) -> DataFrame:
     """Each active form's stored submissions newer than its cursor minus the overlap."""
-    from fieldstack.functions import parse_export_ts, parse_iso_ts
     wh = Warehouse(spark, root)
     runs = wh.table("sync_runs")
     cursor = runs.where(F.col("status") == "success").groupBy("pipeline_name").agg(
@@ -435,16 +432,11 @@ QUOTA_KEY = ["form_id", "client_schema", "state_name", "wave_name"]
 def _quota_upsert(wh: Warehouse, rows: DataFrame) -> DataFrame:
     stored = wh.table("state_quotas")
     # Rows repeating a key are copies; keep the latest per key.
-    stored = ingest_dedupe(stored)
+    stored = deduplicate(stored, QUOTA_KEY, [F.col("updated_at"), F.col("created_at")], last=True)
     order = F.struct("received_at", "file_id", "row_number")
     return ingest.keyed_upsert(stored, rows, QUOTA_KEY, ["quota_target", "active", "notes"], wh.as_of_col(), order)
 
 
-def ingest_dedupe(stored: DataFrame) -> DataFrame:
-    from fieldstack.operators.transforms import deduplicate
-    return deduplicate(stored, QUOTA_KEY, [F.col("updated_at"), F.col("created_at")], last=True)
-
-
 def upsert_quotas(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Valid quota rows upserted row by row (last row of a key wins)."""
     wh = Warehouse(spark, root)

@@ -771,3 +771,134 @@ _REFERENCE_SQL.update({
     "row_rule_checks": ROW_RULE_CHECKS,
     "group_rule_checks": GROUP_RULE_CHECKS,
 })
+
+
+# Dashboard names of the fielded forms (form id with '_' as spaces, words capitalised).
+_PROJECTS = """
+projects(form_id, project_name) AS (VALUES ('network_appraisal', 'Network Appraisal'),
+                                           ('household_census', 'Household Census'), ('shop_audit', 'Shop Audit'))"""
+
+_DUPS = f"""
+{_CONFORMED}, {_PROJECTS},
+dups AS (
+  SELECT form_id, client_schema, state_name, respondent_key, count(*) AS submission_count,
+         count(*) - 1 AS duplicate_count, count(DISTINCT interviewer_id) AS enumerator_count,
+         string_agg(DISTINCT interviewer_id, '; ' ORDER BY interviewer_id) AS enumerator_names
+  FROM subs
+  WHERE respondent_key IS NOT NULL AND respondent_key NOT IN
+        ('0', '00', '0000000000', '00000000000', '08000000000', 'none', 'no', 'nil', 'na', 'n/a', 'unknown')
+  GROUP BY ALL HAVING count(*) > 1),
+fdup AS (
+  SELECT p.project_name, lower(regexp_replace(trim(d.state_name), '\\s+', ' ', 'g')) AS state_key, d.state_name,
+         d.enumerator_names, d.enumerator_count,
+         CASE WHEN d.respondent_key IS NULL THEN 'Unknown'
+              WHEN length(d.respondent_key) <= 4 THEN repeat('*', length(d.respondent_key))
+              ELSE left(d.respondent_key, 3) || repeat('*', greatest(length(d.respondent_key) - 5, 1))
+                   || right(d.respondent_key, 2) END AS respondent_reference,
+         d.submission_count, d.duplicate_count,
+         CASE WHEN d.duplicate_count >= 5 THEN 'critical' WHEN d.duplicate_count >= 3 THEN 'high'
+              ELSE 'medium' END AS duplicate_severity
+  FROM dups d JOIN projects p USING (form_id))"""
+
+FACT_DUPLICATES_MASKED = f"""
+WITH {_DUPS}
+SELECT * FROM fdup
+"""
+
+DUPLICATE_MEASURES = f"""
+WITH {_DUPS}
+SELECT project_name, sum(duplicate_count)::BIGINT AS duplicate_count,
+       count(DISTINCT respondent_reference) AS duplicated_respondents,
+       count(*) FILTER (WHERE duplicate_severity = 'critical') AS critical_rows,
+       count(DISTINCT enumerator_names) AS enumerators_with_duplicates
+FROM fdup GROUP BY 1
+"""
+
+_REGIONAL = f"""
+{_CONFORMED}, {_PROJECTS},
+r AS (SELECT form_id, client_schema, state_name, sum(total_submissions)::BIGINT AS t,
+             sum(approved_submissions)::BIGINT AS a, sum(rejected_submissions)::BIGINT AS rj FROM ach GROUP BY ALL),
+reg AS (
+  SELECT p.project_name, lower(regexp_replace(trim(state_name), '\\s+', ' ', 'g')) AS state_key,
+         state_name, t AS total_submissions, a AS approved_submissions, rj AS rejected_submissions,
+         {_pct('a', 't')} AS approval_rate_pct,
+         rank() OVER (PARTITION BY client_schema, r.form_id ORDER BY t DESC)::INTEGER AS rank_by_volume
+  FROM r JOIN projects p USING (form_id)),
+fr AS (SELECT *, CASE WHEN approval_rate_pct IS NULL THEN 'unknown' WHEN approval_rate_pct >= 90 THEN 'excellent'
+                      WHEN approval_rate_pct >= 75 THEN 'good' WHEN approval_rate_pct >= 60 THEN 'watch'
+                      ELSE 'needs_review' END AS approval_band FROM reg)"""
+
+FACT_REGIONAL_BANDS = f"""
+WITH {_REGIONAL}
+SELECT * FROM fr
+"""
+
+REGIONAL_MEASURES = f"""
+WITH {_REGIONAL}
+SELECT project_name, count(DISTINCT state_name) AS states_with_submissions,
+       avg(approval_rate_pct::DOUBLE) / 100 AS avg_approval_rate,
+       count(*) FILTER (WHERE approval_band IN ('watch', 'needs_review')) AS states_needing_review
+FROM fr GROUP BY 1
+"""
+
+DIM_ENUMERATOR = f"""
+WITH {_PROJECTS},
+k AS (
+  SELECT 'network_appraisal' AS form_id, coalesce({_nb('deviceid')}, {_nb('username')}, 'Unknown') AS enumerator_key,
+         coalesce({_nb('int_name')}, 'Unknown') AS enumerator_name FROM appraisal_responses
+  UNION ALL SELECT 'household_census', coalesce({_nb('enumerator_id')}, 'Unknown'),
+         coalesce({_nb('interviewer_name')}, 'Unknown') FROM census_responses
+  UNION ALL SELECT 'shop_audit', coalesce({_nb('enumeratorid')}, 'Unknown'),
+         coalesce({_nb('enumerator_name')}, 'Unknown') FROM retail_responses),
+c AS (SELECT form_id, enumerator_key, enumerator_name, count(*) AS submission_count FROM k GROUP BY ALL)
+SELECT p.project_name, enumerator_key, enumerator_name, submission_count
+FROM c JOIN projects p USING (form_id)
+QUALIFY row_number() OVER (PARTITION BY c.form_id, enumerator_key
+                           ORDER BY enumerator_name = 'Unknown', submission_count DESC, enumerator_name) = 1
+"""
+
+_BOARD = f"""
+{_SCORES},
+board AS (
+  SELECT enumerator_id, form_id, client_schema, total_submissions, total_flags, critical_flags, high_flags,
+         medium_flags, quality_score,
+         rank() OVER (PARTITION BY form_id, client_schema ORDER BY quality_score DESC NULLS LAST) AS rank_in_form,
+         {_pct('total_flags', 'total_submissions', scale=4, factor=1, typ='DECIMAL(12,4)')} AS flag_rate
+  FROM scored)"""
+
+TOP_ENUMERATORS = f"""
+WITH {_BOARD}
+SELECT row_number() OVER (ORDER BY quality_score DESC NULLS LAST, total_submissions DESC, form_id, enumerator_id)::INTEGER
+         AS position, form_id, enumerator_id, total_submissions, total_flags, flag_rate, quality_score, rank_in_form
+FROM board
+ORDER BY position LIMIT 25
+"""
+
+REVIEW_QUEUE = f"""
+WITH {_BOARD}
+SELECT row_number() OVER (ORDER BY critical_flags DESC, high_flags DESC, flag_rate DESC NULLS LAST, form_id,
+                          enumerator_id)::INTEGER AS position,
+       form_id, enumerator_id, total_submissions, total_flags, critical_flags, high_flags, flag_rate, quality_score,
+       rank_in_form
+FROM board WHERE total_flags > 0
+ORDER BY position LIMIT 50
+"""
+
+FIELD_TEAM_SUMMARY = f"""
+WITH {_BOARD}
+SELECT form_id, count(DISTINCT enumerator_id) AS enumerators, sum(total_submissions)::BIGINT AS total_submissions,
+       sum(total_flags)::BIGINT AS total_flags, round(avg(quality_score), 2)::DECIMAL(10,2) AS avg_quality_score,
+       round(avg(flag_rate), 4)::DECIMAL(12,4) AS avg_flag_rate
+FROM board GROUP BY ROLLUP (form_id)
+"""
+
+_REFERENCE_SQL.update({
+    "fact_duplicates_masked": FACT_DUPLICATES_MASKED,
+    "duplicate_measures": DUPLICATE_MEASURES,
+    "fact_regional_bands": FACT_REGIONAL_BANDS,
+    "regional_measures": REGIONAL_MEASURES,
+    "dim_enumerator": DIM_ENUMERATOR,
+    "top_enumerators": TOP_ENUMERATORS,
+    "review_queue": REVIEW_QUEUE,
+    "field_team_summary": FIELD_TEAM_SUMMARY,
+})

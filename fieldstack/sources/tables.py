@@ -34,6 +34,16 @@ DEFAULT_FORMS: tuple[FormSpec, ...] = (
 DEFAULT_AS_OF = "2026-06-29 00:00:00"
 
 
+def path_exists(spark: SparkSession, p: str) -> bool:
+    """Whether a local or Hadoop-filesystem path exists."""
+    if "://" not in p:
+        return os.path.exists(p)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(p)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
 class Warehouse:
     """Lazy handle on a warehouse folder."""
 
@@ -57,12 +67,7 @@ class Warehouse:
         return self._exists(self.path(name))
 
     def _exists(self, p: str) -> bool:
-        if "://" not in p:
-            return os.path.exists(p)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return path_exists(self.spark, p)
 
     def table(self, name: str) -> DataFrame:
         df = self.maybe(name)

@@ -19,7 +19,7 @@ from fieldstack.operators import ingest
 from fieldstack.plans.ingestion import DEFAULT_SECRET, SUMMARY_DDL, apply_state, archive_key, dead_letter_rows
 from fieldstack.session import scratch_dir
 from fieldstack.sources import payloads, uploads
-from fieldstack.sources.tables import Warehouse
+from fieldstack.sources.tables import Warehouse, path_exists
 
 
 def _stream_of(spark: SparkSession, root: str, table: str, max_files: int | None):
@@ -29,7 +29,9 @@ def _stream_of(spark: SparkSession, root: str, table: str, max_files: int | None
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    # A table on a cluster filesystem is a folder of files; a local single-file table
+    # is streamed through a name filter on its folder.
+    if "://" in path or os.path.isdir(path):
         return reader.parquet(path)
     folder, name = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
@@ -56,12 +58,9 @@ def _run(query_stream, fn, checkpoint: str, available_now: bool = True, stop_aft
 
 
 def _read_batches(spark, path: str, ddl: str) -> DataFrame:
-    if os.path.exists(path) or "://" in path:
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            if "://" not in path:
-                raise
+    """Every staged batch under ``path`` (an empty frame before the first batch)."""
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
     return spark.createDataFrame([], ddl)
 
 
