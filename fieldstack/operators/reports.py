@@ -17,30 +17,32 @@ def _zero(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
-def _one_key() -> Column:
-    return F.lit(1).alias("_one")
-
-
 # ------------------------------------------------------------------ portfolio cards
 
 def portfolio_kpis(overview: DataFrame, quota: DataFrame) -> DataFrame:
-    """The eight portfolio headline figures as one row."""
-    o = overview.agg(
-        _zero("total_submissions").alias("total_submissions"),
-        F.count_if(F.col("total_submissions") > 0).alias("projects_with_data"),
-        F.count_if(~F.col("executive_status").isin("healthy", "healthy_empty")).alias("projects_needing_attention"),
-        _zero("total_qc_flags").alias("total_qc_flags"))
-    hq = F.col("has_quota")
-    q = quota.agg(
+    """The eight portfolio headline figures as one row (both inputs stacked and
+    reduced by one global aggregate)."""
+    o = overview.select(F.lit("o").alias("_src"), F.col("total_submissions").cast("long").alias("total_submissions"),
+                        (~F.col("executive_status").isin("healthy", "healthy_empty")).cast("int").alias("attention"),
+                        F.col("total_qc_flags").cast("long").alias("total_qc_flags"))
+    q = quota.select(F.lit("q").alias("_src"), F.col("has_quota"),
+                     F.col("quota_target").cast("long").alias("quota_target"),
+                     F.col("achieved_submissions").cast("long").alias("achieved"))
+    stacked = o.unionByName(q, allowMissingColumns=True)
+    is_o, is_q = F.col("_src") == "o", F.col("_src") == "q"
+    hq = is_q & F.col("has_quota")
+    agg = stacked.agg(
+        F.coalesce(F.sum(F.when(is_o, F.col("total_submissions"))), F.lit(0)).cast("bigint").alias("total_submissions"),
+        F.count_if(is_o & (F.col("total_submissions") > 0)).alias("projects_with_data"),
+        F.count_if(is_o & (F.col("attention") == 1)).alias("projects_needing_attention"),
+        F.coalesce(F.sum(F.when(is_o, F.col("total_qc_flags"))), F.lit(0)).cast("bigint").alias("total_qc_flags"),
         F.coalesce(F.sum(F.when(hq, F.col("quota_target"))), F.lit(0)).cast("bigint").alias("total_quota"),
-        _zero("achieved_submissions").alias("quota_achieved"),
-        F.sum(F.when(hq, F.col("achieved_submissions"))).alias("_ach_q"),
-        F.sum(F.when(hq, F.col("quota_target"))).alias("_quota_q"),
-        F.count_if(hq & (F.col("achieved_submissions") < F.col("quota_target"))).alias("states_behind_quota"))
-    j = o.select("*", _one_key()).join(q.select("*", _one_key()), "_one")
-    return j.select("total_submissions", "projects_with_data", "projects_needing_attention", "total_qc_flags",
-                    "total_quota", "quota_achieved", pct(F.col("_ach_q"), F.col("_quota_q")).alias("achievement_rate_pct"),
-                    "states_behind_quota")
+        F.coalesce(F.sum(F.when(is_q, F.col("achieved"))), F.lit(0)).cast("bigint").alias("quota_achieved"),
+        F.sum(F.when(hq, F.col("achieved"))).alias("_ach_q"), F.sum(F.when(hq, F.col("quota_target"))).alias("_quota_q"),
+        F.count_if(hq & (F.col("achieved") < F.col("quota_target"))).alias("states_behind_quota"))
+    return agg.select("total_submissions", "projects_with_data", "projects_needing_attention", "total_qc_flags",
+                      "total_quota", "quota_achieved", pct(F.col("_ach_q"), F.col("_quota_q")).alias("achievement_rate_pct"),
+                      "states_behind_quota")
 
 
 def _card(df: DataFrame, card: str, form: Column, dimension: Column, metrics: dict[str, Column]) -> DataFrame:
@@ -182,9 +184,12 @@ def project_kpis(overview: DataFrame, dups: DataFrame, quota: DataFrame) -> Data
 
 
 def project_detail_cards(forms: DataFrame, quota: DataFrame, ach: DataFrame, daily: DataFrame,
-                         dups: DataFrame, board: DataFrame, summary: DataFrame) -> DataFrame:
+                         dups: DataFrame, board: DataFrame, summary: DataFrame,
+                         form_ids: list[str] | None = None) -> DataFrame:
     """Per-project detail cards as long rows (card, form_id, dimension, metric, value);
-    a project with no rows for a card gets one filler row (dimension 'none', value 0)."""
+    a project with no rows for a card gets one filler row (dimension 'none', value 0).
+    ``form_ids`` (the active forms, known from the registry) restricts the cards by a
+    filter instead of a join."""
     cards = {
         "quota_by_state": _card(quota, "quota_by_state", F.col("form_id"), F.col("state_name"),
                                 {"quota_target": F.col("quota_target"), "achieved_submissions": F.col("achieved_submissions")}),
@@ -206,7 +211,8 @@ def project_detail_cards(forms: DataFrame, quota: DataFrame, ach: DataFrame, dai
     }
     out = None
     for name, df in cards.items():
-        df = df.join(forms.select("form_id"), "form_id", "left_semi")
+        df = (df.where(F.col("form_id").isin(*form_ids)) if form_ids is not None
+              else df.join(forms.select("form_id"), "form_id", "left_semi"))
         filler = (forms.select("form_id").join(df.select("form_id").distinct(), "form_id", "left_anti")
                   .select(F.lit(name).alias("card"), "form_id", F.lit("none").alias("dimension"),
                           F.lit("filler").alias("metric"), F.lit(0.0).alias("value")))

@@ -185,30 +185,41 @@ def project_risk(dim: DataFrame, quota_fact: DataFrame, dup_fact: DataFrame, enu
 
 
 def kpi_snapshot(quota_fact: DataFrame, dim: DataFrame, risk: DataFrame, as_of: Column) -> DataFrame:
-    """One portfolio row of quota, project, flag and risk figures (three one-row
-    aggregates joined together)."""
-    def s(c):
-        return F.coalesce(F.sum(c), F.lit(0)).cast("int")
-    q = quota_fact.agg(
-        s("quota_target").alias("total_quota"), s("achieved_submissions").alias("achieved_submissions"),
-        s("approved_submissions").alias("approved_submissions"), s("rejected_submissions").alias("rejected_submissions"),
-        s("pending_or_unknown_submissions").alias("pending_or_unknown_submissions"),
-        s("remaining_to_quota").alias("remaining_to_quota"),
-        F.count_if(F.col("has_quota") & (F.col("achieved_submissions") < F.col("quota_target"))).cast("int")
-         .alias("states_behind_quota"))
-    p = dim.agg(F.count("*").cast("int").alias("active_projects"),
-                F.count_if(F.col("total_submissions") > 0).cast("int").alias("loaded_projects"),
-                s("total_qc_flags").alias("total_qc_flags"), s("critical_qc_flags").alias("critical_qc_flags"),
-                s("high_qc_flags").alias("high_qc_flags"))
-    r = risk.agg(s("duplicate_count").alias("duplicate_count"),
-                 s("enumerators_needing_review").alias("enumerators_needing_review"),
-                 s("states_needing_review").alias("states_needing_review"),
-                 F.coalesce(F.max("operational_risk_score"), F.lit(0)).cast("int").alias("max_project_risk_score"),
-                 F.count_if(F.col("operational_risk_band").isin("critical", "high")).cast("int").alias("high_risk_projects"))
-    # Each side is a single-row global aggregate: join them on a constant key.
-    one = F.lit(1).alias("_one")
-    j = q.select("*", one).join(p.select("*", one), "_one").join(r.select("*", one), "_one")
-    return j.select(
+    """One portfolio row of quota, project, flag and risk figures.
+
+    The three inputs are stacked as tagged narrow rows and reduced by one global
+    aggregate (no join between them)."""
+    def tag(df, source, cols):
+        return df.select(F.lit(source).alias("_src"), *[F.col(c).cast("long").alias(c) for c in cols])
+    qcols = ["quota_target", "achieved_submissions", "approved_submissions", "rejected_submissions",
+             "pending_or_unknown_submissions", "remaining_to_quota"]
+    q = quota_fact.select(*qcols, (F.col("has_quota") & (F.col("achieved_submissions") < F.col("quota_target")))
+                          .cast("int").alias("behind"))
+    p = dim.select("total_submissions", "total_qc_flags", "critical_qc_flags", "high_qc_flags")
+    r = risk.select("duplicate_count", "enumerators_needing_review", "states_needing_review",
+                    "operational_risk_score",
+                    F.col("operational_risk_band").isin("critical", "high").cast("int").alias("high_risk"))
+    stacked = (tag(q, "q", q.columns).unionByName(tag(p, "p", p.columns), allowMissingColumns=True)
+               .unionByName(tag(r, "r", r.columns), allowMissingColumns=True))
+
+    def s(c, src):
+        return F.coalesce(F.sum(F.when(F.col("_src") == src, F.col(c))), F.lit(0)).cast("int")
+    agg = stacked.agg(
+        s("quota_target", "q").alias("total_quota"), s("achieved_submissions", "q").alias("achieved_submissions"),
+        s("approved_submissions", "q").alias("approved_submissions"),
+        s("rejected_submissions", "q").alias("rejected_submissions"),
+        s("pending_or_unknown_submissions", "q").alias("pending_or_unknown_submissions"),
+        s("remaining_to_quota", "q").alias("remaining_to_quota"), s("behind", "q").alias("states_behind_quota"),
+        F.count_if(F.col("_src") == "p").cast("int").alias("active_projects"),
+        F.count_if((F.col("_src") == "p") & (F.col("total_submissions") > 0)).cast("int").alias("loaded_projects"),
+        s("total_qc_flags", "p").alias("total_qc_flags"), s("critical_qc_flags", "p").alias("critical_qc_flags"),
+        s("high_qc_flags", "p").alias("high_qc_flags"), s("duplicate_count", "r").alias("duplicate_count"),
+        s("enumerators_needing_review", "r").alias("enumerators_needing_review"),
+        s("states_needing_review", "r").alias("states_needing_review"),
+        F.coalesce(F.max(F.when(F.col("_src") == "r", F.col("operational_risk_score"))), F.lit(0)).cast("int")
+        .alias("max_project_risk_score"),
+        s("high_risk", "r").alias("high_risk_projects"))
+    return agg.select(
         as_of.alias("snapshot_at"), "total_quota", "achieved_submissions", "approved_submissions",
         "rejected_submissions", "pending_or_unknown_submissions",
         pct(F.col("achieved_submissions"), F.col("total_quota")).alias("achievement_rate_pct"),

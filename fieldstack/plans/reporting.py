@@ -243,7 +243,9 @@ def project_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def project_detail_cards(spark: SparkSession, root: str) -> DataFrame:
     L = _layer(spark, root)
-    return reports.project_detail_cards(L.active_forms, L.quota, L.ach, L.daily, L.dups, L.board, L.summary)
+    ids = [fid for fid, _schema, _client, _df in L.active]
+    return reports.project_detail_cards(L.active_forms, L.quota, L.ach, L.daily, L.dups, L.board, L.summary,
+                                        form_ids=ids)
 
 
 def status_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -335,19 +337,23 @@ def rebuild_reporting_layer(spark: SparkSession, root: str, out: str | None = No
 
     tables = ReportingLayer(spark, root, sink=sink, warehouse=warehouse).tables()
     parts = []
-    one = F.lit(1).alias("_one")
     for name, df in tables.items():
         keys = LAYER_KEYS.get(name)
-        cnt = df.agg(F.count("*").alias("row_count")).select("*", one)
         if not keys:
-            parts.append(cnt.select(F.lit(name).alias("table_name"), "row_count", F.lit("rows").alias("test"),
-                                    F.lit(0).cast("bigint").alias("failures")))
+            parts.append(df.agg(F.count("*").alias("row_count")).select(
+                F.lit(name).alias("table_name"), "row_count", F.lit("rows").alias("test"),
+                F.lit(0).cast("bigint").alias("failures")))
             continue
+        # One grouped count per key; row count, NULL keys and repeated keys all follow from it.
         any_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
-        nulls = df.agg(F.count_if(any_null).alias("f")).select("*", one)
-        dups = df.groupBy(*keys).count().where(F.col("count") > 1).agg(F.count("*").alias("f")).select("*", one)
-        for test, side in (("not_null_key", nulls), ("unique_key", dups)):
-            parts.append(cnt.join(side, "_one").select(F.lit(name).alias("table_name"), "row_count",
-                                                       F.lit(test).alias("test"), F.col("f").alias("failures")))
+        g = df.groupBy(*keys).agg(F.count("*").alias("_c")).withColumn("_null", any_null)
+        agg = g.agg(F.sum("_c").cast("bigint").alias("row_count"),
+                    F.coalesce(F.sum(F.when(F.col("_null"), F.col("_c"))), F.lit(0)).cast("bigint").alias("n_null"),
+                    F.count_if(F.col("_c") > 1).alias("n_dup"))
+        tests = F.explode(F.array(F.struct(F.lit("not_null_key").alias("test"), F.col("n_null").alias("failures")),
+                                  F.struct(F.lit("unique_key").alias("test"), F.col("n_dup").alias("failures"))))
+        parts.append(agg.select(F.lit(name).alias("table_name"), "row_count", tests.alias("t"))
+                     .select("table_name", F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count"),
+                             "t.test", "t.failures"))
     res = union_all(parts)
     return res.withColumn("passed", F.col("failures") == 0)
