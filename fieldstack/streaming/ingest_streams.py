@@ -19,7 +19,8 @@ from fieldstack.operators import ingest
 from fieldstack.plans.ingestion import DEFAULT_SECRET, SUMMARY_DDL, apply_state, archive_key, dead_letter_rows
 from fieldstack.session import scratch_dir
 from fieldstack.sources import payloads, uploads
-from fieldstack.sources.tables import Warehouse, path_exists
+from fieldstack.operators.common import union_all
+from fieldstack.sources.tables import Warehouse, list_dirs, path_exists
 
 
 def _stream_of(spark: SparkSession, root: str, table: str, max_files: int | None):
@@ -95,15 +96,45 @@ def webhook_batch_handler(spark: SparkSession, root: str, work: str, secret: str
     return handle
 
 
+def _batch_ids(spark, path: str) -> list[int]:
+    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, path) if d.startswith("batch="))
+
+
 def webhook_state(spark: SparkSession, work: str) -> tuple[DataFrame, DataFrame]:
-    """(field winners, child first-writes) reduced over every staged batch."""
-    cands = _read_batches(spark, f"{work}/state/candidates", CANDIDATE_DDL)
-    kids = _read_batches(spark, f"{work}/state/children", CHILD_DDL)
-    winners = ingest.reduce_candidates(cands.select("form_id", "submission_uuid", "field", "value", "_order"))
-    first = kids.groupBy("form_id", "_parent_uuid", "group_name", "_repeat_index").agg(
+    """(field winners, child first-writes) reduced over every staged batch.
+
+    The reduction is associative, so the result of earlier runs is kept as a
+    compacted snapshot (``state/compacted/upto=<batch>``, a new folder each time)
+    and only batches staged after it are read and reduced with it.
+    """
+    compacted = [int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{work}/state/compacted") if d.startswith("upto=")]
+    upto = max(compacted) if compacted else -1
+    batches = [b for b in _batch_ids(spark, f"{work}/state/candidates") if b > upto]
+    prior_w = prior_c = None
+    if upto >= 0:
+        prior_w = spark.read.parquet(f"{work}/state/compacted/upto={upto}/winners")
+        prior_c = spark.read.parquet(f"{work}/state/compacted/upto={upto}/children")
+    if not batches and prior_w is not None:
+        return prior_w, prior_c
+    cands = [spark.read.parquet(f"{work}/state/candidates/batch={b}") for b in batches]
+    kids = [spark.read.parquet(f"{work}/state/children/batch={b}") for b in batches]
+    cand = union_all(cands) if cands else spark.createDataFrame([], CANDIDATE_DDL)
+    kid = union_all(kids) if kids else spark.createDataFrame([], CHILD_DDL)
+    cols = ["form_id", "submission_uuid", "field", "value", "_order"]
+    if prior_w is not None:
+        cand = cand.select(*cols).unionByName(prior_w.select(*cols))
+        kid = kid.select(*prior_c.columns).unionByName(prior_c)
+    winners = ingest.reduce_candidates(cand.select(*cols))
+    first = kid.groupBy("form_id", "_parent_uuid", "group_name", "_repeat_index").agg(
         F.min_by(F.struct("fields", "_order"), "_order").alias("_w")).select(
         "form_id", "_parent_uuid", "group_name", "_repeat_index", F.col("_w.fields").alias("fields"),
         F.col("_w._order").alias("_order"))
+    if batches:
+        target = f"{work}/state/compacted/upto={max(batches)}"
+        winners.write.mode("overwrite").parquet(f"{target}/winners")
+        first.write.mode("overwrite").parquet(f"{target}/children")
+        winners = spark.read.parquet(f"{target}/winners")
+        first = spark.read.parquet(f"{target}/children")
     return winners, first
 
 
