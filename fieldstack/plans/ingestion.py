@@ -16,8 +16,14 @@ from fieldstack.sources import payloads, uploads
 from fieldstack.sources.tables import Warehouse, path_exists
 from fieldstack.operators.transforms import deduplicate
 
-#: Shared secret of the webhook endpoint used when a job is not given one.
+#: Shared secret of the webhook endpoint, used when neither the job nor the session
+#: (``fieldstack.webhook.secret``) names one.
 DEFAULT_SECRET = "field-hook-secret-7Qx2"
+
+
+def webhook_secret(spark: SparkSession, secret: str | None = None) -> str:
+    """The secret to verify deliveries with: the argument, else the session setting."""
+    return secret or spark.conf.get("fieldstack.webhook.secret", None) or DEFAULT_SECRET
 #: Minutes of overlap re-read before a form's sync cursor.
 OVERLAP_MINUTES = 10
 QUOTA_TRUE = ("", "1", "true", "yes", "y", "active")
@@ -30,27 +36,27 @@ def read_export_payloads(spark: SparkSession, root: str) -> DataFrame:
     return payloads.export_items(Warehouse(spark, root).table("payload_requests"))
 
 
-def verify_signatures(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def verify_signatures(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Whether each request's signature (or token) authenticates it."""
-    return payloads.verify(Warehouse(spark, root).table("payload_requests"), secret)
+    return payloads.verify(Warehouse(spark, root).table("payload_requests"), webhook_secret(spark, secret))
 
 
-def routed(wh: Warehouse, secret: str = DEFAULT_SECRET) -> DataFrame:
-    return payloads.route(wh.table("payload_requests"), wh.table("registered_forms"), secret)
+def routed(wh: Warehouse, secret: str | None = None) -> DataFrame:
+    return payloads.route(wh.table("payload_requests"), wh.table("registered_forms"), webhook_secret(wh.spark, secret))
 
 
-def route_payloads(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def route_payloads(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Verified requests classified as refused, dead-lettered or accepted."""
     r = routed(Warehouse(spark, root), secret)
     return r.select("request_id", "form_id", "client_schema", "outcome", "reason", F.col("items_count").alias("items"))
 
 
-def _items(spark, root, secret=DEFAULT_SECRET) -> DataFrame:
+def _items(spark, root, secret=None) -> DataFrame:
     return payloads.accepted_items(routed(Warehouse(spark, root), secret))
 
 
 def archive_raw_payloads(spark: SparkSession, root: str, out: str | None = None,
-                         secret: str = DEFAULT_SECRET) -> DataFrame:
+                         secret: str | None = None) -> DataFrame:
     """Index of the raw-body archive of accepted requests (client, form, arrival day).
 
     With ``out``, bodies not yet archived (keyed by request_id) are appended under
@@ -85,7 +91,7 @@ def dead_letter_rows(r: DataFrame) -> DataFrame:
 
 
 def dead_letter_backlog(spark: SparkSession, root: str, out: str | None = None,
-                        secret: str = DEFAULT_SECRET) -> DataFrame:
+                        secret: str | None = None) -> DataFrame:
     """Pending dead letters per form with the first and last arrival."""
     dl = dead_letter_rows(routed(Warehouse(spark, root), secret))
     if out:
@@ -95,13 +101,13 @@ def dead_letter_backlog(spark: SparkSession, root: str, out: str | None = None,
         F.max("received_at").alias("last_received_at"))
 
 
-def schema_fingerprint(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def schema_fingerprint(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Sorted incoming field names per form and their short hash."""
     return ingest.fingerprint(_items(spark, root, secret))
 
 
 def schema_drift(spark: SparkSession, root: str, out: str | None = None,
-                 secret: str = DEFAULT_SECRET) -> DataFrame:
+                 secret: str | None = None) -> DataFrame:
     """Incoming field sets against the latest stored manifest, per form.
 
     With ``out``, new manifests (baseline, extension) are appended to
@@ -122,19 +128,19 @@ def schema_drift(spark: SparkSession, root: str, out: str | None = None,
     return d
 
 
-def flatten_submissions(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def flatten_submissions(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Long (request, item, field, value) rows of accepted submissions."""
     return ingest.flatten(_items(spark, root, secret)).select(
         "request_id", "item_index", "submission_uuid", "field", "value")
 
 
-def explode_repeat_groups(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def explode_repeat_groups(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Child rows of repeat groups keyed by parent and zero-based position."""
     return ingest.repeat_rows(_items(spark, root, secret)).select(
         "request_id", "form_id", "_parent_uuid", "group_name", "_repeat_index", "fields")
 
 
-def profile_payload_fields(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def profile_payload_fields(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Presence and kind of every field of every form's accepted submissions."""
     return ingest.profile(_items(spark, root, secret))
 
@@ -146,7 +152,7 @@ def _distinct_fields(long: DataFrame, form_id: str) -> list[str]:
     return sorted(r["field"] for r in rows)
 
 
-def evolve_form_schema(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def evolve_form_schema(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Column sets of form and child tables after a load: kept, added as text, none dropped."""
     wh = Warehouse(spark, root)
     items = _items(spark, root, secret)
@@ -178,7 +184,7 @@ def evolve_form_schema(spark: SparkSession, root: str, secret: str = DEFAULT_SEC
 
 
 def upsert_submissions(spark: SparkSession, root: str, out: str | None = None, form_id: str = "household_census",
-                       secret: str = DEFAULT_SECRET) -> DataFrame:
+                       secret: str | None = None) -> DataFrame:
     """All accepted submissions of one form merged as one batch into its stored table.
 
     The last arrival of a key supplies every batch column (NULL overwrites); other
@@ -200,7 +206,7 @@ def upsert_submissions(spark: SparkSession, root: str, out: str | None = None, f
 
 
 def append_repeat_rows(spark: SparkSession, root: str, form_id: str = "household_census", group: str = "members",
-                       secret: str = DEFAULT_SECRET) -> DataFrame:
+                       secret: str | None = None) -> DataFrame:
     """A child table built in arrival order where the first write of a position wins."""
     kids = ingest.repeat_rows(_items(spark, root, secret)).where(
         (F.col("form_id") == form_id) & (F.col("group_name") == group))
@@ -210,7 +216,7 @@ def append_repeat_rows(spark: SparkSession, root: str, form_id: str = "household
 
 
 def load_form_exports(spark: SparkSession, root: str, out: str | None = None,
-                      secret: str = DEFAULT_SECRET) -> DataFrame:
+                      secret: str | None = None) -> DataFrame:
     """Apply every verified, routable submission to the stored form tables, one
     request at a time in arrival order, and report per active form."""
     wh = Warehouse(spark, root)

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fieldstack.operators import ingest
-from fieldstack.plans.ingestion import DEFAULT_SECRET, SUMMARY_DDL, apply_state, archive_key, dead_letter_rows
+from fieldstack.plans.ingestion import SUMMARY_DDL, apply_state, archive_key, dead_letter_rows, webhook_secret
 from fieldstack.session import scratch_dir
 from fieldstack.sources import payloads, uploads
 from fieldstack.operators.common import union_all
@@ -71,10 +71,11 @@ CHILD_DDL = ("form_id string, _parent_uuid string, group_name string, _repeat_in
              "_order struct<received_at:timestamp,request_id:bigint,item_index:int>")
 
 
-def webhook_batch_handler(spark: SparkSession, root: str, work: str, secret: str = DEFAULT_SECRET):
+def webhook_batch_handler(spark: SparkSession, root: str, work: str, secret: str | None = None):
     """The per-micro-batch step: verify, route, archive, dead-letter and stage
     candidate field values and child rows, all written per batch id."""
     registry = Warehouse(spark, root).table("registered_forms")
+    secret = webhook_secret(spark, secret)
 
     def handle(batch: DataFrame, epoch_id: int):
         r = payloads.route(batch, registry, secret).persist()
@@ -140,7 +141,7 @@ def webhook_state(spark: SparkSession, work: str) -> tuple[DataFrame, DataFrame]
 
 def stream_webhook_requests(spark: SparkSession, root: str, work: str | None = None, out: str | None = None,
                             max_files: int | None = None, stop_after: int | None = None,
-                            secret: str = DEFAULT_SECRET, refresh: bool = False) -> DataFrame:
+                            secret: str | None = None, refresh: bool = False) -> DataFrame:
     """Stream captured requests into staged state; return the per-form load summary.
 
     ``work`` holds the checkpoint and staged batches (a fresh folder under the
