@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fieldstack.functions import pct, ratio_round
-from fieldstack.functions.names import state_key
 
 #: Respondent keys that stand for "no answer" and are never counted as duplicates.
 PLACEHOLDER_KEYS = ("0", "00", "0000000000", "00000000000", "08000000000",

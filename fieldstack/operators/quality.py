@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from fieldstack.functions import haversine_m, parse_export_ts, parse_iso_ts, quote, to_number
+from fieldstack.functions import haversine_m, quote, to_number
 from fieldstack.functions.resolve import present
 from fieldstack.operators.common import bounded_broadcast, union_all
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from fieldstack.functions import pct, project_name, ratio_round, round_half_up
+from fieldstack.functions import pct
 
 REVIEW_BANDS = ("watch", "needs_review")
 

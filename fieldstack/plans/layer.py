@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fieldstack.operators import conform, marts, quality, reports, star
+from fieldstack.operators import conform, marts, quality, star
 from fieldstack.operators.common import bounded_broadcast, union_all
 from fieldstack.sources.tables import Warehouse
 

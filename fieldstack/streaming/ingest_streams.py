@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fieldstack.operators import ingest
-from fieldstack.plans.ingestion import SUMMARY_DDL, apply_state, archive_key, dead_letter_rows, webhook_secret
+from fieldstack.plans.ingestion import apply_state, archive_key, dead_letter_rows, webhook_secret
 from fieldstack.session import scratch_dir
 from fieldstack.sources import payloads, uploads
 from fieldstack.operators.common import union_all
