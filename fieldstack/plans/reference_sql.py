@@ -902,3 +902,59 @@ _REFERENCE_SQL.update({
     "review_queue": REVIEW_QUEUE,
     "field_team_summary": FIELD_TEAM_SUMMARY,
 })
+
+
+_NEW_FINDINGS = f"""
+found AS (
+  SELECT submission_uuid, client_schema, form_id, flag_type, severity, NULL::VARCHAR AS field FROM ({DUPLICATE_PHONE_FLAGS})
+  UNION ALL SELECT submission_uuid, client_schema, form_id, flag_type, severity, NULL FROM ({SPEEDER_FLAGS})
+  UNION ALL SELECT submission_uuid, client_schema, form_id, flag_type, severity, NULL FROM ({OUT_OF_REGION_FLAGS})
+  UNION ALL SELECT submission_uuid, client_schema, form_id, flag_type, severity, NULL FROM ({WRONG_LOCATION_FLAGS})
+  UNION ALL SELECT submission_uuid, client_schema, form_id, flag_type, severity, NULL
+    FROM ({CLUSTERED_ENUMERATOR_FLAGS})
+  UNION ALL SELECT submission_uuid, client_schema, form_id, flag_type, severity, field FROM ({OUTLIER_FLAGS})
+  UNION ALL SELECT submission_uuid, client_schema, form_id, flag_type, severity, NULL FROM ({REJECTION_FLAGS})),
+logged AS (
+  SELECT DISTINCT submission_uuid, flag_type,
+         CASE WHEN flag_type = 'statistical_outlier' THEN json_extract_string(detail, '$.field') END AS lf
+  FROM flag_log),
+fresh AS (
+  SELECT * FROM found f WHERE NOT EXISTS (
+    SELECT 1 FROM logged l WHERE l.submission_uuid = f.submission_uuid AND l.flag_type = f.flag_type
+      AND (f.flag_type <> 'statistical_outlier' OR l.lf = f.field)))"""
+
+RUN_FORM_QC = f"""
+WITH {_NEW_FINDINGS}
+SELECT submission_uuid, client_schema, form_id, flag_type, severity, field FROM fresh
+"""
+
+APPEND_NEW_FLAGS = f"""
+WITH {_NEW_FINDINGS},
+a AS (SELECT form_id, flag_type, count(*) AS n FROM flag_log GROUP BY ALL),
+b AS (SELECT form_id, flag_type, count(*) AS n FROM fresh GROUP BY ALL)
+SELECT coalesce(a.form_id, b.form_id) AS form_id, coalesce(a.flag_type, b.flag_type) AS flag_type,
+       coalesce(a.n, 0) AS existing, coalesce(b.n, 0) AS appended, coalesce(a.n, 0) + coalesce(b.n, 0) AS total
+FROM a FULL JOIN b ON a.form_id = b.form_id AND a.flag_type = b.flag_type
+"""
+
+_REFERENCE_SQL.update({"run_form_qc": RUN_FORM_QC, "append_new_flags": APPEND_NEW_FLAGS})
+
+
+READ_EXPORT_PAYLOADS = """
+WITH b AS (SELECT request_id, decode(body) AS t FROM payload_requests),
+k AS (SELECT request_id, t, json_valid(t) AS ok, CASE WHEN json_valid(t) THEN json_type(t::JSON) END AS ty FROM b),
+arr AS (SELECT request_id, t, unnest(range(json_array_length(t::JSON)::BIGINT)) AS i FROM k WHERE ty = 'ARRAY'),
+el AS (SELECT request_id, i, json_extract(t::JSON, '$[' || i || ']') AS e FROM arr)
+SELECT request_id, i::INTEGER AS item_index,
+       CASE WHEN json_type(e) = 'OBJECT' AND json_exists(e, '$.KEY') THEN
+         CASE json_type(e, '$.KEY') WHEN 'VARCHAR' THEN json_extract_string(e, '$.KEY') WHEN 'NULL' THEN NULL
+              ELSE json_extract(e, '$.KEY')::VARCHAR END END AS key,
+       (CASE WHEN json_type(e) = 'OBJECT' THEN len(json_keys(e)) END)::INTEGER AS field_count,
+       NULL::VARCHAR AS error
+FROM el
+UNION ALL
+SELECT request_id, NULL, NULL, NULL, CASE WHEN ok THEN 'not_array' ELSE 'invalid_json' END
+FROM k WHERE ty IS DISTINCT FROM 'ARRAY'
+"""
+
+_REFERENCE_SQL["read_export_payloads"] = READ_EXPORT_PAYLOADS
