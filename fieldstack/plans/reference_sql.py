@@ -958,3 +958,169 @@ FROM k WHERE ty IS DISTINCT FROM 'ARRAY'
 """
 
 _REFERENCE_SQL["read_export_payloads"] = READ_EXPORT_PAYLOADS
+
+
+# Dashboard names of every registered form.
+_ALL_PROJECTS = """
+projects_all(form_id, project_name) AS (VALUES ('network_appraisal', 'Network Appraisal'),
+    ('household_census', 'Household Census'), ('shop_audit', 'Shop Audit'),
+    ('festival_intercept', 'Festival Intercept'), ('site_inspection', 'Site Inspection'))"""
+
+_RISK = f"""
+{_ALL_PROJECTS},
+ov AS (SELECT * FROM ({EXECUTIVE_OVERVIEW})),
+dp AS (
+  SELECT p.project_name, ov.*,
+         CASE WHEN last_run_status = 'failed' AND total_submissions > 0 THEN 'loaded_last_sync_failed'
+              WHEN last_run_status = 'failed' THEN 'failed' WHEN last_successful_sync IS NULL THEN 'not_synced'
+              WHEN is_sla_breached THEN 'stale' WHEN last_run_status IN ('success', 'success_no_data') THEN 'healthy'
+              ELSE 'attention' END AS sync_status
+  FROM ov LEFT JOIN projects_all p USING (form_id)),
+qa AS (SELECT * FROM ({QUOTA_ATTAINMENT})),
+fq AS (SELECT p.project_name, qa.* FROM qa LEFT JOIN projects_all p USING (form_id)),
+fd AS (SELECT * FROM ({FACT_DUPLICATES_MASKED})),
+sc AS (SELECT * FROM ({ENUMERATOR_LEADERBOARD})),
+fe AS (SELECT p.project_name,
+              CASE WHEN quality_score IS NULL THEN 'unscored' WHEN quality_score >= 90 THEN 'excellent'
+                   WHEN quality_score >= 75 THEN 'good' WHEN quality_score >= 60 THEN 'watch'
+                   ELSE 'needs_review' END AS quality_band
+       FROM sc LEFT JOIN projects_all p USING (form_id)),
+frb AS (SELECT * FROM ({FACT_REGIONAL_BANDS})),
+sh AS (SELECT p.project_name, s.is_sla_breached FROM ({SYNC_HEALTH}) s
+       LEFT JOIN projects_all p ON p.form_id = s.pipeline_name),
+roll AS (
+  SELECT dp.project_name, dp.sync_status, dp.critical_qc_flags, dp.high_qc_flags,
+         (SELECT count(*) FROM fq WHERE fq.project_name = dp.project_name AND has_quota
+                 AND achieved_submissions < quota_target) AS states_behind_quota,
+         coalesce((SELECT sum(duplicate_count) FROM fd WHERE fd.project_name = dp.project_name), 0)::BIGINT
+           AS duplicate_count,
+         (SELECT count(DISTINCT respondent_reference) FROM fd WHERE fd.project_name = dp.project_name)
+           AS duplicated_respondents,
+         (SELECT count(*) FROM fe WHERE fe.project_name = dp.project_name
+                 AND quality_band IN ('watch', 'needs_review')) AS enumerators_needing_review,
+         (SELECT count(*) FROM frb WHERE frb.project_name = dp.project_name
+                 AND approval_band IN ('watch', 'needs_review')) AS states_needing_review,
+         coalesce((SELECT bool_or(is_sla_breached) FROM sh WHERE sh.project_name = dp.project_name), FALSE)
+           AS is_sla_breached
+  FROM dp),
+risk AS (
+  SELECT *, least(100,
+           CASE WHEN is_sla_breached THEN 25 ELSE 0 END
+         + CASE WHEN sync_status IN ('failed', 'loaded_last_sync_failed') THEN 20 WHEN sync_status = 'stale' THEN 10
+                ELSE 0 END
+         + CASE WHEN critical_qc_flags > 0 THEN 20 WHEN high_qc_flags > 0 THEN 10 ELSE 0 END
+         + CASE WHEN states_behind_quota > 0 THEN 15 ELSE 0 END
+         + CASE WHEN duplicate_count > 0 THEN 10 ELSE 0 END
+         + CASE WHEN enumerators_needing_review > 0 THEN 10 ELSE 0 END)::INTEGER AS operational_risk_score
+  FROM roll),
+banded AS (SELECT *, CASE WHEN operational_risk_score >= 70 THEN 'critical' WHEN operational_risk_score >= 40 THEN 'high'
+                          WHEN operational_risk_score > 0 THEN 'watch' ELSE 'healthy' END AS operational_risk_band
+           FROM risk)"""
+
+PROJECT_RISK_SUMMARY = f"""
+WITH {_RISK}
+SELECT project_name, states_behind_quota, duplicate_count, duplicated_respondents, enumerators_needing_review,
+       states_needing_review, is_sla_breached, operational_risk_score, operational_risk_band
+FROM banded
+"""
+
+RISK_MEASURES = f"""
+WITH {_RISK}
+SELECT max(operational_risk_score) AS max_risk_score,
+       count(*) FILTER (WHERE operational_risk_band IN ('critical', 'high')) AS high_risk_projects,
+       count(*) FILTER (WHERE operational_risk_band <> 'healthy') AS projects_needing_attention,
+       CASE WHEN max(operational_risk_score) >= 70 THEN 'Critical' WHEN max(operational_risk_score) >= 40 THEN 'High'
+            WHEN max(operational_risk_score) > 0 THEN 'Watch' ELSE 'Healthy' END AS risk_label
+FROM banded
+"""
+
+KPI_SNAPSHOT = f"""
+WITH {_RISK}
+SELECT TIMESTAMPTZ '2026-06-29 00:00:00+00' AS snapshot_at,
+       (SELECT coalesce(sum(quota_target), 0) FROM fq)::INTEGER AS total_quota,
+       (SELECT coalesce(sum(achieved_submissions), 0) FROM fq)::INTEGER AS achieved_submissions,
+       (SELECT coalesce(sum(approved_submissions), 0) FROM fq)::INTEGER AS approved_submissions,
+       (SELECT coalesce(sum(rejected_submissions), 0) FROM fq)::INTEGER AS rejected_submissions,
+       (SELECT coalesce(sum(pending_or_unknown_submissions), 0) FROM fq)::INTEGER AS pending_or_unknown_submissions,
+       (SELECT {_pct('coalesce(sum(achieved_submissions), 0)', 'coalesce(sum(quota_target), 0)')} FROM fq)
+         AS achievement_rate_pct,
+       (SELECT coalesce(sum(remaining_to_quota), 0) FROM fq)::INTEGER AS remaining_to_quota,
+       (SELECT count(*) FROM fq WHERE has_quota AND achieved_submissions < quota_target)::INTEGER AS states_behind_quota,
+       (SELECT count(*) FROM dp)::INTEGER AS active_projects,
+       (SELECT count(*) FROM dp WHERE total_submissions > 0)::INTEGER AS loaded_projects,
+       (SELECT coalesce(sum(total_qc_flags), 0) FROM dp)::INTEGER AS total_qc_flags,
+       (SELECT coalesce(sum(critical_qc_flags), 0) FROM dp)::INTEGER AS critical_qc_flags,
+       (SELECT coalesce(sum(high_qc_flags), 0) FROM dp)::INTEGER AS high_qc_flags,
+       (SELECT coalesce(sum(duplicate_count), 0) FROM banded)::INTEGER AS duplicate_count,
+       (SELECT coalesce(sum(enumerators_needing_review), 0) FROM banded)::INTEGER AS enumerators_needing_review,
+       (SELECT coalesce(sum(states_needing_review), 0) FROM banded)::INTEGER AS states_needing_review,
+       (SELECT coalesce(max(operational_risk_score), 0) FROM banded)::INTEGER AS max_project_risk_score,
+       (SELECT count(*) FROM banded WHERE operational_risk_band IN ('critical', 'high'))::INTEGER AS high_risk_projects
+"""
+
+_REFERENCE_SQL.update({
+    "project_risk_summary": PROJECT_RISK_SUMMARY,
+    "risk_measures": RISK_MEASURES,
+    "kpi_snapshot": KPI_SNAPSHOT,
+})
+
+
+QUOTA_GAP_RANK = f"""
+WITH {_RISK},
+g AS (SELECT project_name, state_name, coalesce(sum(remaining_to_quota), 0)::BIGINT AS gap FROM fq GROUP BY ALL)
+SELECT project_name, state_name, gap, dense_rank() OVER (PARTITION BY project_name ORDER BY gap DESC)::INTEGER AS gap_rank
+FROM g
+"""
+
+QUOTA_MEASURES = f"""
+WITH {_RISK},
+g AS (SELECT project_name, coalesce(sum(quota_target), 0)::BIGINT AS total_quota,
+             coalesce(sum(achieved_submissions), 0)::BIGINT AS achieved,
+             coalesce(sum(approved_submissions), 0)::BIGINT AS approved,
+             coalesce(sum(rejected_submissions), 0)::BIGINT AS rejected,
+             coalesce(sum(pending_or_unknown_submissions), 0)::BIGINT AS pending_or_unknown,
+             coalesce(sum(remaining_to_quota), 0)::BIGINT AS remaining_to_quota,
+             count(*) FILTER (WHERE has_quota AND achieved_submissions < quota_target) AS states_behind,
+             count(DISTINCT quota_status) AS n_status, min(quota_status) AS one_status
+      FROM fq GROUP BY 1)
+SELECT project_name, total_quota, achieved, approved, rejected, pending_or_unknown, remaining_to_quota,
+       CASE WHEN total_quota <> 0 THEN achieved / total_quota END AS achievement_rate,
+       CASE WHEN achieved <> 0 THEN approved / achieved END AS approval_rate, states_behind,
+       CASE WHEN n_status = 1 THEN CASE one_status WHEN 'behind' THEN 1 WHEN 'not_started' THEN 2
+            WHEN 'on_track' THEN 3 WHEN 'met' THEN 4 WHEN 'no_quota' THEN 5 ELSE 9 END ELSE 9 END AS quota_status_sort,
+       coalesce(printf('%.1f%%', {_pct('achieved', 'total_quota', scale=1, typ='DECIMAL(20,1)')}), '')
+         || ' of quota achieved' AS completion_label
+FROM g
+"""
+
+PORTFOLIO_KPIS = f"""
+WITH {_RISK}
+SELECT (SELECT coalesce(sum(total_submissions), 0) FROM ov)::BIGINT AS total_submissions,
+       (SELECT count(*) FROM ov WHERE total_submissions > 0) AS projects_with_data,
+       (SELECT count(*) FROM ov WHERE executive_status NOT IN ('healthy', 'healthy_empty')) AS projects_needing_attention,
+       (SELECT coalesce(sum(total_qc_flags), 0) FROM ov)::BIGINT AS total_qc_flags,
+       (SELECT coalesce(sum(quota_target), 0) FROM qa WHERE has_quota)::BIGINT AS total_quota,
+       (SELECT coalesce(sum(achieved_submissions), 0) FROM qa)::BIGINT AS quota_achieved,
+       (SELECT {_pct('sum(achieved_submissions)', 'sum(quota_target)')} FROM qa WHERE has_quota) AS achievement_rate_pct,
+       (SELECT count(*) FROM qa WHERE has_quota AND achieved_submissions < quota_target) AS states_behind_quota
+"""
+
+PROJECT_KPIS = f"""
+WITH {_RISK},
+d AS (SELECT form_id, sum(duplicate_count) AS n FROM ({DUPLICATE_RESPONDENTS}) GROUP BY 1),
+q AS (SELECT form_id, sum(quota_target) AS quota, sum(achieved_submissions) AS ach, sum(remaining_to_quota) AS rem,
+             count(*) FILTER (WHERE achieved_submissions < quota_target) AS behind
+      FROM qa WHERE has_quota GROUP BY 1)
+SELECT ov.form_id, ov.total_submissions, ov.executive_status, ov.total_qc_flags,
+       coalesce(d.n, 0)::BIGINT AS duplicate_respondents, coalesce(q.quota, 0)::BIGINT AS quota_target,
+       {_pct('q.ach', 'q.quota')} AS achievement_rate_pct, coalesce(q.rem, 0)::BIGINT AS remaining_to_quota,
+       coalesce(q.behind, 0) AS states_behind_quota, ov.is_sla_breached
+FROM ov LEFT JOIN d USING (form_id) LEFT JOIN q USING (form_id)
+"""
+
+_REFERENCE_SQL.update({
+    "quota_gap_rank": QUOTA_GAP_RANK,
+    "quota_measures": QUOTA_MEASURES,
+    "portfolio_kpis": PORTFOLIO_KPIS,
+    "project_kpis": PROJECT_KPIS,
+})
