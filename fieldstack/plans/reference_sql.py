@@ -1124,3 +1124,52 @@ _REFERENCE_SQL.update({
     "portfolio_kpis": PORTFOLIO_KPIS,
     "project_kpis": PROJECT_KPIS,
 })
+
+
+DIM_PROJECT = f"""
+WITH {_RISK}
+SELECT project_name, total_submissions, CASE WHEN total_submissions > 0 THEN 'loaded' ELSE 'empty' END AS data_status,
+       sync_status,
+       CASE WHEN total_submissions > 0 AND last_run_status = 'failed' THEN 'loaded - sync needs attention'
+            WHEN total_submissions > 0 AND is_sla_breached THEN 'loaded - stale sync'
+            WHEN total_submissions > 0 THEN 'loaded - healthy'
+            WHEN last_run_status = 'failed' THEN 'no data - sync failed'
+            WHEN last_successful_sync IS NULL THEN 'no data - not synced' ELSE 'no data' END AS dashboard_status,
+       last_run_status, is_sla_breached, total_qc_flags, critical_qc_flags, high_qc_flags,
+       flagged_submission_rate_pct, schema_version_count
+FROM dp
+"""
+
+FACT_SYNC_STATUS = f"""
+WITH {_ALL_PROJECTS}
+SELECT p.project_name, s.last_run_status, s.last_successful_sync, s.last_attempted_at, s.minutes_since_last_success,
+       s.max_lag_minutes, s.is_sla_breached,
+       CASE WHEN s.last_run_status = 'failed' THEN 'failed' WHEN s.is_sla_breached THEN 'stale'
+            WHEN s.last_run_status IN ('success', 'success_no_data') THEN 'healthy'
+            WHEN s.last_successful_sync IS NULL THEN 'not_synced' ELSE 'attention' END AS sync_status
+FROM ({SYNC_HEALTH}) s LEFT JOIN projects_all p ON p.form_id = s.pipeline_name
+"""
+
+PROJECT_MEASURES = f"""
+WITH {_RISK}
+SELECT count(*) FILTER (WHERE total_submissions > 0) AS loaded_projects, count(*) AS active_projects,
+       coalesce(sum(total_qc_flags), 0)::BIGINT AS total_qc_flags,
+       coalesce(sum(critical_qc_flags), 0)::BIGINT AS critical_qc_flags,
+       coalesce(sum(high_qc_flags), 0)::BIGINT AS high_qc_flags,
+       avg(flagged_submission_rate_pct::DOUBLE) AS flagged_rate_pct
+FROM dp
+"""
+
+SYNC_MEASURES = f"""
+WITH f AS (SELECT * FROM ({FACT_SYNC_STATUS}))
+SELECT count(*) FILTER (WHERE is_sla_breached) AS breaches, count(*) FILTER (WHERE sync_status = 'failed') AS failures,
+       avg(minutes_since_last_success::DOUBLE) AS avg_minutes_since_sync
+FROM f
+"""
+
+_REFERENCE_SQL.update({
+    "dim_project": DIM_PROJECT,
+    "fact_sync_status": FACT_SYNC_STATUS,
+    "project_measures": PROJECT_MEASURES,
+    "sync_measures": SYNC_MEASURES,
+})
