@@ -1173,3 +1173,64 @@ _REFERENCE_SQL.update({
     "project_measures": PROJECT_MEASURES,
     "sync_measures": SYNC_MEASURES,
 })
+
+
+FACT_ENUMERATOR_SCORECARD = f"""
+WITH {_ALL_PROJECTS},
+sc AS (SELECT * FROM ({ENUMERATOR_LEADERBOARD})),
+de AS (SELECT * FROM ({DIM_ENUMERATOR}))
+SELECT p.project_name, sc.enumerator_id,
+       CASE WHEN de.enumerator_name IS NULL OR de.enumerator_name = 'Unknown' THEN 'Unknown Enumerator'
+            ELSE de.enumerator_name END AS enumerator_name,
+       total_submissions, total_flags, critical_flags, high_flags, medium_flags, quality_score, rank_in_form, flag_rate,
+       CASE WHEN quality_score IS NULL THEN 'unscored' WHEN quality_score >= 90 THEN 'excellent'
+            WHEN quality_score >= 75 THEN 'good' WHEN quality_score >= 60 THEN 'watch' ELSE 'needs_review' END
+         AS quality_band
+FROM sc LEFT JOIN projects_all p USING (form_id)
+LEFT JOIN de ON de.project_name = p.project_name AND de.enumerator_key = sc.enumerator_id
+"""
+
+ENUMERATOR_MEASURES = f"""
+WITH f AS (SELECT * FROM ({FACT_ENUMERATOR_SCORECARD}))
+SELECT project_name, count(DISTINCT enumerator_name) AS enumerator_count, avg(quality_score::DOUBLE) AS avg_quality_score,
+       count(*) FILTER (WHERE quality_band IN ('watch', 'needs_review')) AS needing_review,
+       avg(flag_rate::DOUBLE) AS avg_flag_rate
+FROM f GROUP BY 1
+"""
+
+FACT_PROJECT_DAILY = f"""
+WITH {_ALL_PROJECTS}
+SELECT p.project_name, d.submission_date, d.total_submissions, d.approved_submissions, d.rejected_submissions,
+       d.pending_or_unknown_submissions
+FROM ({PROJECT_DAILY_COUNTS}) d LEFT JOIN projects_all p USING (form_id)
+"""
+
+DAILY_MEASURES = f"""
+SELECT project_name, submission_date, sum(total_submissions)::BIGINT AS daily_submissions,
+       sum(approved_submissions)::BIGINT AS daily_approved, sum(rejected_submissions)::BIGINT AS daily_rejected
+FROM ({FACT_PROJECT_DAILY}) GROUP BY ALL
+"""
+
+FACT_QC_SUMMARY = f"""
+WITH {_ALL_PROJECTS}
+SELECT p.project_name, f.flag_date, f.flag_type, f.severity, f.flag_count, f.affected_submissions, f.rolling_7d_count
+FROM ({FLAG_SUMMARY_ROLLING}) f LEFT JOIN projects_all p USING (form_id)
+"""
+
+FACT_STATE_QUOTA = f"""
+WITH {_ALL_PROJECTS}
+SELECT p.project_name, lower(regexp_replace(trim(q.state_name), '\\s+', ' ', 'g')) AS state_key, q.state_name,
+       q.wave_name, q.quota_target, q.achieved_submissions, q.approved_submissions, q.rejected_submissions,
+       q.pending_or_unknown_submissions, q.achievement_rate_pct, q.remaining_to_quota, q.quota_status, q.has_quota,
+       q.latest_submission_date, q.quota_notes
+FROM ({QUOTA_ATTAINMENT}) q LEFT JOIN projects_all p USING (form_id)
+"""
+
+_REFERENCE_SQL.update({
+    "fact_enumerator_scorecard": FACT_ENUMERATOR_SCORECARD,
+    "enumerator_measures": ENUMERATOR_MEASURES,
+    "fact_project_daily": FACT_PROJECT_DAILY,
+    "daily_measures": DAILY_MEASURES,
+    "fact_qc_summary": FACT_QC_SUMMARY,
+    "fact_state_quota": FACT_STATE_QUOTA,
+})
