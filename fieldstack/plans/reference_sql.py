@@ -1234,3 +1234,19 @@ _REFERENCE_SQL.update({
     "fact_qc_summary": FACT_QC_SUMMARY,
     "fact_state_quota": FACT_STATE_QUOTA,
 })
+
+
+DIM_STATE = f"""
+WITH names AS (
+  SELECT state_name AS s FROM ({QUOTA_ATTAINMENT}) WHERE state_name IS NOT NULL
+  UNION SELECT region_name FROM ({REGIONAL_PERFORMANCE}) WHERE region_name IS NOT NULL),
+t AS (SELECT regexp_replace(trim(s), '\\s+', ' ', 'g') AS t FROM names),
+l AS (SELECT lower(t) AS state_key,
+             array_to_string(list_transform(regexp_extract_all(lower(t), '[\\pL\\pN]+|[^\\pL\\pN]+'),
+                                            lambda x: upper(x[1]) || x[2:]), '') AS label FROM t)
+SELECT state_key, min(label) AS state_name,
+       state_key NOT IN ('unknown', 'no quota loaded', 'no quota or submissions yet') AS is_real_state
+FROM l GROUP BY state_key
+"""
+
+_REFERENCE_SQL["dim_state"] = DIM_STATE
