@@ -1250,3 +1250,46 @@ FROM l GROUP BY state_key
 """
 
 _REFERENCE_SQL["dim_state"] = DIM_STATE
+
+
+CONSTRAINT_SPLIT = """
+WITH q AS (SELECT *, concat_ws('|', coalesce(form_id, ''), coalesce(client_schema, ''), coalesce(state_name, ''),
+                               coalesce(wave_name, '')) AS k,
+                  count(*) OVER (PARTITION BY form_id, client_schema, state_name, wave_name) AS n FROM state_quotas),
+s AS (SELECT *, concat_ws('|', coalesce(respondent_id, ''), coalesce(form_id, ''), coalesce(client_schema, '')) AS k,
+             count(*) OVER (PARTITION BY respondent_id, form_id, client_schema) AS n FROM sample_frame),
+b AS (SELECT *, coalesce(region, '') AS k, count(*) OVER (PARTITION BY region) AS n FROM gps_boxes)
+SELECT 'state_quotas' AS table_name, k AS row_key, r AS rule FROM q, LATERAL (
+  SELECT unnest([
+    CASE WHEN form_id IS NULL THEN 'not_null:form_id' END, CASE WHEN client_schema IS NULL THEN 'not_null:client_schema' END,
+    CASE WHEN state_name IS NULL THEN 'not_null:state_name' END, CASE WHEN wave_name IS NULL THEN 'not_null:wave_name' END,
+    CASE WHEN quota_target IS NULL THEN 'not_null:quota_target' END, CASE WHEN active IS NULL THEN 'not_null:active' END,
+    CASE WHEN created_at IS NULL THEN 'not_null:created_at' END, CASE WHEN updated_at IS NULL THEN 'not_null:updated_at' END,
+    CASE WHEN quota_target < 0 THEN 'check:quota_target>=0' END, CASE WHEN n > 1 THEN 'unique_key' END]) AS r)
+WHERE r IS NOT NULL
+UNION ALL
+SELECT 'flag_log', coalesce(flag_id::VARCHAR, ''), r FROM flag_log, LATERAL (
+  SELECT unnest([
+    CASE WHEN flag_id IS NULL THEN 'not_null:flag_id' END, CASE WHEN submission_uuid IS NULL THEN 'not_null:submission_uuid' END,
+    CASE WHEN client_schema IS NULL THEN 'not_null:client_schema' END, CASE WHEN form_id IS NULL THEN 'not_null:form_id' END,
+    CASE WHEN flag_type IS NULL THEN 'not_null:flag_type' END, CASE WHEN severity IS NULL THEN 'not_null:severity' END,
+    CASE WHEN detail IS NULL THEN 'not_null:detail' END,
+    CASE WHEN severity IS NOT NULL AND severity NOT IN ('critical', 'high', 'medium', 'low') THEN 'accepted:severity' END]) AS r)
+WHERE r IS NOT NULL
+UNION ALL
+SELECT 'sample_frame', k, r FROM s, LATERAL (
+  SELECT unnest([
+    CASE WHEN respondent_id IS NULL THEN 'not_null:respondent_id' END, CASE WHEN form_id IS NULL THEN 'not_null:form_id' END,
+    CASE WHEN client_schema IS NULL THEN 'not_null:client_schema' END,
+    CASE WHEN expected_lat IS NULL THEN 'not_null:expected_lat' END, CASE WHEN expected_lon IS NULL THEN 'not_null:expected_lon' END,
+    CASE WHEN tolerance_metres IS NULL THEN 'not_null:tolerance_metres' END, CASE WHEN n > 1 THEN 'unique_key' END]) AS r)
+WHERE r IS NOT NULL
+UNION ALL
+SELECT 'gps_boxes', k, r FROM b, LATERAL (
+  SELECT unnest([
+    CASE WHEN region IS NULL THEN 'not_null:region' END, CASE WHEN NOT (min_lat <= max_lat) THEN 'check:min_lat<=max_lat' END,
+    CASE WHEN NOT (min_lon <= max_lon) THEN 'check:min_lon<=max_lon' END, CASE WHEN n > 1 THEN 'unique_key' END]) AS r)
+WHERE r IS NOT NULL
+"""
+
+_REFERENCE_SQL["constraint_split"] = CONSTRAINT_SPLIT

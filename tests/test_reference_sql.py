@@ -1,5 +1,6 @@
 """Every job with a reference statement returns the same rows as that statement
-run by DuckDB over the same tables."""
+run by DuckDB over the same tables, at sf0.01 and over the odd-rows copy (NULLs,
+repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
@@ -25,19 +26,23 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def warehouse(request):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {request.param} warehouse in the test data folder")
     c = duckdb.connect()
     c.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
-    return c
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    return root, c
 
 
 @pytest.mark.parametrize("name", sorted(all_reference_sql()))
-def test_matches_reference(spark, sf001, con, name):
+def test_matches_reference(spark, warehouse, name):
+    root, con = warehouse
     sql = all_reference_sql()[name]
-    df = job(name)(spark, sf001)
+    df = job(name)(spark, root)
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     expected = cur.fetchall()
