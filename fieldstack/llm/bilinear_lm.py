@@ -23,11 +23,8 @@ from fieldstack.session import stored
 
 #: Words with vectors of their own, and classes of other context words by their last letters.
 FREQUENT, ENDINGS = 2048, 1024
-#: Vector length, pairs and noise words per step, steps between
-#: averagings, averagings, learning rate.
-DIM, PAIRS, NOISE, STEPS, ROUNDS, RATE = 32, 2048, 256, 120, 3, 0.2
-#: Parts of the pair counts that train at the same time.
-SHARDS = 8
+#: Vector length, noise words for every real one, steps, learning rate, pull of vectors to zero.
+DIM, NOISE, STEPS, RATE, PULL = 32, 10, 60, 0.08, 4.0
 #: Most word counts sent to the executors (16 bytes each); rarer words are joined instead.
 SENT_COUNTS = 500_000
 
@@ -140,70 +137,41 @@ def _pair_counts(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterato
 
 
 def train_vectors(pairs: DataFrame, outcomes: int) -> list[np.ndarray]:
-    """Context vectors, outcome vectors and outcome biases.
-
-    Each shard of the pair counts takes gradient steps from the same start; the results are
-    averaged (8 tables of at most 1 MB reach the driver) and the next round starts there.
-    """
-    contexts, rng = outcomes + ENDINGS, np.random.default_rng(1)
-    totals = pairs.groupBy("outcome").agg(F.sum("n").alias("n")).toArrow()
-    noise = np.ones(outcomes)
-    noise[totals["outcome"].to_numpy()] += totals["n"].to_numpy()
-    noise /= noise.sum()
-    model = [rng.normal(0, 0.1, (contexts, DIM)), rng.normal(0, 0.1, (outcomes, DIM)), np.log(noise)]
+    """Context vectors, outcome vectors and outcome biases from the pair counts, a table
+    whose size is bounded by the numbers of contexts and outcomes."""
+    rows = pairs.toArrow()
+    counts = np.zeros((outcomes + ENDINGS, outcomes), np.float32)
+    counts[rows["context"].to_numpy(), rows["outcome"].to_numpy()] = rows["n"].to_numpy()
+    return contrast(counts)
+
+
+def contrast(counts: np.ndarray) -> list[np.ndarray]:
+    """Noise-contrastive estimation: tell each context's outcomes from NOISE times as many
+    words drawn by their overall shares. All noise words enter with their expected counts,
+    so no sampling error disturbs rare contexts; a pull to zero keeps those at the shares."""
+    share = counts.sum(axis=0) + 1
+    share /= share.sum()
+    odds, expected = np.log(NOISE * share), counts.sum(axis=1, keepdims=True) * (NOISE * share)
+    rng = np.random.default_rng(1)
+    model = [rng.normal(0, 0.1, (len(counts), DIM)), rng.normal(0, 0.1, (len(share), DIM)), np.log(share)]
     model = [x.astype(np.float32) for x in model]
-    sharded = pairs.withColumn("shard", F.pmod(F.xxhash64("context", "outcome"), F.lit(SHARDS)))
-    for turn in range(ROUNDS):
-        start = model
-
-        def learn(part: pa.Table) -> pa.Table:
-            new = contrast(part["context"].to_numpy(), part["outcome"].to_numpy(), part["n"].to_numpy(), start, noise, turn)
-            return pa.table({"weight": [float(pc.sum(part["n"]).as_py())],
-                             "vectors": pa.array([b"".join(x.tobytes() for x in new)], pa.binary())})
-
-        parts = sharded.groupBy("shard").applyInArrow(learn, "weight double, vectors binary").collect()
-        if parts:
-            mean = np.average([np.frombuffer(p["vectors"], np.float32) for p in parts], axis=0,
-                              weights=[p["weight"] for p in parts]).astype(np.float32)
-            ends = np.cumsum([x.size for x in model])
-            model = [x.reshape(m.shape) for x, m in zip(np.split(mean, ends[:-1]), model)]
+    slopes, sizes = [np.zeros_like(x) for x in model], [np.zeros_like(x) for x in model]
+    for step in range(1, STEPS + 1):
+        c, r, b = model
+        real = c @ r.T
+        real += b - odds
+        np.exp(-real, out=real)
+        real += 1
+        np.reciprocal(real, out=real)  # probability of being a real outcome
+        wrong = counts - (counts + expected) * real
+        for k, g in enumerate((wrong @ r - PULL * c, wrong.T @ c - PULL * r, wrong.sum(axis=0))):
+            slopes[k] = 0.8 * slopes[k] + 0.2 * g
+            sizes[k] = 0.95 * sizes[k] + 0.05 * g * g
+            rate = RATE * (1 - step / (STEPS + 1))
+            model[k] = model[k] + rate * slopes[k] / (1 - 0.8 ** step) / (np.sqrt(sizes[k] / (1 - 0.95 ** step)) + 1e-3)
     return model
 
 
-def contrast(context, outcome, n, start: list[np.ndarray], share: np.ndarray, seed: int) -> list[np.ndarray]:
-    """Noise-contrastive steps: tell the outcomes that follow a context from noise words.
-
-    Half of the noise follows the outcomes' shares, half is uniform, so rare outcomes are
-    met often enough. Steps are scaled by how often a row is due, not by past gradients,
-    which would shift the balance between real and noise words.
-    """
-    c, r, b = (x.copy() for x in start)
-    rng, reach = np.random.default_rng(seed), np.cumsum(n) / n.sum()
-    noise = (share + 1 / len(share)) / 2
-    odds, noise_reach = np.log(NOISE * noise).astype(np.float32), np.cumsum(noise)
-    due = (PAIRS * share + 2).astype(np.float32)
-
-    def summed(rows: int, at: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-        out = np.zeros((rows, *gradient.shape[1:]), np.float32)
-        np.add.at(out, at, gradient)
-        return out
-
-    for turn in range(STEPS):
-        rate = RATE * (1 - turn / (2 * STEPS))
-        at = np.minimum(np.searchsorted(reach, rng.random(PAIRS)), len(n) - 1)
-        h, w = context[at], outcome[at]
-        k = np.minimum(np.searchsorted(noise_reach, rng.random(NOISE)), len(noise) - 1)
-        ch, rw, rk = c[h], r[w], r[k]
-        real = 1 / (1 + np.exp((ch * rw).sum(1) + b[w] - odds[w]))
-        fake = -1 / (1 + np.exp(-(ch @ rk.T + b[k] - odds[k])))
-        both = np.concatenate([w, k])
-        met, where, times = np.unique(h, return_inverse=True, return_counts=True)
-        c[met] += rate * summed(len(met), where, real[:, None] * rw + fake @ rk) / np.sqrt(times)[:, None]
-        r += rate * summed(len(r), both, np.concatenate([real[:, None] * ch, fake.T @ ch])) / due[:, None]
-        b += rate * summed(len(b), both, np.concatenate([real, fake.sum(0)])) / due
-    return [c, r, b]
-
-
 def _log_table(model: list[np.ndarray]) -> np.ndarray:
     """Normalised log10 probabilities of all outcomes (columns) after every context (rows)."""
     c, r, b = model
