@@ -24,9 +24,12 @@ from fieldstack.llm.components import connected_components
 from fieldstack.llm.words import shingle_hashes, slices, split_words
 from fieldstack.session import stored
 
-#: Residue classes of the hash, and smallest values per class that form one list key. Two
-#: sets of similarity 0.8 share no key with probability (1 - 0.8**5)**32, about 3e-6.
-CLASSES, DEPTH = 32, 5
+#: Residue classes of the hash, and smallest values per class that form one list key. Sets
+#: of similarity 0.8 share each key with probability 0.8**6, so 10 of 40 lists on average.
+CLASSES, DEPTH = 40, 6
+#: Lists that two documents of different clusters must share at least; similarity 0.8 gives
+#: fewer in 1 of 12,000 cases. Small sets must share more, see _across.
+SHARED_LISTS = 2
 #: Smallest hashes kept for estimating similarity; the standard error at 0.8 is 0.035.
 SKETCH = 128
 #: Estimated similarity from which documents of a list join the same cluster.
@@ -64,7 +67,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     clusters = stored(connected_components(near), "clusters")
 
     members = stored(lists.join(clusters, lists.doc_id == clusters.node, "left")
-                     .select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("cluster")), "members")
+                     .select("key", "doc_id", "n", "filled", F.coalesce("component", "doc_id").alias("cluster")), "members")
     across = _estimated(_across(members, percent), sketches, percent / 100 - MARGIN)
     pairs = stored(across.select("a", "b", F.concat_ws("-", "a", "b").alias("grp")), "pairs")
     links = _verified(docs, chosen, clusters, pairs, width, percent)
@@ -87,22 +90,29 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 def _shared_lists(chosen: DataFrame) -> DataFrame:
     """Members of every list that has at least two, with the list's smallest member."""
-    postings = chosen.select("doc_id", "n", F.explode("keys").alias("key"))
+    postings = chosen.select("doc_id", "n", F.size("keys").alias("filled"), F.explode("keys").alias("key"))
     first = (postings.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
              .where("first_id < last_id").select("key", "first_id"))
     return stored(postings.join(first, "key"), "lists")
 
 
 def _across(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one list that lie in different clusters and whose sizes allow a link."""
+    """Pairs in different clusters that share enough lists for a link.
+
+    Similar sets differ in few values, and each of those changes one class at most: all
+    other classes that are filled give a common list.
+    """
     mixed = (members.groupBy("key").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
              .where("low < high").select("key"))
     left = members.join(mixed, "key").select("key", F.col("doc_id").alias("a"), F.col("n").alias("na"),
-                                             F.col("cluster").alias("ca"))
-    right = members.select("key", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("cluster").alias("cb"))
+                                             F.col("filled").alias("fa"), F.col("cluster").alias("ca"))
+    right = members.select("key", F.col("doc_id").alias("b"), F.col("n").alias("nb"),
+                           F.col("filled").alias("fb"), F.col("cluster").alias("cb"))
     sized = (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+    common = F.greatest("fa", "fb") - F.floor((100 - percent) / percent * F.least("na", "nb"))
     return left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & sized) \
-        .select("a", "b").distinct()
+        .groupBy("a", "b").agg(F.count("*").alias("lists"), F.max(common).alias("common")) \
+        .where(F.col("lists") >= F.greatest("common", F.lit(SHARED_LISTS))).select("a", "b")
 
 
 def _estimated(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:

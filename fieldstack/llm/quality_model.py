@@ -13,8 +13,8 @@ from fieldstack.llm.words import Words, slices, split_words
 
 RUNS, BUCKETS, DIM = (2, 3, 4), 1 << 16, 8
 #: Labelled documents that the model is fitted on, at most, and their characters together.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 8_000, 40_000_000
-EPOCHS, RATE = 6, 4.0
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 4_000, 12_000_000
+EPOCHS, RATE = 8, 4.0
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, training: Column, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -60,7 +60,7 @@ def fit(words: Words, labels: np.ndarray) -> tuple[np.ndarray, float]:
         at = np.repeat(starts[kinds] - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum()) if len(kinds) else kinds
         sums = np.bincount(runs[at], np.repeat(n, sizes), BUCKETS)
         used = np.flatnonzero(sums)
-        features.append((used, (sums[used] / max(sums.sum(), 1)).astype(np.float32)))
+        features.append((used.astype(np.int32), (sums[used] / max(sums.sum(), 1)).astype(np.float32)))
     steps = EPOCHS * len(labels)
     for step in range(steps):
         if step % len(labels) == 0:

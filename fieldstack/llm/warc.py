@@ -142,7 +142,8 @@ def unchunked(data: bytes) -> bytes | None:
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records from the pieces between separators. A payload may hold the separator too:
-    a piece shorter than its record says goes on with the next one."""
+    a piece shorter than its record says goes on with the next one. The reader can miss a
+    separator that follows other line ends, so a piece may also hold several records."""
     schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("origin_id", pa.string()),
                         ("segment", pa.int32()), ("total_length", pa.int64()), ("refers_to", pa.string()),
                         ("payload_digest", pa.string()), ("uri", pa.string()), ("block", pa.binary())])
@@ -151,19 +152,21 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for part in batch["part"].to_pylist():
             held = part.removeprefix(VERSION) if held is None else held + END + VERSION + part
-            head, _, block = held.partition(END)
-            fields = {k.strip().lower(): v.strip() for k, _, v in
-                      (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n"))}
-            size = int(fields.get("content-length", 0))
-            if len(block) < size:
-                continue
-            number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
-            rows.append({"record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"),
-                         "origin_id": fields.get("warc-segment-origin-id"), "segment": number and int(number),
-                         "total_length": total and int(total), "refers_to": fields.get("warc-refers-to"),
-                         "payload_digest": fields.get("warc-payload-digest"), "uri": fields.get("warc-target-uri"),
-                         "block": block[:size]})
-            held = None
+            while held is not None:
+                head, _, block = held.partition(END)
+                fields = {k.strip().lower(): v.strip() for k, _, v in
+                          (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n"))}
+                size = int(fields.get("content-length", 0))
+                if len(block) < size:
+                    break
+                number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
+                rows.append({"record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"),
+                             "origin_id": fields.get("warc-segment-origin-id"), "segment": number and int(number),
+                             "total_length": total and int(total), "refers_to": fields.get("warc-refers-to"),
+                             "payload_digest": fields.get("warc-payload-digest"), "uri": fields.get("warc-target-uri"),
+                             "block": block[:size]})
+                more = block[size:]
+                held = more.removeprefix(END + VERSION) if more.startswith(END + VERSION) else None
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
