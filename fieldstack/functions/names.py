@@ -22,7 +22,7 @@ def project_name(form_id: Column) -> Column:
 
 def collapse_spaces(c: Column) -> Column:
     """Trim and collapse inner whitespace runs to one space."""
-    return F.regexp_replace(F.trim(c), r"\s+", " ")
+    return F.trim(F.regexp_replace(c, r"\s+", " "))
 
 
 def state_key(c: Column) -> Column:

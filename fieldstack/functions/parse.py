@@ -11,6 +11,7 @@ from pyspark.sql import Column, functions as F
 
 # A plain decimal number, optionally signed, optionally in scientific notation.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_ISO_DATE = r"^[+-]?[0-9]{4,6}-[0-9]{1,2}-[0-9]{1,2}"
 # Submission timestamps in export text, e.g. "May 5, 2026 3:04:05 PM".
 EXPORT_TS_FORMAT = "MMM d, yyyy h:mm:ss a"
 
@@ -29,7 +30,8 @@ def blank_to_null_col(c: Column) -> Column:
 def to_number(c: Column) -> Column:
     """Trimmed text read as a finite double, else NULL ('', 'NA', 'NaN', 'inf' ...)."""
     t = F.trim(c)
-    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
+    number = F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)  # 1e999 overflows
 
 
 def parse_export_ts(c: Column) -> Column:
@@ -38,8 +40,10 @@ def parse_export_ts(c: Column) -> Column:
 
 
 def parse_iso_ts(c: Column) -> Column:
-    """ISO-8601 text (zone honoured, none means session UTC) as a timestamp, else NULL."""
-    return F.trim(c).try_cast("timestamp")
+    """ISO-8601 text (zone honoured, none means session UTC) as a timestamp, else NULL.
+    Text without a full date is NULL: a cast would read a bare time as today's."""
+    t = F.trim(c)
+    return F.when(t.rlike(_ISO_DATE), t.try_cast("timestamp"))
 
 
 def round_half_up(c: Column, scale: int) -> Column:

@@ -85,7 +85,7 @@ def _append_keyed(spark, rows: DataFrame, path: str, keys: list[str], partitions
 def dead_letter_rows(r: DataFrame) -> DataFrame:
     """Dead letters: payload, error and status 'pending', one per request_id."""
     dl = r.where(F.col("outcome") == "dead_letter")
-    return dl.select("request_id", "form_id", "client_schema", F.decode("body", "UTF-8").alias("raw_payload"),
+    return dl.select("request_id", "form_id", "client_schema", F.make_valid_utf8(F.col("body").cast("string")).alias("raw_payload"),
                      F.col("reason").alias("error_message"), F.lit("pending").alias("status"),
                      F.lit(0).alias("retry_count"), "received_at")
 
@@ -359,8 +359,7 @@ def upload_rows(parsed: DataFrame) -> DataFrame:
     """Accepted files' rows as (table, file_id, row, map of cells, _file_row_id)."""
     ok = parsed.where(F.col("error").isNull())
     rows = ok.select("table_name", "file_id", "received_at", "header", F.posexplode("records").alias("i", "rec"))
-    cells = F.map_from_arrays(F.col("header"), F.transform(
-        F.col("header"), lambda h, j: F.coalesce(F.get(F.col("rec"), j), F.lit(""))))
+    cells = uploads.row_cells(uploads.unique_names(F.col("header")), F.col("rec"))
     return rows.select("table_name", "file_id", "received_at", (F.col("i") + 1).alias("row_number"),
                        cells.alias("cells"),
                        F.concat_ws("-", F.col("file_id").cast("string"), (F.col("i") + 1).cast("string"))
@@ -377,7 +376,7 @@ def append_uploads(spark: SparkSession, root: str, out: str | None = None) -> Da
     ok = p.where(F.col("error").isNull())
     summary = ok.groupBy("table_name").agg(
         F.count("*").alias("files"), F.sum("data_rows").cast("bigint").alias("rows"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("header")))).alias("column_names"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(uploads.unique_names(F.col("header")))))).alias("column_names"))
     if out:
         rows = upload_rows(p)
         for r in summary.select("table_name", "column_names").collect():
@@ -396,8 +395,7 @@ def quota_rows(wh: Warehouse) -> DataFrame:
     header = F.transform(F.col("_recs")[0], lambda h: F.lower(F.trim(h)))
     rows = recs.select("file_id", "received_at", header.alias("header"),
                        F.posexplode(F.slice(F.col("_recs"), 2, 1 << 30)).alias("i", "rec"))
-    cells = F.map_from_arrays(F.col("header"), F.transform(
-        F.col("header"), lambda h, j: uploads.clean_cell(F.coalesce(F.get(F.col("rec"), j), F.lit("")))))
+    cells = F.transform_values(uploads.row_cells(F.col("header"), F.col("rec")), lambda _, x: uploads.clean_cell(x))
     rows = rows.select("file_id", "received_at", (F.col("i") + 2).cast("int").alias("row_number"),
                        cells.alias("c"))
 
@@ -411,7 +409,8 @@ def quota_rows(wh: Warehouse) -> DataFrame:
     schema = F.when(cell("client_schema") != "", cell("client_schema")).otherwise(F.col("_rs"))
     error = (F.when((cell("form_id") == "") | (cell("state_name") == ""), "missing_form_or_state")
              .when(~target.rlike(r"^[+-]?[0-9]+$"), "bad_target")
-             .when(target.try_cast("long") < 0, "negative_target")
+             .when(target.rlike(r"^-0*[1-9]"), "negative_target")
+             .when(target.try_cast("int").isNull(), "bad_target")
              .when(schema.isNull(), "no_schema"))
     valid = error.isNull()
 

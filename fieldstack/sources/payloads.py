@@ -43,7 +43,9 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
 
     Each derived value is its own column so later expressions reuse it instead of
     re-walking the document."""
-    doc = F.try_parse_json(F.decode(F.col("body"), "UTF-8"))
+    # An object that repeats a name is valid JSON; its last value counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    doc = F.try_parse_json(F.try_validate_utf8(F.col("body").cast("string")))
     p = requests.withColumn("doc", doc)
     p = p.withColumn("_array", F.try_variant_get(F.col("doc"), "$", "array<variant>"))
     kind = (F.when(F.col("doc").isNull(), "invalid").when(F.col("_array").isNotNull(), "array")
@@ -79,9 +81,9 @@ def verified_column(secret: str) -> Column:
         for b, s, t in zip(body, signature, token):
             if isinstance(s, str) and s != "":
                 digest = hmac.new(key, bytes(b) if b is not None else b"", hashlib.sha256).hexdigest()
-                out.append(hmac.compare_digest(digest, s))
+                out.append(hmac.compare_digest(digest.encode(), s.encode("utf-8", "replace")))
             else:
-                out.append(isinstance(t, str) and hmac.compare_digest(t.encode("utf-8"), key))
+                out.append(isinstance(t, str) and hmac.compare_digest(t.encode("utf-8", "replace"), key))
         return pd.Series(out, dtype=bool)
 
     return _verify(F.col("body"), F.col("signature"), F.col("token"))

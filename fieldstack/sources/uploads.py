@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -26,8 +27,12 @@ def _records(text: str | None, delimiter: str) -> list[list[str]]:
         return []
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(sys.maxsize)  # the default of 131,072 characters stops at long answers
     rows = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, quotechar='"', doublequote=True)
-    return [r for r in rows if r]
+    try:
+        return [r for r in rows if r]
+    except csv.Error:
+        return []  # the file is reported as one without rows; others go on
 
 
 @F.pandas_udf(ArrayType(ArrayType(StringType())))
@@ -36,6 +41,23 @@ def split_records(content: pd.Series, delimiter: pd.Series) -> pd.Series:
     return pd.Series([_records(t, d) for t, d in zip(content, delimiter)])
 
 
+def unique_names(header: Column) -> Column:
+    """Column names of a file: a repeated one gets its number as an ending."""
+    def named(name: Column, at: Column) -> Column:
+        same = F.size(F.filter(F.slice(header, 1, at + 1), lambda x: x == name))
+        return F.when(same > 1, F.concat_ws("_", name, same.cast("string"))).otherwise(name)
+
+    return F.transform(header, named)
+
+
+def row_cells(names: Column, record: Column) -> Column:
+    """Map from column name to text cell; short records have '' at the end, and of equal
+    names the first counts."""
+    keys = F.array_distinct(names)
+    return F.map_from_arrays(keys, F.transform(
+        keys, lambda k: F.coalesce(F.get(record, F.array_position(names, k).cast("int") - 1), F.lit(""))))
+
+
 def file_stem(name: Column) -> Column:
     """Name after the last '/' without its extension."""
     base = F.regexp_extract(name, r"([^/]*)$", 1)

@@ -128,3 +128,35 @@ def test_stream_restart_equals_batch(spark, sf001):
     def rows(df):
         return sorted(tuple(r) for r in df.collect())
     assert rows(streamed) == rows(batch) == rows(again)
+
+
+def test_bad_requests_affect_only_themselves(spark):
+    """Made-up bodies and signatures: bytes that are no UTF-8, a repeated name, a signature with an accent."""
+    bodies = [b'[{"KEY": "a"}]', b'\xff\xfe[', b'[{"KEY": "b", "x": "1", "x": "2"}]']
+    rows = [(i, "f1", bytearray(b), sign(b), None, T0) for i, b in enumerate(bodies)]
+    rows.append((3, "f1", bytearray(bodies[0]), "signé", None, T0))
+    df = spark.createDataFrame(rows, "request_id bigint, form_id string, body binary, signature string, "
+                                     "token string, received_at timestamp")
+    routed = payloads.route(df, registry(spark), SECRET)
+    assert {r.request_id: r.reason for r in routed.collect()} == {0: None, 1: "malformed_json", 2: None}
+    assert ingestion.dead_letter_rows(routed).count() == 1
+    assert {r.request_id: r.error for r in payloads.export_items(df).collect()} == {
+        0: None, 1: "invalid_json", 2: None, 3: None}
+
+
+def test_odd_uploads_keep_their_cells(spark):
+    long = "x" * 200_000
+    rows = [(1, "incoming/f/a.csv", f"a,b,,\n1,2,3,4\n{long},5\n", T0), (2, "incoming/f/b.csv", 'a,b\n"open', T0)]
+    files = spark.createDataFrame(rows, "file_id bigint, file_name string, content string, received_at timestamp")
+    parsed = uploads.parse_files(uploads.incoming(files))
+    cells = {(r.file_id, r.row_number): r.cells for r in ingestion.upload_rows(parsed).collect()}
+    assert cells[1, 1] == {"a": "1", "b": "2", "": "3", "_2": "4"}
+    assert cells[1, 2]["a"] == long and cells[2, 1] == {"a": "open", "b": ""}
+
+
+def test_absurd_numbers_and_bare_times_are_null(spark):
+    from fieldstack.functions import parse_iso_ts, to_number
+    texts = ["1e999", "12.5", "10:15", "2026", "2026-03-01T10:00:00Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(to_number(F.col("t"))).collect()] == [None, 12.5, None, 2026.0, None]
+    assert [r[0] is None for r in df.select(parse_iso_ts(F.col("t"))).collect()] == [True, True, True, True, False]
