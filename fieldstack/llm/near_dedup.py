@@ -13,6 +13,7 @@ links needed to connect it, never all its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +22,15 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from fieldstack.llm.components import connected_components
-from fieldstack.llm.words import shingle_hashes, slices, split_words
+from fieldstack.llm.words import mix, shingle_hashes, slices, split_words
 from fieldstack.session import stored
 
 #: Residue classes of the hash, and smallest values per class that form one list key. Sets
 #: of similarity 0.8 share each key with probability 0.8**6, so 10 of 40 lists on average.
-CLASSES, DEPTH = 40, 6
-#: Lists that two documents of different clusters must share at least; similarity 0.8 gives
-#: fewer in 1 of 12,000 cases. Small sets must share more, see _across.
+#: Small sets use fewer classes, see class_counts.
+CLASSES, DEPTH, SPARE = 40, 6, 5
+#: Lists that two documents of different clusters must share at least if their sets fill all
+#: classes; similarity 0.8 gives fewer in 1 of 12,000 cases. For small sets one is enough.
 SHARED_LISTS = 2
 #: Smallest hashes kept for estimating similarity; the standard error at 0.8 is 0.035.
 SKETCH = 128
@@ -51,7 +53,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     null id are left out, and rows repeating an id count once (the largest text).
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    sets = stored(docs.mapInArrow(lambda b: _sketches(b, width),
+    sets = stored(docs.mapInArrow(lambda b: _sketches(b, width, percent),
                                   "doc_id long, n_shingles long, digest binary, keys array<long>, sketch binary"),
                   "sketches")
     classes = (sets.where("n_shingles > 0").groupBy("digest")
@@ -67,7 +69,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     clusters = stored(connected_components(near), "clusters")
 
     members = stored(lists.join(clusters, lists.doc_id == clusters.node, "left")
-                     .select("key", "doc_id", "n", "filled", F.coalesce("component", "doc_id").alias("cluster")), "members")
+                     .select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("cluster")), "members")
     across = _estimated(_across(members, percent), sketches, percent / 100 - MARGIN)
     pairs = stored(across.select("a", "b", F.concat_ws("-", "a", "b").alias("grp")), "pairs")
     links = _verified(docs, chosen, clusters, pairs, width, percent)
@@ -90,29 +92,25 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 def _shared_lists(chosen: DataFrame) -> DataFrame:
     """Members of every list that has at least two, with the list's smallest member."""
-    postings = chosen.select("doc_id", "n", F.size("keys").alias("filled"), F.explode("keys").alias("key"))
+    postings = chosen.select("doc_id", "n", F.explode("keys").alias("key"))
     first = (postings.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
              .where("first_id < last_id").select("key", "first_id"))
     return stored(postings.join(first, "key"), "lists")
 
 
 def _across(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs in different clusters that share enough lists for a link.
-
-    Similar sets differ in few values, and each of those changes one class at most: all
-    other classes that are filled give a common list.
-    """
+    """Pairs in different clusters that share enough lists for a link."""
     mixed = (members.groupBy("key").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
              .where("low < high").select("key"))
     left = members.join(mixed, "key").select("key", F.col("doc_id").alias("a"), F.col("n").alias("na"),
-                                             F.col("filled").alias("fa"), F.col("cluster").alias("ca"))
-    right = members.select("key", F.col("doc_id").alias("b"), F.col("n").alias("nb"),
-                           F.col("filled").alias("fb"), F.col("cluster").alias("cb"))
-    sized = (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-    common = F.greatest("fa", "fb") - F.floor((100 - percent) / percent * F.least("na", "nb"))
-    return left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & sized) \
-        .groupBy("a", "b").agg(F.count("*").alias("lists"), F.max(common).alias("common")) \
-        .where(F.col("lists") >= F.greatest("common", F.lit(SHARED_LISTS))).select("a", "b")
+                                             F.col("cluster").alias("ca"))
+    right = members.select("key", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("cluster").alias("cb"))
+    smaller, larger = F.least("na", "nb"), F.greatest("na", "nb")
+    least = F.when(smaller < CLASSES * DEPTH, 1).otherwise(SHARED_LISTS)
+    return (left.join(right, "key")
+            .where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & (100 * smaller >= percent * larger))
+            .groupBy("a", "b").agg(F.count("*").alias("lists"), F.max(least).alias("least"))
+            .where("lists >= least").select("a", "b"))
 
 
 def _estimated(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
@@ -140,7 +138,7 @@ def union_estimate(x: np.ndarray, y: np.ndarray) -> float:
     return int((twice & (order[1:] <= size)).sum()) / size if size else 0.0
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         hashes, starts = shingle_hashes(split_words(batch["text"]), width)
         sizes, digests, keys, sketches = [], [], [], []
@@ -148,7 +146,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             own = np.unique(hashes[a:b])
             sizes.append(len(own))
             digests.append(xxhash.xxh3_128_digest(own.tobytes()))
-            keys.append(_list_keys(own))
+            keys.append(np.concatenate([_list_keys(own, c) for c in class_counts(len(own), percent)] or [own.view(np.int64)]))
             sketches.append(own[:SKETCH].tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
@@ -156,13 +154,31 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             ["doc_id", "n_shingles", "digest", "keys", "sketch"])
 
 
-def _list_keys(own: np.ndarray) -> np.ndarray:
+def class_counts(size: int, percent: int) -> list[int]:
+    """Into how many classes a set of this size is split, once for each size that the smaller
+    set of a similar pair may have.
+
+    Similar sets differ in at most ``(100 - percent) / percent`` of the smaller one's values.
+    With one class more than that, some class has no difference. From about ten differences,
+    half as many classes and ``SPARE`` more leave one in all but 1 of 5,000 cases. Classes
+    stay so large that sets which only share a passage rarely agree on one. Where that one
+    may well be empty, in very small sets, further splits are added.
+    """
+    if not size or percent >= 100:
+        return [1] if size else []
+    band = math.floor(math.log(size) / math.log(100 / percent))
+    differing = [int((100 / percent) ** (b + 1) * (100 - percent) / percent) for b in (band - 1, band)]
+    return sorted({min(CLASSES, d + 1, int(0.55 * d) + SPARE) + more
+                   for d in differing for more in range(3 if d < 10 else 1)})
+
+
+def _list_keys(own: np.ndarray, classes: int) -> np.ndarray:
     """A key for every residue class that has values: its smallest ``DEPTH`` ones together."""
     # The smallest values of a large set fill all classes; the rest can't be retained.
-    for share in (CLASSES * DEPTH * 4, len(own)):
+    for share in (classes * DEPTH * 4, len(own)):
         part = own[:share]
-        kind = (part % np.uint64(CLASSES)).astype(np.int64)
-        counts = np.bincount(kind, minlength=CLASSES)
+        kind = (part % np.uint64(classes)).astype(np.int64)
+        counts = np.bincount(kind, minlength=classes)
         if share >= len(own) or counts.min() >= DEPTH:
             break
     order = np.argsort(kind, kind="stable")
@@ -171,8 +187,8 @@ def _list_keys(own: np.ndarray) -> np.ndarray:
     terms = part[order] * (2 * rank.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
     terms[rank >= DEPTH] = 0
     filled = np.flatnonzero(counts)
-    sums = np.add.reduceat(terms, (ends - counts)[filled]) if len(filled) else terms
-    return (sums ^ (filled.astype(np.uint64) << np.uint64(58))).view(np.int64)
+    sums = np.add.reduceat(terms, (ends - counts)[filled])
+    return mix(sums + (filled + classes * CLASSES).astype(np.uint64)).view(np.int64)
 
 
 def _verified(docs: DataFrame, chosen: DataFrame, clusters: DataFrame, pairs: DataFrame,
