@@ -160,7 +160,7 @@ def class_counts(size: int, percent: int) -> list[int]:
 
     Similar sets differ in at most ``(100 - percent) / percent`` of the smaller one's values.
     With one class more than that, some class has no difference. From about ten differences,
-    half as many classes and ``SPARE`` more leave one in all but 1 of 5,000 cases. Classes
+    half as many classes and ``SPARE`` more leave one in all but 1 of 3,000 cases. Classes
     stay so large that sets which only share a passage rarely agree on one. Where that one
     may well be empty, in very small sets, further splits are added.
     """
@@ -173,19 +173,21 @@ def class_counts(size: int, percent: int) -> list[int]:
 
 
 def _list_keys(own: np.ndarray, classes: int) -> np.ndarray:
-    """A key for every residue class that has values: its smallest ``DEPTH`` ones together."""
+    """A key for every residue class that has values: its smallest ``DEPTH`` ones together,
+    or all of them where the set is so small that it has fewer than ``CLASSES`` classes."""
+    depth = DEPTH if classes >= CLASSES else len(own)
     # The smallest values of a large set fill all classes; the rest can't be retained.
-    for share in (classes * DEPTH * 4, len(own)):
+    for share in (classes * depth * 4, len(own)):
         part = own[:share]
         kind = (part % np.uint64(classes)).astype(np.int64)
         counts = np.bincount(kind, minlength=classes)
-        if share >= len(own) or counts.min() >= DEPTH:
+        if share >= len(own) or counts.min() >= depth:
             break
     order = np.argsort(kind, kind="stable")
     ends = np.cumsum(counts)
     rank = np.arange(len(part)) - np.repeat(ends - counts, counts)
     terms = part[order] * (2 * rank.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
-    terms[rank >= DEPTH] = 0
+    terms[rank >= depth] = 0
     filled = np.flatnonzero(counts)
     sums = np.add.reduceat(terms, (ends - counts)[filled])
     return mix(sums + (filled + classes * CLASSES).astype(np.uint64)).view(np.int64)

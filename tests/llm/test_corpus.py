@@ -207,3 +207,15 @@ def test_empty_tables(spark):
     assert bilinear_lm.score_documents(docs, F.lit(True)).count() == 0
     assert language_id.identify_languages(docs, F.lit(True)).count() == 0
     assert quality_model.score_quality(docs, labels, F.lit(True)).count() == 0
+
+
+def test_similar_sets_share_a_list():
+    """Sets at exactly the threshold, small ones included, must meet in some list."""
+    random = np.random.default_rng(5)
+    for size in (5, 9, 20, 65, 150, 600):
+        common = -(-80 * 2 * size // 180)  # equal sizes with similarity 0.8 or just above
+        for _ in range(100):
+            values = random.integers(0, 2**63, 2 * size - common).astype(np.uint64)
+            keys = [{int(k) for c in near_dedup.class_counts(size, 80) for k in near_dedup._list_keys(np.sort(part), c)}
+                    for part in (values[:size], values[size - common:])]
+            assert keys[0] & keys[1]
