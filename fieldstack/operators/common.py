@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Largest control table broadcast to every task; beyond it a shuffle join is used.
 BROADCAST_ROW_LIMIT = 200_000
@@ -46,3 +46,19 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def with_highest_before(df: DataFrame, keys: list[str], slot: Column, order: list[str], value: Column,
+                        name: str) -> DataFrame:
+    """Adds ``name``: the highest ``value`` among the rows before this one in its group.
+
+    ``slot`` must rise with ``order``. Each slot of a group is ordered on its own and only
+    the slots' highest values are carried on, so a group of any size is spread over tasks.
+    """
+    df = df.withColumn("_slot", slot).withColumn("_value", value)
+    by = [*keys, "_slot"]
+    before = F.max("_value").over(Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = df.groupBy(*by).agg(F.max("_value").alias("_top")).select(*by, F.max("_top").over(earlier).alias("_carried"))
+    return (df.withColumn("_before", before).join(carried, by)
+            .withColumn(name, F.greatest("_before", "_carried")).drop("_slot", "_value", "_before", "_carried"))

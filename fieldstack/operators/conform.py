@@ -20,6 +20,8 @@ DATE_COLUMNS = ("SubmissionDate", "submission_date", "submitted_at", "Submission
 FALLBACK_DATE_COLUMNS = ("starttime", "endtime", "updated_at", "created_at")
 PHONE_COLUMNS = ("RPN", "resp_num", "respondent_phone", "phone", "phone_number")
 RESPONDENT_NAME_COLUMNS = ("RN", "resp_name", "respondent_name", "respondent_id", "household_id", "hh_id", "case_id")
+#: Forms whose state answer is a code of the region code book.
+CODED_FORMS = ("network_appraisal",)
 CODED_STATE_FALLBACK = ("sta", "Reg", "state", "region")
 
 _EXPORT_PREFIX = r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}"
@@ -81,7 +83,7 @@ def conform_dates(df: DataFrame) -> DataFrame:
     """Submission date from the first date column present (used even where blank)."""
     hits = present(df.columns, DATE_COLUMNS) or present(df.columns, FALLBACK_DATE_COLUMNS)
     source = hits[0] if hits else None
-    return df.select("submission_uuid", F.lit(source).cast("string").alias("source_column"), _date_expr(df))
+    return df.select("submission_uuid", F.lit(source).cast("string").alias("source_column"), submission_date(df))
 
 
 def _code_book(boxes: DataFrame) -> DataFrame:
@@ -116,13 +118,15 @@ def respondent_keys(df: DataFrame) -> DataFrame:
 
 
 def conformed_submissions(df: DataFrame, form_id: str, client_schema: str,
-                          boxes: DataFrame | None = None, coded_states: bool = False) -> DataFrame:
+                          boxes: DataFrame | None = None, coded_states: bool = False,
+                          extra: tuple[Column, ...] = ()) -> DataFrame:
     """One form's narrow conformed rows, computed in a single projection (plus a
-    broadcast code-book lookup for coded-state forms)."""
+    broadcast code-book lookup for coded-state forms). ``extra`` columns of the form
+    are kept beside the conformed ones."""
     state = first_nonblank_of(df, STATE_COLUMNS)
     interviewer = first_nonblank_of(df, INTERVIEWER_COLUMNS)
     status = nonblank(F.col("review_status")) if "review_status" in df.columns else F.lit(None).cast("string")
-    date, key = _date_expr(df), _key_expr(df)
+    date, key = submission_date(df), _key_expr(df)
     state_name = F.coalesce(state, F.lit("Unknown"))
     if coded_states and boxes is not None:
         df, state_name, _ = _with_decoded_state(df, boxes)
@@ -130,10 +134,11 @@ def conformed_submissions(df: DataFrame, form_id: str, client_schema: str,
         F.lit(form_id).alias("form_id"), F.lit(client_schema).alias("client_schema"), "submission_uuid",
         date, F.coalesce(F.lower(status), F.lit("unknown")).alias("review_status"),
         state_name.alias("state_name"), F.coalesce(interviewer, F.lit("Unknown")).alias("interviewer_id"),
-        state.isNull().alias("state_missing"), interviewer.isNull().alias("interviewer_missing"), key)
+        state.isNull().alias("state_missing"), interviewer.isNull().alias("interviewer_missing"), key, *extra)
 
 
-def _date_expr(df: DataFrame) -> Column:
+def submission_date(df: DataFrame) -> Column:
+    """The date of the first date column the form has, NULL where it is blank."""
     hits = present(df.columns, DATE_COLUMNS)
     if hits:
         return date_from_text(F.col(quote(hits[0])).cast("string")).alias("submission_date")
@@ -144,6 +149,15 @@ def _date_expr(df: DataFrame) -> Column:
     return F.lit(None).cast("date").alias("submission_date")
 
 
+def submission_time(df: DataFrame) -> Column:
+    """The time in the form's first date column, as export text or ISO text."""
+    hits = present(df.columns, DATE_COLUMNS) or present(df.columns, FALLBACK_DATE_COLUMNS)
+    if not hits:
+        return F.lit(None).cast("timestamp")
+    text = F.col(quote(hits[0])).cast("string")
+    return F.coalesce(parse_export_ts(text), parse_iso_ts(text))
+
+
 def _key_expr(df: DataFrame) -> Column:
     ph = present(df.columns, PHONE_COLUMNS)
     nm = present(df.columns, RESPONDENT_NAME_COLUMNS)
@@ -153,7 +167,7 @@ def _key_expr(df: DataFrame) -> Column:
     return F.when(digits != "", digits).when(name != "", name).alias("respondent_key")
 
 
-def union_forms(frames, boxes: DataFrame | None = None, coded_forms=("network_appraisal",)) -> DataFrame | None:
+def union_forms(frames, boxes: DataFrame | None = None, coded_forms=CODED_FORMS) -> DataFrame | None:
     """Stack conformed rows of every (form_id, client_schema, table) given; a missing
     table (None) adds no rows."""
     parts = [conformed_submissions(df, fid, schema, boxes, coded_states=fid in coded_forms)

@@ -9,6 +9,8 @@ in any arrival order therefore gives the same table.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fieldstack.functions import quote
@@ -92,6 +94,37 @@ def drift(prints: DataFrame, versions: DataFrame) -> DataFrame:
                     merged.alias("merged"), F.when(merged.isNotNull(), manifest_hash(merged)).alias("new_hash"))
 
 
+def version_history(items: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each request's field names against its form's manifest in force before it.
+
+    A manifest grows by every request's new names, so it follows from the request that
+    brought each name first. That list is as long as the form is wide, not as its requests
+    are many; every request is then judged by itself.
+    """
+    none = F.array().cast("array<string>")
+    latest = versions.groupBy("form_id").agg(F.array_distinct(F.max_by("column_manifest", "detected_at")).alias("start"))
+    named = items.select("form_id", F.struct("received_at", "request_id").alias("at"),
+                         F.explode(F.map_keys("fields")).alias("name"))
+    requests = (items.select("form_id", F.struct("received_at", "request_id").alias("at"), F.map_keys("fields").alias("names"))
+                .groupBy("form_id", "at").agg(F.array_distinct(F.flatten(F.collect_set("names"))).alias("incoming")))
+    firsts = (named.groupBy("form_id", "name").agg(F.min("at").alias("at"))
+              .groupBy("form_id").agg(F.collect_list(F.struct("at", "name")).alias("firsts"), F.min("at").alias("opened")))
+    r = requests.join(firsts.join(latest, "form_id", "left"), "form_id")
+    met = F.filter("firsts", lambda f: f["at"] < F.col("at"))
+    r = r.withColumn("before", F.array_union(F.coalesce("start", none), F.transform(met, lambda f: f["name"])))
+    baseline = F.col("start").isNull() & (F.col("at") == F.col("opened"))
+    r = r.withColumn("new", F.array_sort(F.array_except("incoming", "before")))
+    kind = (F.when(baseline, "baseline").when(F.size("new") > 0, "extension")
+            .when(F.size("incoming") == F.size("before"), "unchanged").otherwise("subset"))
+    opening = F.transform(F.filter("firsts", lambda f: f["at"] == F.col("opened")), lambda f: f["name"])
+    return r.select(
+        F.col("at.request_id").alias("request_id"), "form_id", kind.alias("drift"),
+        F.when(baseline, none).otherwise(F.col("new")).alias("added"),
+        F.array_sort(F.array_union("before", "incoming")).alias("manifest"),
+        (F.array_sort("incoming") != F.array_sort(F.coalesce("start", opening))).alias("strict_halt"),
+        F.col("at.received_at").alias("received_at")).withColumn("version_hash", manifest_hash(F.col("manifest")))
+
+
 def profile(items: DataFrame) -> DataFrame:
     """Per form and top-level field: presence, list and spaced-string counts and kind."""
     e = items.select("form_id", F.explode("fields").alias("field", "v"))
@@ -132,6 +165,18 @@ def reduce_candidates(cands: DataFrame) -> DataFrame:
         "form_id", KEY_COLUMN, "field", F.col("_w.value").alias("value"), F.col("_w._order").alias("_order"))
 
 
+def storable_names(columns: list[str], fields: list[str]) -> dict[str, str]:
+    """Column name of every field. Tables can't hold names that differ only by case, so the
+    later of two such names gets a suffix that depends on its spelling alone."""
+    taken, names = {c.lower(): c for c in columns}, {}
+    for field in fields:
+        name = field
+        if taken.setdefault(field.lower(), field) != field:
+            name = f"{field}_{zlib.crc32(field.encode()):08x}"
+        names[field] = name
+    return names
+
+
 def merge_into(stored: DataFrame, winners: DataFrame, fields: list[str], as_of: Column,
                touched_column: str = "updated_at") -> DataFrame:
     """Apply winning field values to a stored table keyed by submission_uuid.
@@ -145,11 +190,11 @@ def merge_into(stored: DataFrame, winners: DataFrame, fields: list[str], as_of:
     against the batch, which adaptive execution broadcasts when the batch is small;
     new keys are found among the batch's keys only.
     """
-    lowered = {}
-    for c in list(stored.columns) + fields:
-        if c.lower() in lowered and lowered[c.lower()] != c:
-            raise ValueError(f"column names differ only by case: {lowered[c.lower()]!r} and {c!r}")
-        lowered[c.lower()] = c
+    names = storable_names(stored.columns, fields)
+    renamed = {f: n for f, n in names.items() if f != n}
+    if renamed:
+        winners = winners.replace(renamed, subset=["field"])
+    fields = list(names.values())
     wide = (winners.groupBy(KEY_COLUMN).pivot("field", fields)
             .agg(F.first(F.struct(F.col("value").alias("v")))))
     idx = {f: i for i, f in enumerate(fields)}

@@ -7,28 +7,32 @@ read) or append keyed rows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fieldstack.functions import parse_export_ts, parse_iso_ts, quote
-from fieldstack.operators import ingest
+from fieldstack.operators import conform, ingest
 from fieldstack.operators.common import bounded_broadcast, union_all
+from fieldstack.session import scratch_dir, stored
 from fieldstack.sources import payloads, uploads
-from fieldstack.sources.tables import Warehouse, path_exists
+from fieldstack.sources.tables import Warehouse, list_dirs, path_exists
 from fieldstack.operators.transforms import deduplicate
 
-#: Shared secret of the webhook endpoint, used when neither the job nor the session
-#: (``fieldstack.webhook.secret``) names one.
-DEFAULT_SECRET = "field-hook-secret-7Qx2"
-
-
-def webhook_secret(spark: SparkSession, secret: str | None = None) -> str:
-    """The secret to verify deliveries with: the argument, else the session setting."""
-    return secret or spark.conf.get("fieldstack.webhook.secret", None) or DEFAULT_SECRET
 #: Minutes of overlap re-read before a form's sync cursor.
 OVERLAP_MINUTES = 10
 QUOTA_TRUE = ("", "1", "true", "yes", "y", "active")
 
 
+def webhook_secret(spark: SparkSession, secret: str | None = None) -> str:
+    """The secret to verify deliveries with: the argument, else the session setting
+    ``fieldstack.webhook.secret``, else environment variable FIELDSTACK_WEBHOOK_SECRET."""
+    secret = secret or spark.conf.get("fieldstack.webhook.secret", None) or os.environ.get("FIELDSTACK_WEBHOOK_SECRET")
+    if not secret:
+        raise ValueError("set fieldstack.webhook.secret (or FIELDSTACK_WEBHOOK_SECRET) to the webhook's shared secret")
+    return secret
+
+
 # ------------------------------------------------------------------ webhook bodies
 
 def read_export_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -128,6 +132,26 @@ def schema_drift(spark: SparkSession, root: str, out: str | None = None,
     return d
 
 
+def schema_version_history(spark: SparkSession, root: str, out: str | None = None, secret: str | None = None) -> DataFrame:
+    """Which request extended its form's field manifest, and which ones strict mode halts.
+
+    Every baseline and extension is appended to ``form_versions`` and every extension to
+    ``audit_log`` under ``out`` (by default a fresh folder under the session's checkpoint folder).
+    """
+    wh = Warehouse(spark, root)
+    history = stored(ingest.version_history(_items(spark, root, secret), wh.table("form_versions")), "schema-history")
+    out = out or scratch_dir(spark, "schema-versions")
+    new = history.where(F.col("drift").isin("baseline", "extension"))
+    _append_keyed(spark, new.select("form_id", "version_hash", F.col("manifest").alias("column_manifest"),
+                                    F.col("received_at").alias("detected_at")),
+                  f"{out}/form_versions", ["form_id", "version_hash"])
+    _append_keyed(spark, new.where("drift = 'extension'").select(
+        F.lit("schema_change").alias("action"), "form_id", "request_id",
+        F.to_json(F.struct("added", "version_hash")).alias("detail"), F.col("received_at").alias("created_at")),
+        f"{out}/audit_log", ["request_id"])
+    return history.select("request_id", "form_id", "drift", "added", "version_hash", "strict_halt")
+
+
 def flatten_submissions(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Long (request, item, field, value) rows of accepted submissions."""
     return ingest.flatten(_items(spark, root, secret)).select(
@@ -299,6 +323,61 @@ def _write_state(spark, wh, forms, winners, children, out, routed_requests, item
                     "rows_loaded", "last_submission_key").write.mode("overwrite").parquet(f"{out}/sync_runs_loaded")
 
 
+def _replays(spark, out: str) -> tuple[int, list[str]]:
+    """Number of the next replay, and the folders of the finished ones, latest first. A
+    replay writes its letters last, so a folder without them was left by a stopped run."""
+    runs = sorted((int(d.removeprefix("run=")) for d in list_dirs(spark, out) if d.startswith("run=")), reverse=True)
+    return (runs[0] + 1 if runs else 1), [f"{out}/run={n}" for n in runs
+                                          if path_exists(spark, f"{out}/run={n}/letters.parquet/_SUCCESS")]
+
+
+def replay_dead_letters(spark: SparkSession, root: str, out: str | None = None, secret: str | None = None) -> DataFrame:
+    """Load what the pending dead letters hold, leaving out items without a KEY.
+
+    Each run writes a folder of its own under ``out`` (by default a fresh one under the
+    session's checkpoint folder): the form tables it changed and all letters with status and
+    retry count. Later runs start from those, so a replayed letter is not loaded again. A
+    submission stored after the letter arrived keeps its newer values.
+    """
+    out = out or scratch_dir(spark, "replayed-letters")
+    number, finished = _replays(spark, out)
+    wh = Warehouse(spark, root)
+    items = F.coalesce("items", F.array().cast("array<variant>"))
+    keyed = F.filter(items, payloads.holds_key)
+    letters = routed(wh, secret).where("outcome = 'dead_letter'").withColumn("keyed", keyed).withColumn(
+        "skipped", (F.size(items) - F.size("keyed")).cast("bigint"))
+    before = None
+    if finished:
+        before = spark.read.parquet(f"{finished[0]}/letters.parquet")
+        letters = (letters.join(before.where("status = 'replayed'"), "request_id", "left_anti")
+                   .join(before.select("request_id", "retry_count"), "request_id", "left"))
+    else:
+        letters = letters.withColumn("retry_count", F.lit(0))
+    recovered = payloads.accepted_items(letters.withColumn("items", F.col("keyed")).withColumn("outcome", F.lit("accepted")))
+    recovered = recovered.where("submission_uuid is not null")
+    winners = stored(ingest.reduce_candidates(ingest.batch_candidates(ingest.flatten(recovered))), "recovered-fields")
+    target = f"{out}/run={number}"
+    for r in winners.groupBy("form_id").agg(F.sort_array(F.collect_set("field")).alias("fields")).collect():
+        spec = wh.form(r["form_id"])
+        held = [f for f in finished if path_exists(spark, f"{f}/{spec.table}.parquet")]
+        table = spark.read.parquet(f"{held[0]}/{spec.table}.parquet") if held else wh.maybe(spec.table)
+        if table is None:
+            continue
+        newer = table.select(ingest.KEY_COLUMN, F.col("updated_at").alias("_stored_at"))
+        rows = winners.where(F.col("form_id") == r["form_id"]).alias("w").join(
+            newer.alias("n"), (F.col(f"w.{ingest.KEY_COLUMN}") == F.col(f"n.{ingest.KEY_COLUMN}"))
+            & (F.col("_stored_at") > F.col("_order.received_at")), "left_anti")
+        ingest.merge_into(table, rows.drop("form_id"), r["fields"], wh.as_of_col()).write.parquet(f"{target}/{spec.table}.parquet")
+    loaded = F.size("keyed").cast("bigint")
+    done = letters.select("request_id", "form_id", F.when(loaded > 0, "replayed").otherwise("pending").alias("status"),
+                          loaded.alias("loaded"), "skipped", (F.coalesce("retry_count", F.lit(0)) + 1).alias("retry_count"),
+                          F.lit(number).alias("run"))
+    if before is not None:
+        done = done.unionByName(before.where("status = 'replayed'"))
+    done.write.parquet(f"{target}/letters.parquet")
+    return spark.read.parquet(f"{target}/letters.parquet").where(F.col("run") == number).drop("run")
+
+
 # ------------------------------------------------------------------ cursor slices
 
 def incremental_slice(spark: SparkSession, root: str, statuses: str = "approved,pending",
@@ -317,11 +396,12 @@ def incremental_slice(spark: SparkSession, root: str, statuses: str = "approved,
     }
     parts = []
     for form_id, _schema, _client, df in wh.active_forms():
-        if df is None or form_id not in time_of:
+        if df is None:
             continue
+        status = F.col("review_status") if "review_status" in df.columns else F.lit(None).cast("string")
+        submitted = time_of.get(form_id, conform.submission_time)(df)
         parts.append(df.select(F.lit(form_id).alias("form_id"), "submission_uuid",
-                               time_of[form_id](df).alias("submitted_at"),
-                               F.lower(F.trim("review_status")).alias("_status")))
+                               submitted.alias("submitted_at"), F.lower(F.trim(status)).alias("_status")))
     subs = union_all(parts)
     j = subs.join(F.broadcast(cursor), subs["form_id"] == cursor["pipeline_name"], "left")
     keep = F.col("cursor").isNull() | (F.col("submitted_at") >= F.col("cursor") - F.expr(f"INTERVAL {overlap_minutes} MINUTES"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -96,8 +97,25 @@ class Warehouse:
     def as_of_col(self):
         return F.lit(self.as_of).cast("timestamp")
 
+    @cached_property
+    def _active(self) -> list[FormSpec]:
+        """The registry's active forms. The registry is a small control table (one row per
+        questionnaire), read on the driver to decide which tables a plan reads."""
+        registry = self.maybe("registered_forms")
+        if registry is None:
+            return []
+        rows = registry.where("active").select("form_id", "client_schema", "client", "table_name").orderBy("form_id")
+        return [FormSpec(r["form_id"], r["client_schema"], r["table_name"], r["client"]) for r in rows.collect()]
+
+    @cached_property
+    def all_forms(self) -> tuple[FormSpec, ...]:
+        """The forms with a known layout, then every other active form of the registry,
+        whose stored table has the name given there."""
+        known = {f.form_id for f in self.forms}
+        return (*self.forms, *(f for f in self._active if f.form_id not in known))
+
     def form(self, form_id: str) -> FormSpec | None:
-        for f in self.forms:
+        for f in self.all_forms:
             if f.form_id == form_id:
                 return f
         return None
@@ -105,24 +123,12 @@ class Warehouse:
     def form_frames(self) -> list[tuple[FormSpec, DataFrame]]:
         """(spec, stored table) of each fielded form whose table exists."""
         out = []
-        for spec in self.forms:
+        for spec in self.all_forms:
             df = self.maybe(spec.table)
             if df is not None:
                 out.append((spec, df))
         return out
 
     def active_forms(self) -> list[tuple[str, str, str | None, DataFrame | None]]:
-        """(form_id, client_schema, client, table or None) per active registered form.
-
-        The registry is a small control table (one row per questionnaire); its rows are
-        read on the driver to decide which tables the plan unions.
-        """
-        reg = self.table("registered_forms")
-        rows = (reg.where(F.col("active")).select("form_id", "client_schema", "client")
-                .orderBy("form_id").collect())
-        out = []
-        for r in rows:
-            spec = self.form(r["form_id"])
-            df = self.maybe(spec.table) if spec is not None else None
-            out.append((r["form_id"], r["client_schema"], r["client"], df))
-        return out
+        """(form_id, client_schema, client, table or None) per active registered form."""
+        return [(f.form_id, f.client_schema, f.client, self.maybe(self.form(f.form_id).table)) for f in self._active]

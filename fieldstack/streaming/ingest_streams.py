@@ -23,7 +23,7 @@ from fieldstack.operators.common import union_all
 from fieldstack.sources.tables import Warehouse, list_dirs, path_exists
 
 
-def _stream_of(spark: SparkSession, root: str, table: str, max_files: int | None):
+def stream_of(spark: SparkSession, root: str, table: str, max_files: int | None):
     wh = Warehouse(spark, root)
     path = wh.path(table)
     schema = spark.read.parquet(path).schema
@@ -38,7 +38,7 @@ def _stream_of(spark: SparkSession, root: str, table: str, max_files: int | None
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _run(query_stream, fn, checkpoint: str, available_now: bool = True, stop_after: int | None = None):
+def run_stream(query_stream, fn, checkpoint: str, available_now: bool = True, stop_after: int | None = None):
     """Run a foreachBatch stream to completion (or for ``stop_after`` batches)."""
     seen = {"n": 0}
 
@@ -151,8 +151,8 @@ def stream_webhook_requests(spark: SparkSession, root: str, work: str | None = N
     a rebuild of the reporting layer (a reporting failure only logs a warning).
     """
     work = work or scratch_dir(spark, "webhook-stream")
-    stream = _stream_of(spark, root, "payload_requests", max_files)
-    _run(stream, webhook_batch_handler(spark, root, work, secret), f"{work}/checkpoint", stop_after=stop_after)
+    stream = stream_of(spark, root, "payload_requests", max_files)
+    run_stream(stream, webhook_batch_handler(spark, root, work, secret), f"{work}/checkpoint", stop_after=stop_after)
     winners, children = webhook_state(spark, work)
     summary = apply_state(spark, Warehouse(spark, root), winners, children, out)
     if out and refresh:
@@ -214,8 +214,8 @@ def stream_uploaded_files(spark: SparkSession, root: str, work: str | None = Non
     replayed batches count once).
     """
     work = work or scratch_dir(spark, "upload-stream")
-    stream = _stream_of(spark, root, "upload_files", max_files)
-    _run(stream, upload_batch_handler(spark, work), f"{work}/checkpoint", stop_after=stop_after)
+    stream = stream_of(spark, root, "upload_files", max_files)
+    run_stream(stream, upload_batch_handler(spark, work), f"{work}/checkpoint", stop_after=stop_after)
     audit = _read_batches(spark, f"{work}/audit_log", UPLOAD_RESULT_DDL + ", action string, archive_key string, "
                                                                          "error string")
     one = audit.groupBy("file_id").agg(F.max_by(F.struct("file_name", "table_name", "status", "row_count"),

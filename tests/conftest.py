@@ -27,6 +27,8 @@ def spark():
          .config("spark.sql.session.timeZone", "UTC").getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     configure(s)
+    # The test data's requests are signed with this made-up secret.
+    s.conf.set("fieldstack.webhook.secret", "field-hook-secret-7Qx2")
     yield s
 
 
