@@ -23,6 +23,9 @@ RESPONDENT_ID_KEYS = ("respondent_id", "respondent_uuid", "household_id", "hh_id
 #: Numeric answers screened for statistical outliers.
 OUTLIER_FIELDS = ("income", "amount_spent", "household_size", "age")
 
+#: Submissions of one phone and day that a task pairs with the rest.
+PAIR_ROWS = 1_000
+
 SEVERITY = {
     "duplicate_phone": "critical",
     "speed_violation": "high",
@@ -76,8 +79,8 @@ def duplicate_phones(forms) -> DataFrame | None:
     """Every ordered pair of different submissions of a form sharing a phone on one day.
 
     Singletons are removed by a grouped count first (combined map-side), so only
-    repeated (phone, day) keys reach the self-join; a hot key is split across tasks
-    by adaptive skew-join handling rather than landing in one task.
+    repeated (phone, day) keys reach the self-join. The rows of a hot key are dealt to
+    parts of about PAIR_ROWS rows, each of which meets all rows of the key.
     """
     base = _tagged(forms, {"phone": F.col("respondent_phone"),
                            "submission_date": lambda d: submission_day(F.col("submission_date"))},
@@ -86,11 +89,13 @@ def duplicate_phones(forms) -> DataFrame | None:
         return None
     base = base.where(F.col("phone").isNotNull() & (F.trim("phone") != "") & F.col("submission_date").isNotNull())
     keys = ["form_id", "client_schema", "phone", "submission_date"]
-    repeated = base.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
-    cand = base.join(repeated, keys, "left_semi")
-    a = cand.alias("a")
-    b = cand.select(*keys, F.col("submission_uuid").alias("matched_uuid"))
-    pairs = a.join(b, keys).where(F.col("submission_uuid") != F.col("matched_uuid"))
+    repeated = base.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(
+        *keys, F.ceil(F.col("n") / PAIR_ROWS).alias("parts"))
+    cand = base.join(repeated, keys)
+    a = cand.withColumn("part", F.pmod(F.xxhash64("submission_uuid"), F.col("parts")))
+    b = cand.select(*keys, F.col("submission_uuid").alias("matched_uuid"),
+                    F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    pairs = a.join(b, [*keys, "part"]).where(F.col("submission_uuid") != F.col("matched_uuid"))
     return _label(pairs, "duplicate_phone").select(
         "submission_uuid", "client_schema", "form_id", "flag_type", "severity",
         "matched_uuid", "phone", "submission_date")

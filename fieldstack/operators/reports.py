@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fieldstack.functions import pct
+from fieldstack.operators.common import union_all
 
 REVIEW_BANDS = ("watch", "needs_review")
 
@@ -45,6 +46,9 @@ def portfolio_kpis(overview: DataFrame, quota: DataFrame) -> DataFrame:
                       "states_behind_quota")
 
 
+SEVERITIES = ("critical", "high", "medium", "low")
+
+
 def _card(df: DataFrame, card: str, form: Column, dimension: Column, metrics: dict[str, Column]) -> DataFrame:
     """Long card rows (card, form_id, dimension, metric, value)."""
     pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("metric"), v.cast("double").alias("value"))
@@ -96,24 +100,22 @@ def portfolio_trends(summary: DataFrame, daily: DataFrame, as_of: Column) -> Dat
     return a.unionByName(b)
 
 
-def qc_overview(summary: DataFrame) -> DataFrame:
-    """QC overview cards as long rows: totals by severity, affected submissions (summed
-    across groups), by project, by day and by type with the latest rolling count."""
-    tot = summary.agg(
-        F.sum("flag_count").alias("total_flags"), F.sum("affected_submissions").alias("affected_submissions"),
-        F.sum(F.when(F.col("severity") == "critical", F.col("flag_count"))).alias("critical_flags"),
-        F.sum(F.when(F.col("severity") == "high", F.col("flag_count"))).alias("high_flags"))
-    totals = _card(tot, "totals", F.lit(None), F.lit(None),
-                   {c: F.coalesce(F.col(c), F.lit(0)) for c in ("total_flags", "affected_submissions",
-                                                                "critical_flags", "high_flags")})
-    by_project = _card(summary.groupBy("form_id").agg(F.sum("flag_count").alias("n")), "by_project",
-                       F.col("form_id"), F.lit(None), {"flags": F.col("n")})
-    by_day = _card(summary.groupBy("flag_date").agg(F.sum("flag_count").alias("n")), "by_day",
-                   F.lit(None), F.col("flag_date"), {"flags": F.col("n")})
-    by_type = _card(summary.groupBy("form_id", "flag_type").agg(F.sum("flag_count").alias("n"),
-                                                                 F.max("rolling_7d_count").alias("r")),
-                    "by_type", F.col("form_id"), F.col("flag_type"), {"flags": F.col("n"), "latest_rolling_7d": F.col("r")})
-    return totals.unionByName(by_project).unionByName(by_day).unionByName(by_type)
+def qc_overview(log: DataFrame, summary: DataFrame) -> DataFrame:
+    """QC overview cards as long rows: flags in all and by severity, over the whole log, by
+    project, day and type, with the different submissions flagged and the highest rolling count."""
+    def flags(*by):
+        return log.groupBy(*by).agg(
+            F.count("*").alias("flags"), F.count_distinct("form_id", "client_schema", "submission_uuid").alias("flagged_submissions"),
+            *[F.count_if(F.col("severity") == s).alias(f"{s}_flags") for s in SEVERITIES])
+    measures = {c: F.col(c) for c in ("flags", "flagged_submissions", *(f"{s}_flags" for s in SEVERITIES))}
+    day = F.to_date("flagged_at").alias("flag_date")
+    rolling = summary.groupBy("form_id", "flag_type").agg(F.max("rolling_7d_count").alias("r"))
+    return union_all([
+        _card(flags(), "totals", F.lit(None), F.lit(None), measures),
+        _card(flags("form_id"), "by_project", F.col("form_id"), F.lit(None), measures),
+        _card(flags(day), "by_day", F.lit(None), F.col("flag_date"), measures),
+        _card(flags("form_id", "flag_type"), "by_type", F.col("form_id"), F.col("flag_type"), measures),
+        _card(rolling, "by_type", F.col("form_id"), F.col("flag_type"), {"highest_rolling_7d": F.col("r")})])
 
 
 # ------------------------------------------------------------------ field team

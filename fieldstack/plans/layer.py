@@ -206,6 +206,18 @@ class ReportingLayer:
         kpi = star.kpi_snapshot(self.fact_state_quota, self.dim_project, self.risk, self.as_of)
         return self._keep("kpi_snapshot", kpi)
 
+    def response_tables(self) -> dict[str, DataFrame]:
+        """Facts, daily statistics and brand tracker of the network appraisal form."""
+        spec = self.wh.form("network_appraisal")
+        stored = self.wh.maybe(spec.table)
+        if stored is None:
+            return {}
+        facts = self._keep("response_facts", conform.response_facts(stored))
+        return {"response_facts": facts,
+                "daily_response_stats": self._keep("daily_response_stats", marts.daily_response_stats(facts)),
+                "brand_tracker_daily": self._keep("brand_tracker_daily",
+                                                  marts.brand_tracker(facts, spec.form_id, spec.client_schema))}
+
     def tables(self) -> dict[str, DataFrame]:
         """Every mart and star-schema table of the layer, by name, in dependency order."""
         return {

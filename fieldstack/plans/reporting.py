@@ -217,7 +217,8 @@ def portfolio_trends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qc_overview(spark: SparkSession, root: str) -> DataFrame:
-    return reports.qc_overview(_layer(spark, root).summary)
+    L = _layer(spark, root)
+    return reports.qc_overview(L.log, L.summary)
 
 
 def field_team_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -293,6 +294,9 @@ def risk_measures(spark: SparkSession, root: str) -> DataFrame:
 
 #: Key columns of the reporting tables (unique and not NULL together); None = no key.
 LAYER_KEYS: dict[str, list[str] | None] = {
+    "response_facts": ["submission_uuid"],
+    "daily_response_stats": None,
+    "brand_tracker_daily": None,
     "project_daily_counts": ["form_id", "client_schema", "submission_date"],
     "achievements_by_state": ["form_id", "client_schema", "state_name", "interviewer_id"],
     "duplicate_respondents": ["form_id", "client_schema", "state_name", "respondent_key"],
@@ -318,10 +322,22 @@ LAYER_KEYS: dict[str, list[str] | None] = {
 }
 
 
+def input_findings(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
+    """What every data assertion finds in the stored tables."""
+    from fieldstack.plans import checks
+    return {check.__name__: check(spark, wh.root) for check in (
+        checks.row_rule_checks, checks.group_rule_checks, checks.recency_check, checks.reference_check,
+        checks.table_diff, checks.frequency_diff, checks.row_count_compare, checks.sequence_check,
+        checks.range_overlap_check, checks.growth_alerts)} | {
+        "column_checks": checks.column_checks(spark, wh.root).where("failures > 0"),
+        "constraint_split": checks.constraint_split(spark, wh.root)}
+
+
 def rebuild_reporting_layer(spark: SparkSession, root: str, out: str | None = None,
                             warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild every mart and star-schema table in dependency order, then assert
-    each table's key (not NULL, unique). Returns one row per table and test.
+    each table's key (not NULL, unique) and run the data assertions over the stored
+    tables. Returns one row per table and test; assertions over several tables name none.
 
     Each table is written (to ``out``, or to a fresh folder under the session's
     checkpoint root) as soon as it is built and read back, so later tables build on
@@ -335,7 +351,8 @@ def rebuild_reporting_layer(spark: SparkSession, root: str, out: str | None = No
         df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
-    tables = ReportingLayer(spark, root, sink=sink, warehouse=warehouse).tables()
+    layer = ReportingLayer(spark, root, sink=sink, warehouse=warehouse)
+    tables = layer.response_tables() | layer.tables()
     parts = []
     for name, df in tables.items():
         keys = LAYER_KEYS.get(name)
@@ -355,5 +372,8 @@ def rebuild_reporting_layer(spark: SparkSession, root: str, out: str | None = No
         parts.append(agg.select(F.lit(name).alias("table_name"), "row_count", tests.alias("t"))
                      .select("table_name", F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count"),
                              "t.test", "t.failures"))
+    parts += [df.agg(F.count("*").alias("failures")).select(
+        F.lit(None).cast("string").alias("table_name"), F.lit(None).cast("bigint").alias("row_count"),
+        F.lit(name).alias("test"), "failures") for name, df in input_findings(spark, layer.wh).items()]
     res = union_all(parts)
     return res.withColumn("passed", F.col("failures") == 0)
