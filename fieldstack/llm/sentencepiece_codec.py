@@ -1,35 +1,34 @@
 """Byte-pair encoding with a SentencePiece model and seeded merge dropout, and decoding.
 
-Symbols merge in the order of the model's scores. With dropout, a hash keyed by the seed
-decides for each candidate merge on the agenda whether it is skipped, so a text gets other,
-equally valid pieces under another seed while a rerun gives the same ones. Every
-segmentation decodes to the text it came from.
+Symbols merge in the order of the model's scores. With dropout, a hash of the seed, the
+document and the place in its text decides for each candidate merge on the agenda whether it
+is skipped: every occurrence of a word is split by draws of its own, and a rerun gives the
+same pieces. Every segmentation decodes to the text it came from.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from heapq import heapify, heappop, heappush
+from itertools import chain
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fieldstack.llm.words import slices
+from fieldstack.llm.words import mix, slices
 
 SPACE = "▁"
-#: Different segmentations that a unit of text can get under one seed.
-VARIANTS = 2
-#: Units remembered per Python worker and variant.
-REMEMBERED = 250_000
+#: Segmentations remembered per task.
+REMEMBERED = 500_000
 #: Characters of units that are merged many at a time; longer ones take an agenda of their own.
 SHORT = 40
-_MASK, _NONE = (1 << 64) - 1, 1 << 40
+_NONE, _STEP = 1 << 40, np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -42,11 +41,15 @@ class Codec:
     units: str
     table: tuple[np.ndarray, np.ndarray, np.ndarray]
     dropout: float = 0.0
-    seed: int = 0
-    known: list[dict[str, bytes]] = field(default_factory=lambda: [{} for _ in range(VARIANTS)])
+    #: Remembered segmentations: their numbers by unit, or by the number of another one and
+    #: the candidate merge skipped besides; then unit, skipped candidates and ids of each.
+    known: dict[str | int, int] = field(default_factory=dict)
+    made: list[tuple[str, tuple[int, ...], bytes]] = field(default_factory=list)
+    #: Candidate merges that came up in each; -1 for long units, which are not remembered.
+    offered: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     @staticmethod
-    def load(model: bytes, dropout: float = 0.0, seed: int = 0) -> Codec:
+    def load(model: bytes, dropout: float = 0.0) -> Codec:
         p = sentencepiece.SentencePieceProcessor(model_proto=model)
         n = p.get_piece_size()
         special = [p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i) for i in range(n)]
@@ -73,35 +76,84 @@ class Codec:
         # No piece goes on after a space that follows other text, or past a line end, so
         # such stretches can be encoded one by one.
         apart = not any(re.search(r"[^ ] |\n.|.\n", x, re.S) for x in ids)
-        return Codec(ids, merges, spelled, first, r" *[^ \n]+| +|\n" if apart else r"(?s).+", table, dropout, seed)
+        return Codec(ids, merges, spelled, first, r" *[^ \n]+| +|\n" if apart else r"(?s).+", table, dropout)
 
-    def encode(self, texts: list[str | None], variants: list[int]) -> list[np.ndarray | None]:
-        """Piece ids of every text; None stays None."""
+    def encode(self, texts: list[str | None], keys: np.ndarray) -> list[np.ndarray | None]:
+        """Piece ids of every text; None stays None. ``keys`` (64 bits a text) decide what is skipped."""
         split = [re.findall(self.units, " " + t) if t else [] for t in texts]
-        new: list[set[str]] = [set() for _ in range(VARIANTS)]
-        for units, v in zip(split, variants):
-            new[v].update(units)
-        for v, known in enumerate(self.known):
-            if len(known) > REMEMBERED:
-                known.clear()
-            missing = [u for u in new[v] if u not in known]
-            short = [u for u in missing if len(u) <= SHORT]
-            known.update(zip(short, self.merge_short(short, v)))
-            known.update((u, self.merge(u, v)) for u in missing if len(u) > SHORT)
-        return [None if t is None else np.frombuffer(b"".join(map(self.known[v].__getitem__, u)), np.int32)
-                for t, u, v in zip(texts, split, variants)]
-
-    def merge_short(self, units: list[str], variant: int = 0) -> list[bytes]:
-        """``merge`` for many short units at once: each step applies every unit's best merge."""
-        out: list[bytes] = [b""] * len(units)
+        sizes = np.array([len(x) for x in split], np.int64)
+        ends = np.cumsum(sizes)
+        units = list(chain.from_iterable(split))
+        if len(self.made) > REMEMBERED:
+            self.known.clear()
+            self.made.clear()
+            self.offered = self.offered[:0]
+        new = [u for u in dict.fromkeys(units) if u not in self.known]
+        self._remember(new, [(u, ()) for u in new])
+        found = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+        places = np.arange(len(units)) - np.repeat(ends - sizes, sizes)
+        draws = mix(np.repeat(keys, sizes) + places.astype(np.uint64) * _STEP)
+        if self.dropout:
+            self._skip(found, draws)
+        ids = [self.made[x][2] for x in found.tolist()]
+        for i in np.flatnonzero(self.offered[found] < 0).tolist():
+            ids[i] = self.merge(units[i], self.skips(draws[i]))
+        return [None if t is None else np.frombuffer(b"".join(ids[b - n:b]), np.int32)
+                for t, n, b in zip(texts, sizes.tolist(), ends.tolist())]
+
+    def _skip(self, found: np.ndarray, draws: np.ndarray) -> None:
+        """Replace segmentations without skipped merges by those that the draws give. What
+        comes up before a skipped candidate doesn't depend on it, so skips are added in order."""
+        going, at, nth = np.arange(len(found)), np.full(len(found), -1), 0
+        while len(going):
+            at = at + 1 + self._gaps(draws[going], nth)
+            more = at < self.offered[found[going]]
+            going, at, nth = going[more], at[more], nth + 1
+            wanted, which = np.unique(found[going] << 32 | at, return_inverse=True)
+            wanted = wanted.tolist()
+            new = [x for x in wanted if x not in self.known]
+            self._remember(new, [(u, (*skipped, x & 0xFFFFFFFF)) for x in new for u, skipped, _ in [self.made[x >> 32]]])
+            found[going] = np.array([self.known[x] for x in wanted], np.int64)[which]
+
+    def _remember(self, names: list[str | int], wanted: list[tuple[str, tuple[int, ...]]]) -> None:
+        """Merge units with the given candidates skipped (equally many for each)."""
+        self.known.update(zip(names, range(len(self.made), len(self.made) + len(names))))
+        short = [i for i, (u, _) in enumerate(wanted) if len(u) <= SHORT]
+        ids, offered = [b""] * len(wanted), np.full(len(wanted), -1)
+        merged, offered[short] = self.merge_short([wanted[i][0] for i in short], [wanted[i][1] for i in short])
+        for i, x in zip(short, merged):
+            ids[i] = x
+        self.made += [(*w, x) for w, x in zip(wanted, ids)]
+        self.offered = np.concatenate([self.offered, offered])
+
+    def _gaps(self, draws: np.ndarray, nth: np.ndarray | int) -> np.ndarray:
+        """Candidates that pass between the skipped one number ``nth`` and the one before it."""
+        x = mix(draws + np.asarray(nth + 1).astype(np.uint64) * _STEP)
+        share = ((x >> np.uint64(11)).astype(np.float64) + 1) * 2.0 ** -53
+        return (np.log(share) / log1p(-self.dropout)).astype(np.int64) if self.dropout < 1 else np.zeros(len(x), np.int64)
+
+    def skips(self, draw: np.uint64) -> Iterator[int]:
+        """Numbers of the candidate merges to skip, in order and without end."""
+        at, nth = -1, np.arange(64)
+        while self.dropout:
+            for gap in self._gaps(np.full(64, draw), nth).tolist():
+                at += gap + 1
+                yield at
+            nth = nth + 64
+
+    def merge_short(self, units: list[str], skips: list[tuple[int, ...]]) -> tuple[list[bytes], np.ndarray]:
+        """``merge`` for many short units at once: each step applies every unit's best merge.
+        Also returns how many candidates came up. All units have equally many skips."""
+        out, offered = [b""] * len(units), np.zeros(len(units), np.int64)
         order = sorted(range(len(units)), key=lambda i: len(units[i]))
         for at in range(0, len(order), 20_000):
             part = order[at:at + 20_000]
-            for i, ids in zip(part, self._merge_rows([units[i] for i in part], variant)):
+            merged, offered[part] = self._merge_rows([units[i] for i in part], np.array([skips[i] for i in part], np.int64))
+            for i, ids in zip(part, merged):
                 out[i] = ids
-        return out
+        return out, offered
 
-    def _merge_rows(self, units: list[str], variant: int) -> list[bytes]:
+    def _merge_rows(self, units: list[str], skips: np.ndarray) -> tuple[list[bytes], np.ndarray]:
         n, sizes = len(units), np.array([len(u) for u in units])
         width = int(sizes.max()) + 2  # one column before and one after the symbols
         letters = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
@@ -114,12 +166,22 @@ class Codec:
         before = np.tile(np.arange(-1, width - 1), (n, 1))
         alive = np.zeros((n, width), bool)
         alive[:, 1:] = inside[:, :-1]
-        keys = np.zeros(n, np.uint64)
-        if self.dropout:
-            keys = np.array([xxhash.xxh3_64_intdigest(u, self.seed * VARIANTS + variant) for u in units], np.uint64)
         rank = np.full((n, width), _NONE, np.int64)
         rows, columns = np.nonzero(alive[:, :-1] & alive[:, 1:])
-        rank[rows, columns] = self._ranks(keys[rows], columns, columns + 1, ids[rows, columns], ids[rows, columns + 1])
+        rank[rows, columns] = self._ranks(ids[rows, columns], ids[rows, columns + 1])
+        number = np.where(rank < _NONE, np.cumsum(rank < _NONE, axis=1) - 1, -1)
+        offered = number.max(axis=1) + 1
+        for skipped in skips.T:
+            rank[number == skipped[:, None]] = _NONE
+
+        def offer(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            found = self._ranks(left, right)
+            real, count = found < _NONE, offered[rows]
+            offered[rows] += real
+            for skipped in skips.T:
+                found[real & (skipped[rows] == count)] = _NONE
+            return found
+
         rows = np.arange(n)
         while len(rows):
             i = rank[rows].argmin(axis=1)
@@ -133,50 +195,49 @@ class Codec:
             after[rows, i] = k
             before[rows, np.minimum(k, width - 1)] = i
             right = np.where(k < width, ids[rows, np.minimum(k, width - 1)], -1)
-            rank[rows, i] = self._ranks(keys[rows], i, k, piece, right)
-            rank[rows, h] = self._ranks(keys[rows], h, i, ids[rows, h], piece)
+            rank[rows, i] = offer(rows, piece, right)
+            rank[rows, h] = offer(rows, ids[rows, h], piece)
         ends = np.cumsum(alive.sum(axis=1)).tolist()
         data = ids[alive].astype(np.int32).tobytes()
         out = [data[4 * a:4 * b] for a, b in zip([0, *ends], ends)]
         for r in np.flatnonzero((alive & (ids < 0)).any(axis=1)).tolist():  # some symbols are spelled in bytes
             out[r] = np.array([x for c, i in zip(units[r], np.flatnonzero(inside[r]) + 1)
                                if alive[r, i] for x in self._spell(c, int(ids[r, i]))], np.int32).tobytes()
-        return out
+        return out, offered
 
     def _spell(self, symbol: str, piece: int) -> list[int]:
         return [piece] if piece >= 0 else [self.first_byte + b for b in symbol.encode()]
 
-    def _ranks(self, keys, at, end, left, right) -> np.ndarray:
-        """Places of the pairs in the order of merging; _NONE if they don't merge or are skipped."""
-        pairs, order, pieces = self.table
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Places of the pairs in the order of merging; _NONE if they don't merge."""
+        pairs, order, _ = self.table
         wanted = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
         place = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-        found = np.where(pairs[place] == wanted, order[place], _NONE)
-        if self.dropout:
-            piece = pieces[np.minimum(found, len(pieces) - 1)]
-            x = (at - 1 << 40 ^ end - 1 << 20 ^ piece).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ keys
-            x = (x ^ x >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-            found[(x >> np.uint64(32)) < np.uint64(self.dropout * (1 << 32))] = _NONE
-        return found
-
-    def merge(self, unit: str, variant: int = 0) -> bytes:
-        """Ids of one unit: the best merge on the agenda is applied until none is left."""
+        return np.where(pairs[place] == wanted, order[place], _NONE)
+
+    def merge(self, unit: str, skips: Iterable[int] = ()) -> bytes:
+        """Ids of one unit: the best merge on the agenda is applied until none is left.
+        Candidates for the agenda are numbered as they come up; those in ``skips`` stay off it."""
         look, merges = self.ids.get, self.merges
         ids = [-1 if c == SPACE else look(c, -1) for c in unit]
         n = len(ids)
         after, before, alive = list(range(1, n + 1)), list(range(-1, n - 1)), ids[:]
-        key = xxhash.xxh3_64_intdigest(unit, self.seed * VARIANTS + variant) if self.dropout else 0
-        limit = int(self.dropout * (1 << 32))
+        skips, number = iter(skips), -1
+        skip = next(skips, -1)
 
-        def skipped(at: int, end: int, piece: int) -> bool:
-            x = (key ^ (at << 40 ^ end << 20 ^ piece) * 0x9E3779B97F4A7C15) & _MASK
-            x = (x ^ x >> 31) * 0xBF58476D1CE4E5B9 & _MASK
-            return x >> 32 < limit
+        def offered(left: int, right: int) -> tuple[float, int] | None:
+            nonlocal number, skip
+            found = merges.get((left, right))
+            if found:
+                number += 1
+                if number == skip:
+                    skip, found = next(skips, -1), None
+            return found
 
         agenda = []
         for i in range(n - 1):
-            found = merges.get((ids[i], ids[i + 1]))
-            if found and not (limit and skipped(i, i + 1, found[1])):
+            found = offered(ids[i], ids[i + 1])
+            if found:
                 agenda.append((found[0], i, i + 1, ids[i], ids[i + 1], found[1]))
         heapify(agenda)
         while agenda:
@@ -187,13 +248,13 @@ class Codec:
             k = after[i] = after[j]
             if k < n:
                 before[k] = i
-                found = merges.get((piece, alive[k]))
-                if found and not (limit and skipped(i, k, found[1])):
+                found = offered(piece, alive[k])
+                if found:
                     heappush(agenda, (found[0], i, k, piece, alive[k], found[1]))
             h = before[i]
             if h >= 0:
-                found = merges.get((alive[h], piece))
-                if found and not (limit and skipped(h, i, found[1])):
+                found = offered(alive[h], piece)
+                if found:
                     heappush(agenda, (found[0], h, i, alive[h], piece, found[1]))
         out = []
         for c, x in zip(unit, alive):
@@ -210,26 +271,26 @@ def _codec(spark: SparkSession, model_path: str) -> bytes:
 def encode_documents(docs: DataFrame, model_path: str, dropout: float = 0.0, seed: int = 0) -> DataFrame:
     """``docs`` with a column ``piece_ids``. Null texts get null, empty ones no ids; other
     columns stay as they are (an older ``piece_ids`` is replaced). ``dropout`` is the share
-    of candidate merges skipped; equal texts of different documents may get one of
-    ``VARIANTS`` segmentations."""
+    of candidate merges skipped, drawn by ``seed``, ``doc_id`` (without one, the text) and the
+    place in the text."""
     docs = docs.drop("piece_ids")
     model = docs.sparkSession.sparkContext.broadcast(_codec(docs.sparkSession, model_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec.load(model.value, dropout, seed)
+        codec = Codec.load(model.value, dropout)
         for batch in slices(batches):
-            ids = codec.encode(batch["text"].to_pylist(), batch["_variant"].to_pylist())
+            ids = codec.encode(batch["text"].to_pylist(), batch["_key"].to_numpy().view(np.uint64))
             sizes = [0 if x is None else len(x) for x in ids]
             flat = np.concatenate([np.zeros(0, np.int32), *[x for x in ids if x is not None]])
             starts = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
                               mask=np.array([x is None for x in ids] + [False]))
-            rest = batch.select([c for c in batch.schema.names if c != "_variant"])
+            rest = batch.select([c for c in batch.schema.names if c != "_key"])
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.ListArray.from_arrays(starts, pa.array(flat))],
                                              [*rest.schema.names, "piece_ids"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "piece_ids array<int>"])
-    variant = F.xxhash64(F.lit(seed), *[F.col(c) for c in docs.columns if c == "doc_id"]).bitwiseAND(VARIANTS - 1)
-    return docs.withColumn("_variant", variant).mapInArrow(run, schema)
+    key = F.xxhash64(F.lit(seed), "doc_id" if "doc_id" in docs.columns else "text")
+    return docs.withColumn("_key", key).mapInArrow(run, schema)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -118,9 +118,24 @@ def test_pieces_spell_their_text(spark):
 
 def test_merging_many_units_equals_the_agenda():
     model = open(model_path().removeprefix("file://"), "rb").read()
-    codec = sentencepiece_codec.Codec.load(model, 0.2, 5)
-    units = [" " + w for w in WORDS] + [" über", "中", "   ", " aaaaaaa"]
-    assert codec.merge_short(units, 1) == [codec.merge(u, 1) for u in units]
+    codec = sentencepiece_codec.Codec.load(model, 0.2)
+    units = [" " + w for w in WORDS] + [" über", "中", "   ", " aaaaaaa", " international", " x" + "ab" * 40]
+    texts, keys = ["".join(units)[1:]] * 30, np.arange(30).astype(np.uint64)
+    for ids, key in zip(codec.encode(texts, keys), keys):
+        draws = sentencepiece_codec.mix(key + np.arange(200).astype(np.uint64) * sentencepiece_codec._STEP)
+        split = sentencepiece_codec.re.findall(codec.units, " " + texts[0])
+        assert ids.tobytes() == b"".join(codec.merge(u, codec.skips(d)) for u, d in zip(split, draws))
+
+
+def test_every_occurrence_is_split_by_its_own_draws(spark):
+    docs = table(spark, ["\n".join(["international"] * 400)] * 2)
+    runs = [{r.doc_id: r.piece_ids for r in sentencepiece_codec.encode_documents(docs, model_path(), 0.1, s).collect()}
+            for s in (3, 3, 4)]
+    assert runs[0] == runs[1] and runs[0][0] != runs[0][1] and runs[0][0] != runs[2][0]
+    end = runs[0][0][[i for i, x in enumerate(runs[0][0]) if runs[0][0].count(x) == 399][0]]
+    lines = " ".join(map(str, runs[0][0])).split(f" {end} ")
+    assert len(lines) == 400 and len(set(lines[1:])) > 10
+    assert max(map(lines.count, set(lines))) > 100  # most often little or nothing is skipped
 
 
 def test_url_rules_and_aliases(spark):
