@@ -28,8 +28,8 @@ def quality_verdicts(docs: DataFrame, host: str = "source", line_documents: int
     runs that occur at least twice), ``base_failed`` (too short or too repetitive),
     ``boilerplate_words`` (words in lines that too many documents of the host share) and
     ``kept``. Null and empty texts have no words and fail. Rows without a host form one
-    host; rows that repeat are judged alike. A line counts once for documents whose smallest
-    line hash is the same, so copies of one document do not turn it into boilerplate.
+    host; rows that repeat are judged alike. Copies of one document count once for a line, and so
+    do near copies while no more documents than the limit share their lines.
     """
     return _judged(docs, host, line_documents, min_left)[0]
 
@@ -75,12 +75,17 @@ def _judged(docs: DataFrame, host: str, line_documents: int, min_left: float) ->
         _covered().alias("n_repeat_words"), lines.alias("lines"))
     stats = stored(stats.withColumn("row", F.monotonically_increasing_id()), "text-statistics")
 
-    seen = stats.select("row", "host", "doc_id", "text_hash", F.explode("lines").alias("x"),
-                        F.array_min("lines.line").alias("signature")) \
-        .select("row", "host", "doc_id", "text_hash", "x.line", "x.words", "signature")
-    frequent = (seen.select("host", "line", "signature").distinct().groupBy("host", "line").count()
-                .where(F.col("count") > line_documents).select("host", "line"))
-    hits = seen.join(frequent, ["host", "line"])
+    seen = stats.select("row", "host", "doc_id", "text_hash", F.explode("lines").alias("x")) \
+        .select("row", "host", "doc_id", "text_hash", "x.line", "x.words")
+    hits = stored(seen.join(_shared(seen, "text_hash", line_documents), ["host", "line"]), "shared-lines")
+    # Near copies are told by the lines that few documents have. Two of these must agree, so
+    # that no single line stands for all documents holding it.
+    own = (stats.select("row", "text_hash", F.col("lines.line").alias("all"))
+           .join(hits.groupBy("row").agg(F.collect_set("line").alias("shared")), "row")
+           .select("row", "text_hash", F.array_except("all", "shared").alias("own")))
+    signature = F.when(F.size("own") > 0, F.xxhash64(F.array_min("own"), F.array_max("own"))).otherwise(F.col("text_hash"))
+    signed = hits.select("row", "host", "line").join(own.select("row", signature.alias("signature")), "row")
+    hits = hits.join(_shared(signed, "signature", line_documents), ["host", "line"])
     lost = hits.groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
 
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
@@ -93,6 +98,12 @@ def _judged(docs: DataFrame, host: str, line_documents: int, min_left: float) ->
     return verdicts, hits.select("doc_id", "text_hash", "line")
 
 
+def _shared(lines: DataFrame, by: str, limit: int) -> DataFrame:
+    """Lines that more than ``limit`` different values of ``by`` have on one host."""
+    return (lines.select("host", "line", by).distinct().groupBy("host", "line").count()
+            .where(F.col("count") > limit).select("host", "line"))
+
+
 def _runs() -> Column:
     """Sorted hashes of all three-word runs, each with its position in the lowest bits."""
     return F.expr("""

@@ -83,6 +83,16 @@ def test_boilerplate_lines_go(spark):
     assert kept == {i: prose(i, 60) for i in range(8)}
 
 
+def test_pages_that_are_mainly_template_are_rejected(spark):
+    template = "\n".join(prose(s, 8) for s in range(200, 220))
+    texts = [f"{template}\n{prose(s, 9)}\n{prose(s + 500, 9)}" for s in range(40)]
+    copied = "\n".join(prose(s, 12) for s in range(300, 306))
+    docs = table(spark, texts + [copied] * 40).withColumn("source", F.lit("h"))
+    rows = line_quality.quality_verdicts(docs, line_documents=30).collect()
+    assert {r.doc_id: (r.boilerplate_words, r.kept) for r in rows} == {
+        i: (160, False) if i < 40 else (0, True) for i in range(80)}
+
+
 def test_repeated_lines(spark):
     line = prose(5, 20)
     docs = table(spark, [f"{line}\nfirst", f"second\n{line.upper()}\nend", line, None, ""])
