@@ -50,8 +50,10 @@ def clean_documents(docs: DataFrame, host: str = "source", line_documents: int =
 
 
 def _line_hash(line: Column) -> Column:
-    """Hash of a line's letters in lower case: digits, marks and spacing don't matter."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " ")))
+    """Hash of a line's letters in lower case: digits, marks and spacing don't matter. Lines
+    without letters, such as rows of numbers, are told apart by their exact trimmed text."""
+    letters = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
+    return F.xxhash64(F.when(letters != "", letters).otherwise(F.regexp_replace(line, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")))
 
 
 def _judged(docs: DataFrame, host: str, line_documents: int, min_left: float) -> tuple[DataFrame, DataFrame]:
@@ -65,8 +67,9 @@ def _judged(docs: DataFrame, host: str, line_documents: int, min_left: float) ->
         "n_words": F.size("words").cast("long"),
         "bits": F.length(F.bin(F.size("words").cast("long")))})
     rows = rows.withColumn("runs", _runs())
-    lines = F.transform("filled", lambda x: F.struct(_line_hash(x).alias("line"),
-                                                     F.regexp_count(x, F.lit(WORD)).alias("words")))
+    # Blank lines are never boilerplate, whatever kind of space they hold.
+    lines = F.transform(F.filter("filled", lambda x: x.rlike(r"[^\s\p{Z}]")), lambda x: F.struct(
+        _line_hash(x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words")))
     stats = rows.select(
         "doc_id", "text_hash", "host", "n_words",
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),

@@ -93,6 +93,13 @@ def test_pages_that_are_mainly_template_are_rejected(spark):
         i: (160, False) if i < 40 else (0, True) for i in range(80)}
 
 
+def test_number_rows_and_blank_lines_stay(spark):
+    texts = [f"{prose(s, 60)}\n\n{s} {s + 1}.5 | 7\n\u00a0\n-----\n{s * 3}" for s in range(12)]
+    docs = table(spark, texts).withColumn("source", F.lit("h"))
+    kept = {r.doc_id: r.text for r in line_quality.clean_documents(docs, line_documents=5).collect()}
+    assert kept == {i: t.replace("-----\n", "") for i, t in enumerate(texts)}
+
+
 def test_repeated_lines(spark):
     line = prose(5, 20)
     docs = table(spark, [f"{line}\nfirst", f"second\n{line.upper()}\nend", line, None, ""])
