@@ -1,10 +1,12 @@
 """A log-bilinear language model and the log-probabilities it gives to whole texts.
 
-Frequent words are predicted one by one from the word before; all others share one class,
-within which smoothed corpus counts decide. A context's vector times the vectors of all
-outcomes gives the model's scores. Training contrasts real continuations with noise words;
-scoring uses the exact normalisation over all outcomes, computed once as a matrix product,
-so the probabilities of all word types (unseen ones counting as one type) sum to one.
+Frequent words are predicted one by one from the word before; for all others the model first
+predicts their class and then the word in it. A context's vector times the vectors of all
+outcomes gives the model's scores. Training contrasts real continuations with noise words.
+Every word of the class has a vector too, the shrunken mean of the contexts it follows, which
+raises or lowers its smoothed corpus count by context. Scoring uses the exact normalisation
+over all words, so the probabilities of all word types (unseen ones counting as one type) sum
+to one.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from fieldstack.session import stored
 FREQUENT, ENDINGS = 2048, 1024
 #: Vector length, noise words for every real one, steps, learning rate, pull of vectors to zero.
 DIM, NOISE, STEPS, RATE, PULL = 32, 10, 60, 0.08, 4.0
-#: Most word counts sent to the executors (16 bytes each); rarer words are joined instead.
+#: Pull of the other words' vectors to zero, in occurrences.
+SHRINK = 30.0
+#: Most word counts sent to the executors (80 bytes each, with vectors); rarer words are joined instead.
 SENT_COUNTS = 500_000
 
 
@@ -104,21 +108,37 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
 
     pairs = stored(train.mapInArrow(lambda b: _pair_counts(b, shared.value), "context int, outcome int, n long")
                    .groupBy("context", "outcome").agg(F.sum("n").alias("n")), "pair-counts")
-    table = docs.sparkSession.sparkContext.broadcast(_log_table(train_vectors(pairs, lexicon.end + 2)))
+    model, followed = train_vectors(pairs, lexicon.end + 2)
+    axes = context_axes(model[0], followed)
+    vectors = stored(
+        train.mapInArrow(lambda b: _other_pairs(b, shared.value), "word long, context int, n long")
+        .repartition("word").sortWithinPartitions("word")
+        .mapInArrow(lambda b: _word_vectors(b, axes, SHRINK), "word long, n long, vector binary"), "word-vectors")
+    # Words seen once after the same context have equal vectors: each is weighed only once.
+    alike = vectors.groupBy("n", "vector").agg(F.count("*").alias("words"))
+    others = np.ones(len(axes))  # the type of all unseen words
+    for r in alike.mapInArrow(lambda b: _weights(b, axes), "context int, weight double") \
+            .groupBy("context").agg(F.sum("weight").alias("weight")).collect():
+        others[r["context"]] += r["weight"]
+    sent = vectors.where(F.col("n") >= least).select("word", "vector").toArrow()
+    own = np.zeros((len(lexicon.hashes) + 1, DIM), np.float16)  # frequent and unknown words have none here
+    own[np.searchsorted(lexicon.hashes, sent["word"].to_numpy())] = _matrix(sent["vector"])
+    table = docs.sparkSession.sparkContext.broadcast((_log_table(model), own, axes, np.log10(others)))
 
-    known = lexicon.counts[lexicon.outcomes < lexicon.end]
-    others = np.log10(tokens - ends - known.sum() + kinds - (ends > 0) - len(known) + 1)
-    scored = docs.mapInArrow(lambda b: _scores(b, shared.value, table.value, ends, others),
-                             "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>")
+    scored = docs.mapInArrow(lambda b: _scores(b, shared.value, *table.value, ends),
+                             "doc_id long, n_tokens long, n_known long, base double, score double, "
+                             "rare array<struct<word: long, context: int>>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < least), "word")
-            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
+    rare = (scored.select("row", F.explode("rare").alias("x")).select("row", "x.word", "x.context")
+            .join(vectors.where(F.col("n") < least), "word")
+            .mapInArrow(lambda b: _rare_scores(b, axes), "row long, log double, lift double")
+            .groupBy("row").agg(F.count("*").alias("more"), F.sum("log").alias("logs"), F.sum("lift").alias("lifts")))
     more = F.coalesce("logs", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"),
         (F.col("base") + more - F.col("n_tokens") * float(np.log10(tokens + kinds + 1))).alias("base_score"),
-        (F.col("score") + more).alias("score"))
+        (F.col("score") + more + F.coalesce("lifts", F.lit(0.0))).alias("score"))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,13 +156,82 @@ def _pair_counts(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterato
                                           pa.array(n)], ["context", "outcome", "n"])
 
 
-def train_vectors(pairs: DataFrame, outcomes: int) -> list[np.ndarray]:
+def _other_pairs(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+    """How often each word without an outcome of its own follows each context."""
+    for batch in slices(batches):
+        words = split_words(batch["text"])
+        context, outcome, _, hashes, _ = lexicon.steps(words)
+        codes = words.codes[outcome[outcome != lexicon.end] == lexicon.end + 1]
+        pairs, n = np.unique(codes << 32 | context[outcome == lexicon.end + 1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[pairs >> 32]), pa.array(pairs.astype(np.int32)), pa.array(n)],
+                                         ["word", "context", "n"])
+
+
+def context_axes(vectors: np.ndarray, followed: np.ndarray) -> np.ndarray:
+    """Context vectors turned and scaled so that, over the words of the shared class that
+    follow them, they have mean zero and no correlation; outliers are shortened."""
+    share = followed.astype(np.float64) / max(followed.sum(), 1)
+    centred = vectors - share @ vectors
+    spread, turn = np.linalg.eigh((centred * share[:, None]).T @ centred)
+    axes = centred @ turn / np.sqrt(np.maximum(spread, 0) + 1e-3)
+    return (axes / np.maximum(1, np.linalg.norm(axes, axis=1, keepdims=True) / np.sqrt(DIM))).astype(np.float32)
+
+
+def _word_vectors(batches: Iterator[pa.RecordBatch], axes: np.ndarray, shrink: float) -> Iterator[pa.RecordBatch]:
+    """Count and vector of every word, from rows sorted by word."""
+
+    def rows(word: np.ndarray, n: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+        vectors = (total / (n[:, None] + shrink)).astype(np.float16)
+        return pa.RecordBatch.from_arrays([pa.array(word), pa.array(n), pa.array([v.tobytes() for v in vectors], pa.binary())],
+                                          ["word", "n", "vector"])
+
+    last = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, DIM))  # may go on in the next batch
+    for batch in batches:
+        if batch.num_rows:
+            word, n = (np.concatenate([x, batch[c].to_numpy()]) for x, c in zip(last, ("word", "n")))
+            total = np.concatenate([last[2], axes[batch["context"].to_numpy()] * batch["n"].to_numpy()[:, None]])
+            starts = np.concatenate([[0], np.flatnonzero(np.diff(word)) + 1])
+            word, n, total = word[starts], np.add.reduceat(n, starts), np.add.reduceat(total, starts)
+            yield rows(word[:-1], n[:-1], total[:-1])
+            last = word[-1:], n[-1:], total[-1:]
+    yield rows(*last)
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.float16).reshape(-1, DIM)
+
+
+def _weights(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sum of all words' smoothed counts after every context, as their vectors change them."""
+    total = np.zeros(len(axes))
+    for batch in batches:
+        n = (batch["n"].to_numpy() + 1.0) * batch["words"].to_numpy()
+        vectors = _matrix(batch["vector"]).astype(np.float32)
+        for at in range(0, len(n), 1000):
+            total += np.exp(axes @ vectors[at:at + 1000].T) @ n[at:at + 1000].astype(np.float32)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(axes), dtype=np.int32)), pa.array(total)], ["context", "weight"])
+
+
+def _lifts(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Log10 of the factors by which contexts change the counts of words."""
+    return np.einsum("ij,ij->i", vectors.astype(np.float32), axes) / np.log(10)
+
+
+def _rare_scores(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lifts = _lifts(_matrix(batch["vector"]), axes[batch["context"].to_numpy()])
+        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(np.log10(batch["n"].to_numpy() + 1.0)),
+                                          pa.array(lifts.astype(np.float64))], ["row", "log", "lift"])
+
+
+def train_vectors(pairs: DataFrame, outcomes: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Context vectors, outcome vectors and outcome biases from the pair counts, a table
-    whose size is bounded by the numbers of contexts and outcomes."""
+    whose size is bounded by the numbers of contexts and outcomes; and how often the class of
+    other words follows each context."""
     rows = pairs.toArrow()
     counts = np.zeros((outcomes + ENDINGS, outcomes), np.float32)
     counts[rows["context"].to_numpy(), rows["outcome"].to_numpy()] = rows["n"].to_numpy()
-    return contrast(counts)
+    return contrast(counts), counts[:, -1]
 
 
 def contrast(counts: np.ndarray) -> list[np.ndarray]:
@@ -180,8 +269,8 @@ def _log_table(model: list[np.ndarray]) -> np.ndarray:
     return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
 
 
-def _scores(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, table: np.ndarray, ends: int,
-            others: float) -> Iterator[pa.RecordBatch]:
+def _scores(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, table: np.ndarray, own: np.ndarray,
+            axes: np.ndarray, others: np.ndarray, ends: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = split_words(batch["text"])
         context, outcome, starts, hashes, counts = lexicon.steps(words)
@@ -190,12 +279,19 @@ def _scores(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, table: np.ndarr
         is_word = outcome != lexicon.end
         seen = counts[words.codes]
         logs[is_word] = np.log10(np.maximum(seen, 0) + 1.0)
-        steps[other] += logs[other] - others
+        steps[other] += logs[other] - others[context[other]]
+        place = np.where(counts < 0, len(own) - 1, np.searchsorted(lexicon.hashes, hashes))
+        places, at = place[words.codes], np.flatnonzero(is_word)
+        lifted = np.flatnonzero(other[at] & (places < len(own) - 1))
+        for k in range(0, len(lifted), 100_000):
+            part = lifted[k:k + 100_000]
+            steps[at[part]] += _lifts(own[places[part]], axes[context[at[part]]])
         logs[~is_word] = np.log10(ends + 1.0)
         unsent = seen < 0
         per_text = np.concatenate([[0], np.cumsum(unsent)])[words.starts]
         known = np.concatenate([[0], np.cumsum(~unsent)])[words.starts]
-        rare = pa.ListArray.from_arrays(pa.array(per_text.astype(np.int32)), pa.array(hashes[words.codes[unsent]]))
+        rare = pa.ListArray.from_arrays(pa.array(per_text.astype(np.int32)), pa.StructArray.from_arrays(
+            [pa.array(hashes[words.codes[unsent]]), pa.array(context[is_word][unsent].astype(np.int32))], ["word", "context"]))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"].cast(pa.int64()), pa.array(np.diff(starts)), pa.array(np.diff(known) + (ends > 0)),
              pa.array(np.add.reduceat(logs, starts[:-1])), pa.array(np.add.reduceat(steps, starts[:-1])), rare],

@@ -198,6 +198,26 @@ def test_language_model_normalises_and_beats_word_counts(spark):
     assert by[20].base_score == pytest.approx(np.log10(11 / (810 + 5 + 1))) and by[21].n_known == 1
 
 
+@pytest.mark.parametrize("sent", [500_000, 10])
+def test_context_tells_rare_words_apart(spark, monkeypatch, sent):
+    monkeypatch.setattr(bilinear_lm, "FREQUENT", 2)
+    monkeypatch.setattr(bilinear_lm, "SENT_COUNTS", sent)
+    rng = random.Random(4)
+    texts = [" ".join(f"{side} {side}{rng.randrange(20)}" for side in rng.choices(["north", "south"], k=60)) for _ in range(60)]
+    kinds = [f"{side}{i}" for side in ("north", "south") for i in range(20)]
+    docs = table(spark, [*texts, "north", *(f"north {w}" for w in [*kinds, "north", "south", "unseen"])])
+    got = {r.doc_id: r.score for r in bilinear_lm.score_documents(docs, F.col("doc_id") < 60).collect()}
+    assert min(got[61 + i] for i in range(20)) > max(got[81 + i] for i in range(20))
+
+
+def test_weights_are_the_sums_of_all_words():
+    rng = np.random.default_rng(3)
+    axes, vectors, n = rng.normal(size=(5, 32)).astype(np.float32), (rng.normal(size=(9, 32)) / 9).astype(np.float16), np.arange(1, 10)
+    batch = pa.record_batch({"n": n, "words": np.ones(9, np.int64), "vector": pa.array([v.tobytes() for v in vectors])})
+    weights = next(bilinear_lm._weights(iter([batch]), axes))["weight"].to_pylist()
+    assert weights == pytest.approx([((n + 1) * 10 ** bilinear_lm._lifts(vectors, np.tile(x, (9, 1)))).sum() for x in axes], rel=1e-4)
+
+
 def test_languages_and_spans(spark):
     german, english = "der hund und die katze schlafen nicht", "the dog and the cat are not asleep"
     lang = {i: "de" if i % 2 else "en" for i in range(20)}
