@@ -53,8 +53,9 @@ def reassemble(records: DataFrame) -> DataFrame:
     """Whole responses and revisits: ``record_id``, ``record_type``, ``refers_to``, ``uri``,
     ``payload_digest``, ``declared_bytes`` (of the HTTP head), ``payload`` and ``complete``.
 
-    Segments are grouped by their origin and put in order. ``complete`` is false where one
-    is missing or repeated, the total length differs, or the chunked framing is broken; the
+    Segments are grouped by their origin and put in order; equal ones count once, so copies
+    of a segmented record give one row. ``complete`` is false where one is missing or occurs
+    with different content, the total length differs, or the chunked framing is broken; the
     payload is then null.
     """
     whole = records.where("segment is null").select(
@@ -64,7 +65,7 @@ def reassemble(records: DataFrame) -> DataFrame:
     head = [F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in ("record_type", "refers_to", "payload_digest", "uri")]
     cut = (records.where("segment is not null")
            .groupBy(F.coalesce("origin_id", "record_id").alias("record_id"))
-           .agg(*head, F.sort_array(F.collect_list(part)).alias("parts"), F.max("total_length").alias("total")))
+           .agg(*head, F.sort_array(F.collect_set(part)).alias("parts"), F.max("total_length").alias("total")))
     cut = cut.select("record_id", "record_type", "refers_to", "payload_digest", "uri",
                      F.col("parts.block").alias("blocks"), F.coalesce("total", F.lit(-1)).alias("total"),
                      (F.col("parts.segment") == F.sequence(F.lit(1), F.size("parts"))).alias("ordered"))

@@ -186,6 +186,15 @@ def test_archives_round_trip(spark):
     assert [r.record_id for r in warc.reassemble(lost).where("not complete").collect()] == ["<urn:page:3>"]
 
 
+def test_repeated_long_records_are_whole(spark):
+    big = "".join(f"{i} é\n" for i in range(9_000))
+    df = spark.createDataFrame([(1, "http://x/", big)] * 2, "page_id long, url string, html string")
+    path = os.path.join(tempfile.mkdtemp(), "archives")
+    warc.write_archives(df, path)
+    got = warc.reassemble(warc.read_records(spark, path)).where("record_type != 'revisit'").collect()
+    assert got and all(r.complete and bytes(r.payload) == big.encode() for r in got)
+
+
 def test_language_model_normalises_and_beats_word_counts(spark):
     counts = np.random.default_rng(0).poisson(2.0, (8 + bilinear_lm.ENDINGS, 8)).astype(np.float32)
     table_ = bilinear_lm._log_table(bilinear_lm.contrast(counts))
