@@ -1,5 +1,5 @@
-"""Corpus jobs ``(spark, root)`` over the tables ``documents``, ``pages``, ``benchmark`` and
-``labels`` of a warehouse folder, each with production settings and whole texts."""
+"""Corpus jobs ``(spark, root)`` over the tables ``documents``, ``pages``, ``benchmark``,
+``labels`` and ``embeddings`` of a warehouse folder, each with production settings and whole rows."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fieldstack.llm import (bilinear_lm, decontaminate, language_id, line_quality, near_dedup, quality_model,
-                            sentencepiece_codec, unit_dedup, url_filter, warc)
-from fieldstack.session import scratch_dir
+from fieldstack.llm import (bilinear_lm, decontaminate, hard_negatives, language_id, license_scan, line_quality,
+                            near_dedup, quality_model, sentencepiece_codec, unit_dedup, url_filter, vector_codes, warc)
+from fieldstack.llm.vectors import scaled
+from fieldstack.operators.common import bounded_broadcast
+from fieldstack.session import scratch_dir, stored
 
 #: Address rules: host, path start and verdict.
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -100,3 +102,26 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = quality_model.score_quality(docs, labels, _fold(5) != 0)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names."""
+    return license_scan.scan_licenses(_table(spark, root, "documents"))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh row's label moves to the next
+    of ten, so that some close rows disagree."""
+    number = F.col("vec_id")
+    label = F.when(number % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, root, "embeddings").select("vec_id", label.alias("label"), scaled(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, number % 100 == 0)
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of all vectors, with their errors and the errors of each label."""
+    coded, books = vector_codes.compress_vectors(_table(spark, root, "embeddings"))
+    coded = stored(coded, "vector-codes")
+    of_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(bounded_broadcast(of_label), F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.fingerprint(books)).alias("codebooks_sha256")))
