@@ -303,15 +303,18 @@ def new_findings(found: DataFrame, log: DataFrame) -> DataFrame:
     return found.join(logged, cond, "left_anti")
 
 
-def append_to_log(log: DataFrame, fresh: DataFrame, as_of: Column) -> DataFrame:
-    """The flag log after appending fresh findings stamped ``as_of``.
-
-    New ids are a deterministic hash of the finding, so a rerun produces the same ids.
-    """
-    rows = fresh.select(
+def flag_rows(fresh: DataFrame, as_of: Column) -> DataFrame:
+    """Flag-log rows of findings, stamped ``as_of``. Ids are a hash of the finding, so a rerun
+    gives the same ones."""
+    return fresh.select(
         F.xxhash64("submission_uuid", "flag_type", "form_id", "detail").alias("flag_id"),
         "submission_uuid", "client_schema", "form_id", "flag_type", "severity", "detail",
         as_of.alias("flagged_at"))
+
+
+def append_to_log(log: DataFrame, fresh: DataFrame, as_of: Column) -> DataFrame:
+    """The flag log after appending fresh findings."""
+    rows = flag_rows(fresh, as_of)
     return log.select(*rows.columns).unionByName(rows)
 
 

@@ -1,8 +1,8 @@
 """Ingestion jobs: captured webhook deliveries, dropped files and quota sheets.
 
-Without an output folder the jobs return their result frames only; with ``out``
-they also write the tables they produce as new snapshots (never over a path being
-read) or append keyed rows.
+Jobs that produce tables write them to ``out`` (by default a fresh folder under the
+session's checkpoint folder), never over a path being read; rows that a rerun brings
+again are left out.
 """
 
 from __future__ import annotations
@@ -16,7 +16,10 @@ from fieldstack.operators import conform, ingest
 from fieldstack.operators.common import bounded_broadcast, union_all
 from fieldstack.session import scratch_dir, stored
 from fieldstack.sources import payloads, uploads
-from fieldstack.sources.tables import Warehouse, list_dirs, path_exists
+from fieldstack.plans.loading import dead_letter_rows, load_requests, merge_form
+from fieldstack.sources.commits import CommittedTables
+from fieldstack.sources.files import list_dirs, path_exists
+from fieldstack.sources.tables import Warehouse
 from fieldstack.operators.transforms import deduplicate
 
 #: Minutes of overlap re-read before a form's sync cursor.
@@ -63,15 +66,14 @@ def archive_raw_payloads(spark: SparkSession, root: str, out: str | None = None,
                          secret: str | None = None) -> DataFrame:
     """Index of the raw-body archive of accepted requests (client, form, arrival day).
 
-    With ``out``, bodies not yet archived (keyed by request_id) are appended under
-    ``out/raw_payloads`` partitioned by client, form and arrival date, so a replay
-    adds nothing.
+    Bodies not yet archived (keyed by request_id) are appended under ``out/raw_payloads``,
+    partitioned by client, form and arrival date.
     """
+    out = out or scratch_dir(spark, "archive")
     r = routed(Warehouse(spark, root), secret).where(F.col("outcome") == "accepted")
     index = r.select("request_id", "client", "form_id", F.to_date("received_at").alias("arrival_date"),
                      F.octet_length("body").cast("bigint").alias("byte_length"), "body")
-    if out:
-        _append_keyed(spark, index, f"{out}/raw_payloads", ["request_id"], ["client", "form_id", "arrival_date"])
+    _append_keyed(spark, index, f"{out}/raw_payloads", ["request_id"], ["client", "form_id", "arrival_date"])
     return index.drop("body")
 
 
@@ -86,20 +88,13 @@ def _append_keyed(spark, rows: DataFrame, path: str, keys: list[str], partitions
     w.parquet(path)
 
 
-def dead_letter_rows(r: DataFrame) -> DataFrame:
-    """Dead letters: payload, error and status 'pending', one per request_id."""
-    dl = r.where(F.col("outcome") == "dead_letter")
-    return dl.select("request_id", "form_id", "client_schema", F.make_valid_utf8(F.col("body").cast("string")).alias("raw_payload"),
-                     F.col("reason").alias("error_message"), F.lit("pending").alias("status"),
-                     F.lit(0).alias("retry_count"), "received_at")
-
-
 def dead_letter_backlog(spark: SparkSession, root: str, out: str | None = None,
                         secret: str | None = None) -> DataFrame:
-    """Pending dead letters per form with the first and last arrival."""
+    """Pending dead letters per form with the first and last arrival. The letters are added to
+    ``out/failed_payloads``."""
+    out = out or scratch_dir(spark, "dead-letters")
     dl = dead_letter_rows(routed(Warehouse(spark, root), secret))
-    if out:
-        _append_keyed(spark, dl, f"{out}/failed_payloads", ["request_id"])
+    _append_keyed(spark, dl, f"{out}/failed_payloads", ["request_id"])
     return dl.where(F.col("status") == "pending").groupBy("form_id").agg(
         F.countDistinct("request_id").alias("pending"), F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"))
@@ -114,21 +109,20 @@ def schema_drift(spark: SparkSession, root: str, out: str | None = None,
                  secret: str | None = None) -> DataFrame:
     """Incoming field sets against the latest stored manifest, per form.
 
-    With ``out``, new manifests (baseline, extension) are appended to
-    ``out/form_versions`` and a schema_change row to ``out/audit_log``.
+    New manifests (baseline, extension) are appended to ``out/form_versions`` and a
+    schema_change row for each to ``out/audit_log``.
     """
+    out = out or scratch_dir(spark, "schema-drift")
     wh = Warehouse(spark, root)
-    d = ingest.drift(ingest.fingerprint(_items(spark, root, secret)), wh.table("form_versions"))
-    if out:
-        new = d.where(F.col("merged").isNotNull())
-        _append_keyed(spark, new.select("form_id", F.col("new_hash").alias("version_hash"),
-                                        F.col("merged").alias("column_manifest"),
-                                        wh.as_of_col().alias("detected_at")),
-                      f"{out}/form_versions", ["form_id", "version_hash"])
-        _append_keyed(spark, new.select(F.lit("schema_change").alias("action"), "form_id",
-                                        F.to_json(F.struct("drift", "added", "omitted", "new_hash")).alias("detail"),
-                                        wh.as_of_col().alias("created_at")),
-                      f"{out}/audit_log", ["action", "form_id", "detail"])
+    d = stored(ingest.drift(ingest.fingerprint(_items(spark, root, secret)), wh.table("form_versions")), "schema-drift")
+    new = d.where(F.col("merged").isNotNull())
+    _append_keyed(spark, new.select("form_id", F.col("new_hash").alias("version_hash"),
+                                    F.col("merged").alias("column_manifest"), wh.as_of_col().alias("detected_at")),
+                  f"{out}/form_versions", ["form_id", "version_hash"])
+    _append_keyed(spark, new.select(F.lit("schema_change").alias("action"), "form_id",
+                                    F.to_json(F.struct("drift", "added", "omitted", "new_hash")).alias("detail"),
+                                    wh.as_of_col().alias("created_at")),
+                  f"{out}/audit_log", ["action", "form_id", "detail"])
     return d
 
 
@@ -169,13 +163,6 @@ def profile_payload_fields(spark: SparkSession, root: str, secret: str | None =
     return ingest.profile(_items(spark, root, secret))
 
 
-def _distinct_fields(long: DataFrame, form_id: str) -> list[str]:
-    """Distinct field names of a form's batch (schema width, not data size)."""
-    rows = (long.where((F.col("form_id") == form_id) & (F.col("field") != ingest.KEY_COLUMN))
-            .select("field").distinct().collect())
-    return sorted(r["field"] for r in rows)
-
-
 def evolve_form_schema(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Column sets of form and child tables after a load: kept, added as text, none dropped."""
     wh = Warehouse(spark, root)
@@ -195,7 +182,8 @@ def evolve_form_schema(spark: SparkSession, root: str, secret: str | None = None
     tables = tables.join(bounded_broadcast(reg), "form_id", "left").select(
         F.coalesce("table_name", "form_id").alias("table_name"), "column_name", "data_type", "is_new")
     kids = ingest.repeat_rows(items)
-    child_cols = kids.select(F.concat_ws("_", "form_id", "group_name").alias("table_name"),
+    kids = kids.join(bounded_broadcast(reg), "form_id", "left")
+    child_cols = kids.select(F.concat_ws("_", F.coalesce("table_name", "form_id"), "group_name").alias("table_name"),
                              F.explode(F.map_keys("fields")).alias("column_name")).distinct()
     child_tables = child_cols.select("table_name").distinct()
     fixed = child_tables.select("table_name", F.explode(F.array(
@@ -211,18 +199,18 @@ def upsert_submissions(spark: SparkSession, root: str, out: str | None = None, f
                        secret: str | None = None) -> DataFrame:
     """All accepted submissions of one form merged as one batch into its stored table.
 
-    The last arrival of a key supplies every batch column (NULL overwrites); other
-    columns keep stored values. With ``out`` the merged table is written as a new
-    snapshot there.
+    The last arrival of a key supplies every batch column (NULL overwrites); other columns
+    keep stored values. ``out`` gets the merged table; where it holds one already, only the
+    buckets with the batch's keys are written anew.
     """
-    wh = Warehouse(spark, root)
+    tables = CommittedTables(spark, out or scratch_dir(spark, "merged-submissions"))
+    wh = Warehouse(spark, root, overlay=tables)
     spec = wh.form(form_id)
-    stored = wh.table(spec.table)
     long = ingest.flatten(_items(spark, root, secret)).where(F.col("form_id") == form_id)
-    winners = ingest.reduce_candidates(ingest.batch_candidates(long, per_request=False))
-    merged = ingest.merge_into(stored, winners.drop("form_id"), _distinct_fields(long, form_id), wh.as_of_col())
-    if out:
-        merged.write.mode("errorifexists").parquet(f"{out}/{spec.table}.parquet")
+    winners = stored(ingest.reduce_candidates(ingest.batch_candidates(long, per_request=False)), "batch-values")
+    merge_form(tables, wh, spec, winners)
+    tables.commit()
+    merged = tables.read(spec.table)
     listed = ["submission_uuid", "review_status", "state", "respondent_phone", "household_size", "enumerator_id",
               "consent_version", "updated_at"]
     cols = [F.col(quote(c)) if c in merged.columns else F.lit(None).cast("string").alias(c) for c in listed]
@@ -241,86 +229,11 @@ def append_repeat_rows(spark: SparkSession, root: str, form_id: str = "household
 
 def load_form_exports(spark: SparkSession, root: str, out: str | None = None,
                       secret: str | None = None) -> DataFrame:
-    """Apply every verified, routable submission to the stored form tables, one
-    request at a time in arrival order, and report per active form."""
-    wh = Warehouse(spark, root)
-    r = routed(wh, secret)
-    items = payloads.accepted_items(r)
-    long = ingest.flatten(items)
-    winners = ingest.reduce_candidates(ingest.batch_candidates(long, per_request=True))
-    children = ingest.first_writes(ingest.repeat_rows(items))
-    return apply_state(spark, wh, winners, children, out, routed_requests=r, items=items)
-
-
-def apply_state(spark, wh: Warehouse, winners: DataFrame, children: DataFrame, out: str | None,
-                routed_requests: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
-    """Merge reduced field winners and child first-writes into the stored tables and
-    summarise per active form (optionally writing every output table).
-
-    The summary is one aggregate plan over all forms; only column names (schema
-    width) are read on the driver, and only when tables are written.
-    """
-    forms = [(fid, wh.form(fid), stored) for fid, _s, _c, stored in wh.active_forms() if stored is not None]
-    if not forms:
-        return spark.createDataFrame([], SUMMARY_DDL)
-    stored_keys = union_all([st.select(F.lit(fid).alias("form_id"), ingest.KEY_COLUMN) for fid, _sp, st in forms])
-    stored_cols = spark.createDataFrame([(fid, c) for fid, _sp, st in forms for c in st.columns],
-                                        "form_id string, field string")
-    touched = winners.select("form_id", ingest.KEY_COLUMN).distinct()
-    marked = touched.join(stored_keys.withColumn("_stored", F.lit(True)), ["form_id", ingest.KEY_COLUMN], "left")
-    tk = marked.groupBy("form_id").agg(F.count_if(F.col("_stored").isNull()).alias("inserted"),
-                                       F.count_if(F.col("_stored")).alias("updated"))
-    sizes = stored_keys.groupBy("form_id").agg(F.count("*").alias("_stored_rows"))
-    kids = children.groupBy("form_id").agg(F.count("*").alias("child_rows_added"))
-    newc = (winners.select("form_id", "field").distinct().join(stored_cols, ["form_id", "field"], "left_anti")
-            .groupBy("form_id").agg(F.array_sort(F.collect_list("field")).alias("new_columns")))
-    base = spark.createDataFrame([(fid,) for fid, _sp, _st in forms], "form_id string")
-    z = F.lit(0).cast("bigint")
-    summary = (base.join(tk, "form_id", "left").join(sizes, "form_id", "left").join(kids, "form_id", "left")
-               .join(newc, "form_id", "left")
-               .select("form_id", F.coalesce("inserted", z).alias("inserted"), F.coalesce("updated", z).alias("updated"),
-                       F.coalesce("child_rows_added", z).alias("child_rows_added"),
-                       F.coalesce("new_columns", F.array().cast("array<string>")).alias("new_columns"),
-                       (F.coalesce("_stored_rows", z) + F.coalesce("inserted", z)).alias("final_rows")))
-    if out:
-        _write_state(spark, wh, forms, winners, children, out, routed_requests, items)
-    return summary
-
-
-SUMMARY_DDL = ("form_id string, inserted bigint, updated bigint, child_rows_added bigint, "
-               "new_columns array<string>, final_rows bigint")
-
-
-def _write_state(spark, wh, forms, winners, children, out, routed_requests, items):
-    for form_id, spec, stored in forms:
-        fw = winners.where(F.col("form_id") == form_id)
-        fields = sorted(r["field"] for r in fw.select("field").distinct().collect())
-        merged = ingest.merge_into(stored, fw.drop("form_id"), fields, wh.as_of_col())
-        merged.write.mode("errorifexists").parquet(f"{out}/{spec.table}.parquet")
-        kids = children.where(F.col("form_id") == form_id)
-        for g in [r["group_name"] for r in kids.select("group_name").distinct().collect()]:
-            gk = kids.where(F.col("group_name") == g)
-            names = sorted(r["k"] for r in gk.select(F.explode(F.map_keys("fields")).alias("k")).distinct().collect())
-            gk.select("_parent_uuid", "_repeat_index", *[F.col("fields")[n].alias(n) for n in names]) \
-                .write.mode("errorifexists").parquet(f"{out}/{form_id}_{g}.parquet")
-    if routed_requests is not None:
-        _append_keyed(spark, dead_letter_rows(routed_requests), f"{out}/failed_payloads", ["request_id"])
-        acc = routed_requests.where(F.col("outcome") == "accepted").select(
-            "request_id", "client", "form_id", F.to_date("received_at").alias("arrival_date"), "body")
-        _append_keyed(spark, acc, f"{out}/raw_payloads", ["request_id"], ["client", "form_id", "arrival_date"])
-    if items is not None:
-        d = ingest.drift(ingest.fingerprint(items), wh.table("form_versions"))
-        new = d.where(F.col("drift") == "extension")
-        _append_keyed(spark, new.select("form_id", F.col("new_hash").alias("version_hash"),
-                                        F.col("merged").alias("column_manifest"),
-                                        wh.as_of_col().alias("detected_at")),
-                      f"{out}/form_versions", ["form_id", "version_hash"])
-        runs = items.groupBy("form_id").agg(
-            F.max("received_at").alias("run_at"), F.count("*").alias("rows_loaded"),
-            F.max_by("submission_uuid", ingest.item_order()).alias("last_submission_key"))
-        # The cursor is recorded last, after every table above is written.
-        runs.select(F.col("form_id").alias("pipeline_name"), "run_at", F.lit("success").alias("status"),
-                    "rows_loaded", "last_submission_key").write.mode("overwrite").parquet(f"{out}/sync_runs_loaded")
+    """Apply every verified, routable submission to the stored form tables, one request at a
+    time in arrival order, and report per active form. A later load into the same ``out``
+    applies only requests that are new."""
+    requests = Warehouse(spark, root).table("payload_requests")
+    return load_requests(spark, root, requests, out or scratch_dir(spark, "warehouse"), webhook_secret(spark, secret))
 
 
 def _replays(spark, out: str) -> tuple[int, list[str]]:
@@ -449,20 +362,21 @@ def upload_rows(parsed: DataFrame) -> DataFrame:
 def append_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Accepted uploads appended to the all-text table named after the file stem.
 
-    With ``out``, each table is written under ``out/uploads/<table>`` with text
-    columns plus ``_file_row_id`` (file id and row number: unique and rerun-stable).
+    Each table is written under ``out/uploads/<table>`` with text columns plus
+    ``_file_row_id`` (file id and row number). Rows that are there already stay as they are.
     """
+    out = out or scratch_dir(spark, "uploads")
     p = _parsed(spark, root)
     ok = p.where(F.col("error").isNull())
     summary = ok.groupBy("table_name").agg(
         F.count("*").alias("files"), F.sum("data_rows").cast("bigint").alias("rows"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(uploads.unique_names(F.col("header")))))).alias("column_names"))
-    if out:
-        rows = upload_rows(p)
-        for r in summary.select("table_name", "column_names").collect():
-            t = rows.where(F.col("table_name") == r["table_name"])
-            t.select(*[F.col("cells")[c].alias(c) for c in r["column_names"]], "_file_row_id") \
-                .write.mode("append").parquet(f"{out}/uploads/{r['table_name']}")
+    rows = upload_rows(p)
+    for r in summary.select("table_name", "column_names").collect():
+        t = rows.where(F.col("table_name") == r["table_name"])
+        names = ingest.storable_names(["_file_row_id"], r["column_names"])
+        _append_keyed(spark, t.select(*[F.col("cells")[c].alias(n) for c, n in names.items()], "_file_row_id"),
+                      f"{out}/uploads/{r['table_name']}", ["_file_row_id"])
     return summary
 
 
@@ -525,10 +439,15 @@ def _quota_upsert(wh: Warehouse, rows: DataFrame) -> DataFrame:
 def upsert_quotas(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Valid quota rows upserted row by row (last row of a key wins)."""
     wh = Warehouse(spark, root)
-    res = _quota_upsert(wh, quota_rows(wh).where(F.col("valid")))
-    if out:
-        res.write.mode("errorifexists").parquet(f"{out}/state_quotas.parquet")
-    return res
+    return _kept_quotas(spark, _quota_upsert(wh, quota_rows(wh).where(F.col("valid"))), out)
+
+
+def _kept_quotas(spark: SparkSession, quotas: DataFrame, out: str | None) -> DataFrame:
+    """Write the quota table as a new snapshot and return it as stored."""
+    tables = CommittedTables(spark, out or scratch_dir(spark, "quotas"))
+    tables.replace("state_quotas", quotas, "form_id", size=1)
+    tables.commit()
+    return tables.read("state_quotas")
 
 
 def import_quota_file(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -537,8 +456,6 @@ def import_quota_file(spark: SparkSession, root: str, out: str | None = None) ->
     rows = quota_rows(wh)
     bad = rows.where(~F.col("valid")).select("file_id").distinct()
     good = rows.join(bad, "file_id", "left_anti")
-    res = _quota_upsert(wh, good)
-    if out:
-        res.write.mode("errorifexists").parquet(f"{out}/state_quotas.parquet")
-        rows.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{out}/quota_rejections.parquet")
-    return res
+    out = out or scratch_dir(spark, "quotas")
+    _append_keyed(spark, rows.where(~F.col("valid")), f"{out}/quota_rejections", ["file_id", "row_number"])
+    return _kept_quotas(spark, _quota_upsert(wh, good), out)

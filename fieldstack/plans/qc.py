@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fieldstack.operators import marts, quality
 from fieldstack.operators.common import union_all
+from fieldstack.plans.loading import check_forms
+from fieldstack.session import scratch_dir, stored
+from fieldstack.sources.commits import CommittedTables
 from fieldstack.sources.tables import Warehouse
 
 _FINDING_DDL = ("submission_uuid string, client_schema string, form_id string, flag_type string, "
@@ -81,36 +84,26 @@ def findings(wh: Warehouse) -> DataFrame:
     return found
 
 
-def qc_run(wh: Warehouse, log: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(appended findings, log after the append, rescored enumerators)."""
-    log = log if log is not None else wh.table("flag_log")
-    fresh = quality.new_findings(findings(wh), log)
-    new_log = quality.append_to_log(log, fresh, wh.as_of_col())
-    scores = quality.score_enumerators(wh.form_frames(), new_log)
-    return fresh, new_log, scores
-
-
-def run_form_qc(spark: SparkSession, root: str, out: str | None = None,
-                warehouse: Warehouse | None = None) -> DataFrame:
+def run_form_qc(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Full QC run: every applicable check, append only new findings, rescore.
 
-    With ``out``, the appended log and the scores (stamped ``computed_at``) are written
-    there as new snapshots; the returned rows are the appended findings.
+    The longer log and the scores (stamped ``computed_at``) are stored under ``out``, by
+    default a fresh folder under the session's checkpoint folder. The returned rows are the
+    appended findings; a second run with the same ``out`` has none.
     """
-    wh = warehouse or Warehouse(spark, root)
-    fresh, new_log, scores = qc_run(wh)
-    if out:
-        new_log.write.mode("errorifexists").parquet(f"{out}/flag_log.parquet")
-        scores.withColumn("computed_at", wh.as_of_col()).write.mode("errorifexists").parquet(
-            f"{out}/enumerator_scores.parquet")
+    fresh = check_forms(spark, root, out or scratch_dir(spark, "quality-control"))
     return fresh.select("submission_uuid", "client_schema", "form_id", "flag_type", "severity", "field")
 
 
-def append_new_flags(spark: SparkSession, root: str) -> DataFrame:
-    """The flag log's size by form and type after appending this run's new findings."""
-    wh = Warehouse(spark, root)
+def append_new_flags(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The flag log's size by form and type after appending this run's new findings to the log
+    under ``out`` (by default a fresh folder under the session's checkpoint folder)."""
+    tables = CommittedTables(spark, out or scratch_dir(spark, "flag-log"))
+    wh = Warehouse(spark, root, overlay=tables)
     log = wh.table("flag_log")
-    fresh = quality.new_findings(findings(wh), log)
+    fresh = stored(quality.flag_rows(quality.new_findings(findings(wh), log), wh.as_of_col()), "new-flags")
+    tables.append("flag_log", fresh)
+    tables.commit()
     a = log.groupBy("form_id", "flag_type").agg(F.count("*").alias("existing"))
     b = fresh.groupBy("form_id", "flag_type").agg(F.count("*").alias("appended"))
     j = a.join(b, ["form_id", "flag_type"], "full")
@@ -120,10 +113,14 @@ def append_new_flags(spark: SparkSession, root: str) -> DataFrame:
                     (F.coalesce("existing", z) + F.coalesce("appended", z)).alias("total"))
 
 
-def enumerator_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Per form and enumerator: submissions, logged flags by severity and a 0-100 score."""
-    wh = Warehouse(spark, root)
-    df = quality.score_enumerators(wh.form_frames(), wh.table("flag_log"))
+def enumerator_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per form and enumerator: submissions, logged flags by severity and a 0-100 score, stored
+    with their time under ``out`` (by default a fresh folder under the checkpoint folder)."""
+    tables = CommittedTables(spark, out or scratch_dir(spark, "enumerator-scores"))
+    wh = Warehouse(spark, root, overlay=tables)
+    scores = quality.score_enumerators(wh.form_frames(), wh.table("flag_log"))
+    df = tables.replace("enumerator_scores", scores.withColumn("computed_at", wh.as_of_col()), "enumerator_id", size=1)
+    tables.commit()
     return df.select("enumerator_id", "form_id", "client_schema", "total_submissions", "total_flags",
                      "critical_flags", "high_flags", "medium_flags", "quality_score")
 

@@ -8,12 +8,15 @@ into the Parquet scan of whatever a job finally selects.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fieldstack.operators.common import union_all
+from fieldstack.sources.commits import CommittedTables
+from fieldstack.sources.files import path_exists
+
 
 @dataclass(frozen=True)
 class FormSpec:
@@ -35,52 +38,25 @@ DEFAULT_FORMS: tuple[FormSpec, ...] = (
 DEFAULT_AS_OF = "2026-06-29 00:00:00"
 
 
-def path_exists(spark: SparkSession, p: str) -> bool:
-    """Whether a local or Hadoop-filesystem path exists."""
-    if "://" not in p:
-        return os.path.exists(p)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(p)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def list_dirs(spark: SparkSession, p: str) -> list[str]:
-    """Names of the sub-folders of a local or Hadoop-filesystem folder ([] if absent)."""
-    if "://" not in p:
-        return sorted(d for d in os.listdir(p) if os.path.isdir(os.path.join(p, d))) if os.path.isdir(p) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(p)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
-
-
 class Warehouse:
     """Lazy handle on a warehouse folder."""
 
     def __init__(self, spark: SparkSession, root: str, forms: tuple[FormSpec, ...] = DEFAULT_FORMS,
-                 as_of: str = DEFAULT_AS_OF, overlay: str | None = None):
-        """``overlay``: a folder of newer snapshots (for example the output of a load)
-        whose tables take precedence over those under ``root``."""
+                 as_of: str = DEFAULT_AS_OF, overlay: CommittedTables | None = None):
+        """``overlay``: what loads have stored so far. Its tables take precedence over those
+        under ``root``; its logs go on where those under ``root`` end."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.overlay = overlay.rstrip("/") if overlay else None
+        self.overlay = overlay
         self.forms = forms
         self.as_of = as_of
         self._cache: dict[str, DataFrame | None] = {}
 
     def path(self, name: str) -> str:
-        if self.overlay and self._exists(f"{self.overlay}/{name}.parquet"):
-            return f"{self.overlay}/{name}.parquet"
         return f"{self.root}/{name}.parquet"
 
     def exists(self, name: str) -> bool:
-        return self._exists(self.path(name))
-
-    def _exists(self, p: str) -> bool:
-        return path_exists(self.spark, p)
+        return path_exists(self.spark, self.path(name))
 
     def table(self, name: str) -> DataFrame:
         df = self.maybe(name)
@@ -91,7 +67,11 @@ class Warehouse:
     def maybe(self, name: str) -> DataFrame | None:
         """The table, or None when the warehouse does not hold it."""
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(self.path(name)) if self.exists(name) else None
+            newer = self.overlay.read(name) if self.overlay else None
+            table = None
+            if (newer is None or self.overlay.is_log(name)) and self.exists(name):
+                table = self.spark.read.parquet(self.path(name))
+            self._cache[name] = union_all([table, newer], allow_missing=True)
         return self._cache[name]
 
     def as_of_col(self):
@@ -107,6 +87,11 @@ class Warehouse:
         rows = registry.where("active").select("form_id", "client_schema", "client", "table_name").orderBy("form_id")
         return [FormSpec(r["form_id"], r["client_schema"], r["table_name"], r["client"]) for r in rows.collect()]
 
+    @cached_property
+    def registered_names(self) -> dict[str, str]:
+        """The table name that the registry gives each active form."""
+        return {f.form_id: f.table for f in self._active}
+
     @cached_property
     def all_forms(self) -> tuple[FormSpec, ...]:
         """The forms with a known layout, then every other active form of the registry,

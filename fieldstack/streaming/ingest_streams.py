@@ -1,12 +1,9 @@
 """Streaming ingestion of captured webhook requests and dropped files.
 
 Both streams read a table as a file stream and handle each micro-batch in
-``foreachBatch``. Every write a micro-batch makes goes to a folder named by its
-batch id and is overwritten on replay, so a batch re-run after a failure or
-restart leaves exactly one copy; keyed readers (request_id, file_id) then see each
-input once. Submission merges keep, per field, the value of the latest request
-(by arrival order) via an associative reduction, so the result does not depend on
-micro-batch boundaries or on requests arriving late.
+``foreachBatch``. Requests are loaded as a batch job would load them, and a request that is
+loaded already changes nothing. What uploads write goes to a folder named by the batch and
+is overwritten when the batch runs again, so each file counts once.
 """
 
 from __future__ import annotations
@@ -15,12 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fieldstack.operators import ingest
-from fieldstack.plans.ingestion import apply_state, archive_key, dead_letter_rows, webhook_secret
+from fieldstack.plans.ingestion import archive_key, upload_rows, webhook_secret
+from fieldstack.plans.loading import full_sync_run, load_requests, summary_since
 from fieldstack.session import scratch_dir
-from fieldstack.sources import payloads, uploads
-from fieldstack.operators.common import union_all
-from fieldstack.sources.tables import Warehouse, list_dirs, path_exists
+from fieldstack.sources import uploads
+from fieldstack.sources.files import path_exists
+from fieldstack.sources.tables import Warehouse
 
 
 def stream_of(spark: SparkSession, root: str, table: str, max_files: int | None):
@@ -65,117 +62,28 @@ def _read_batches(spark, path: str, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
-CANDIDATE_DDL = ("form_id string, submission_uuid string, field string, value string, "
-                 "_order struct<received_at:timestamp,request_id:bigint,item_index:int>")
-CHILD_DDL = ("form_id string, _parent_uuid string, group_name string, _repeat_index int, fields map<string,string>, "
-             "_order struct<received_at:timestamp,request_id:bigint,item_index:int>")
-
-
-def webhook_batch_handler(spark: SparkSession, root: str, work: str, secret: str | None = None):
-    """The per-micro-batch step: verify, route, archive, dead-letter and stage
-    candidate field values and child rows, all written per batch id."""
-    registry = Warehouse(spark, root).table("registered_forms")
-    secret = webhook_secret(spark, secret)
-
-    def handle(batch: DataFrame, epoch_id: int):
-        r = payloads.route(batch, registry, secret).persist()
-        items = payloads.accepted_items(r)
-        cands = ingest.batch_candidates(ingest.flatten(items), per_request=True)
-        kids = ingest.repeat_rows(items).select(
-            "form_id", "_parent_uuid", "group_name", "_repeat_index", "fields",
-            ingest.item_order().alias("_order"))
-        tag = f"batch={epoch_id}"
-        cands.write.mode("overwrite").parquet(f"{work}/state/candidates/{tag}")
-        kids.write.mode("overwrite").parquet(f"{work}/state/children/{tag}")
-        dead_letter_rows(r).write.mode("overwrite").parquet(f"{work}/failed_payloads/{tag}")
-        (r.where(F.col("outcome") == "accepted")
-         .select("request_id", "client", "form_id", F.to_date("received_at").alias("arrival_date"), "body")
-         .write.mode("overwrite").partitionBy("client", "form_id", "arrival_date")
-         .parquet(f"{work}/raw_payloads/{tag}"))
-        r.unpersist()
-
-    return handle
-
-
-def _batch_ids(spark, path: str) -> list[int]:
-    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, path) if d.startswith("batch="))
-
-
-def webhook_state(spark: SparkSession, work: str) -> tuple[DataFrame, DataFrame]:
-    """(field winners, child first-writes) reduced over every staged batch.
-
-    The reduction is associative, so the result of earlier runs is kept as a
-    compacted snapshot (``state/compacted/upto=<batch>``, a new folder each time)
-    and only batches staged after it are read and reduced with it.
-    """
-    compacted = [int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{work}/state/compacted") if d.startswith("upto=")]
-    upto = max(compacted) if compacted else -1
-    batches = [b for b in _batch_ids(spark, f"{work}/state/candidates") if b > upto]
-    prior_w = prior_c = None
-    if upto >= 0:
-        prior_w = spark.read.parquet(f"{work}/state/compacted/upto={upto}/winners")
-        prior_c = spark.read.parquet(f"{work}/state/compacted/upto={upto}/children")
-    if not batches and prior_w is not None:
-        return prior_w, prior_c
-    cands = [spark.read.parquet(f"{work}/state/candidates/batch={b}") for b in batches]
-    kids = [spark.read.parquet(f"{work}/state/children/batch={b}") for b in batches]
-    cand = union_all(cands) if cands else spark.createDataFrame([], CANDIDATE_DDL)
-    kid = union_all(kids) if kids else spark.createDataFrame([], CHILD_DDL)
-    cols = ["form_id", "submission_uuid", "field", "value", "_order"]
-    if prior_w is not None:
-        cand = cand.select(*cols).unionByName(prior_w.select(*cols))
-        kid = kid.select(*prior_c.columns).unionByName(prior_c)
-    winners = ingest.reduce_candidates(cand.select(*cols))
-    first = kid.groupBy("form_id", "_parent_uuid", "group_name", "_repeat_index").agg(
-        F.min_by(F.struct("fields", "_order"), "_order").alias("_w")).select(
-        "form_id", "_parent_uuid", "group_name", "_repeat_index", F.col("_w.fields").alias("fields"),
-        F.col("_w._order").alias("_order"))
-    if batches:
-        target = f"{work}/state/compacted/upto={max(batches)}"
-        winners.write.mode("overwrite").parquet(f"{target}/winners")
-        first.write.mode("overwrite").parquet(f"{target}/children")
-        winners = spark.read.parquet(f"{target}/winners")
-        first = spark.read.parquet(f"{target}/children")
-    return winners, first
-
-
 def stream_webhook_requests(spark: SparkSession, root: str, work: str | None = None, out: str | None = None,
                             max_files: int | None = None, stop_after: int | None = None,
                             secret: str | None = None, refresh: bool = False) -> DataFrame:
-    """Stream captured requests into staged state; return the per-form load summary.
+    """Load captured requests as they arrive; return per form what the loads changed together.
 
-    ``work`` holds the checkpoint and staged batches (a fresh folder under the
-    session's checkpoint root by default); rerunning with the same ``work`` resumes
-    from the checkpoint. With ``out``, the merged tables are written there, and with
-    ``refresh`` a non-empty load is followed by a QC run over the updated forms and
-    a rebuild of the reporting layer (a reporting failure only logs a warning).
+    Every micro-batch is one load into ``out``, which leaves out requests that it holds
+    already: a batch that runs again after a stop changes nothing twice. ``work`` holds the
+    checkpoint; both are fresh folders under the session's checkpoint folder by default. With
+    ``refresh``, the checks and reports are brought up to date after the stream.
     """
     work = work or scratch_dir(spark, "webhook-stream")
-    stream = stream_of(spark, root, "payload_requests", max_files)
-    run_stream(stream, webhook_batch_handler(spark, root, work, secret), f"{work}/checkpoint", stop_after=stop_after)
-    winners, children = webhook_state(spark, work)
-    summary = apply_state(spark, Warehouse(spark, root), winners, children, out)
-    if out and refresh:
-        refresh_after_load(spark, root, out, summary)
-    return summary
-
-
-def refresh_after_load(spark: SparkSession, root: str, out: str, summary: DataFrame) -> None:
-    """After a non-empty load: QC over the loaded forms (new flag log and scores
-    written beside the loaded tables in ``out``), then the reporting layer over the
-    refreshed tables (``out/reporting``)."""
-    import logging
-    from fieldstack.plans import qc, reporting
-    loaded = summary.where((F.col("inserted") + F.col("updated")) > 0).count()
-    if not loaded:
-        return
-    wh = Warehouse(spark, root, overlay=out)
-    qc.run_form_qc(spark, root, out=out, warehouse=wh).collect()
-    try:
-        reporting.rebuild_reporting_layer(spark, root, out=f"{out}/reporting",
-                                          warehouse=Warehouse(spark, root, overlay=out)).collect()
-    except Exception as exc:
-        logging.getLogger(__name__).warning("reporting refresh failed: %s", exc)
+    out = out or f"{work}/warehouse"
+    secret = webhook_secret(spark, secret)
+
+    def load(batch: DataFrame, number: int) -> None:
+        if not batch.isEmpty():
+            load_requests(spark, root, batch, out, secret)
+
+    run_stream(stream_of(spark, root, "payload_requests", max_files), load, f"{work}/checkpoint", stop_after=stop_after)
+    if refresh:
+        full_sync_run(spark, root, out, secret)
+    return summary_since(spark, root, out)
 
 
 # ------------------------------------------------------------------ uploads
@@ -188,7 +96,6 @@ def upload_batch_handler(spark: SparkSession, work: str):
         parsed = uploads.parse_files(uploads.incoming(batch)).persist()
         ok = F.col("error").isNull()
         tag = f"batch={epoch_id}"
-        from fieldstack.plans.ingestion import upload_rows
         rows = upload_rows(parsed)
         rows.select("table_name", "_file_row_id", "cells").write.mode("overwrite").partitionBy("table_name") \
             .parquet(f"{work}/upload_rows/{tag}")

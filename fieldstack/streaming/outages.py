@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fieldstack.operators.common import with_highest_before
 from fieldstack.session import scratch_dir
-from fieldstack.sources.tables import path_exists
+from fieldstack.sources.files import path_exists
 from fieldstack.streaming.ingest_streams import run_stream, stream_of
 
 
