@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fieldstack.llm import (bilinear_lm, decontaminate, hard_negatives, language_id, license_scan, line_quality,
-                            near_dedup, quality_model, sentencepiece_codec, unit_dedup, url_filter, vector_codes, warc)
+                            near_dedup, passages, quality_model, sentencepiece_codec, url_filter, vector_codes, warc)
 from fieldstack.llm.vectors import scaled
 from fieldstack.operators.common import bounded_broadcast
 from fieldstack.session import scratch_dir, stored
@@ -84,9 +84,9 @@ def leaked_test_items(spark: SparkSession, root: str) -> DataFrame:
     return decontaminate.contaminated_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
 
 
-def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of every document that an earlier one has, with their offsets."""
-    return unit_dedup.repeated_units(_table(spark, root, "documents"))
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages and lines that an earlier one has, and their offsets."""
+    return passages.remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -107,6 +107,10 @@ def test_repeated_lines(spark):
     assert got == {0: f"{line}\nfirst", 1: "second\nend", 2: "", 3: None, 4: ""}
     spans = {r.doc_id: r.removed for r in unit_dedup.repeated_units(docs).collect()}
     assert [tuple(x) for x in spans[1]] == [(7, 8 + len(line), 0, 0)]
+    # Rows that share an id keep texts of their own, whatever the other columns are called.
+    twins = spark.createDataFrame([(1, line, "a"), (2, f"x\n{line}", "b"), (2, "quite another text", "c")], "doc_id long, text string, removed string")
+    assert sorted(map(tuple, unit_dedup.drop_repeated_units(twins).collect())) == [
+        (1, line, "a"), (2, "quite another text", "c"), (2, "x\n", "b")]
 
 
 def test_reordered_test_items_are_found(spark):
