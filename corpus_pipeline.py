@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldstack.llm import decontaminate, jobs, line_quality, near_dedup, sentencepiece_codec, unit_dedup
+from fieldstack.llm import decontaminate, jobs, line_quality, near_dedup, passages, sentencepiece_codec
 from fieldstack.session import stored
 
 
@@ -17,11 +17,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each group that shares four fifths of its five-word runs."""
     return near_dedup.drop_near_duplicates(docs, width=5, percent=80)
 
 
-def keep_first_of_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return unit_dedup.drop_repeated_units(docs)
+def keep_first_of_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """All documents, without the passages and lines that an earlier one has."""
+    return passages.remove_repeats(docs).drop("removed")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,7 +39,7 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 STAGES = [
     ("quality rules", keep_good_documents),
     ("near duplicates", keep_one_of_near_duplicates),
-    ("repeated lines", keep_first_of_repeated_lines),
+    ("repeated lines", keep_first_of_repeats),
     ("decontamination", keep_uncontaminated),
     ("encoding", encode),
 ]
