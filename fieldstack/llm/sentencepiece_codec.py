@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fieldstack.llm.words import mix, slices
 
 SPACE = "▁"
-#: Segmentations remembered per task.
-REMEMBERED = 500_000
+#: Segmentations remembered per task, and bytes of text encoded at once, which adds as many
+#: again: together they bound a task's memory.
+REMEMBERED, AT_ONCE = 150_000, 1_000_000
 #: Characters of units that are merged many at a time; longer ones take an agenda of their own.
 SHORT = 40
-_NONE, _STEP = 1 << 40, np.uint64(0x9E3779B97F4A7C15)
+#: Units merged at a time: few enough that their tables stay in the processor's cache.
+AT_A_TIME = 4_000
+_NONE, _STEP = 1 << 30, np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -36,7 +39,6 @@ class Codec:
     """The tables of a byte-pair model with byte fallback."""
     ids: dict[str, int]
     merges: dict[tuple[int, int], tuple[float, int]]
-    spelled: list[bytes]
     first_byte: int
     units: str
     table: tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -67,16 +69,12 @@ class Codec:
         places = sorted(set(merges.values()))
         place = {x: k for k, x in enumerate(places)}
         ranked = sorted((a << 32 | b, place[x]) for (a, b), x in merges.items())
-        table = tuple(np.array(x or [0], np.int64) for x in
-                      ([p for p, _ in ranked], [k for _, k in ranked], [i for _, i in places]))
-        spelled = [b"" if special[i] else x.replace(SPACE, " ").encode() for i, x in enumerate(pieces)]
-        first = pieces.index("<0x00>")
-        for b in range(256):
-            spelled[first + b] = bytes([b])
+        table = tuple(np.array(x or [0], kind) for x, kind in
+                      (([p for p, _ in ranked], np.int64), ([k for _, k in ranked], np.int32), ([i for _, i in places], np.int32)))
         # No piece goes on after a space that follows other text, or past a line end, so
         # such stretches can be encoded one by one.
         apart = not any(re.search(r"[^ ] |\n.|.\n", x, re.S) for x in ids)
-        return Codec(ids, merges, spelled, first, r" *[^ \n]+| +|\n" if apart else r"(?s).+", table, dropout)
+        return Codec(ids, merges, pieces.index("<0x00>"), r" *[^ \n]+| +|\n" if apart else r"(?s).+", table, dropout)
 
     def encode(self, texts: list[str | None], keys: np.ndarray) -> list[np.ndarray | None]:
         """Piece ids of every text; None stays None. ``keys`` (64 bits a text) decide what is skipped."""
@@ -146,8 +144,8 @@ class Codec:
         Also returns how many candidates came up. All units have equally many skips."""
         out, offered = [b""] * len(units), np.zeros(len(units), np.int64)
         order = sorted(range(len(units)), key=lambda i: len(units[i]))
-        for at in range(0, len(order), 20_000):
-            part = order[at:at + 20_000]
+        for at in range(0, len(order), AT_A_TIME):
+            part = order[at:at + AT_A_TIME]
             merged, offered[part] = self._merge_rows([units[i] for i in part], np.array([skips[i] for i in part], np.int64))
             for i, ids in zip(part, merged):
                 out[i] = ids
@@ -158,15 +156,15 @@ class Codec:
         width = int(sizes.max()) + 2  # one column before and one after the symbols
         letters = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
         inside = np.arange(width)[None, :] < sizes[:, None]
-        ids = np.full((n, width), -1, np.int64)
+        ids = np.full((n, width), -1, np.int32)
         symbols, where = np.unique(letters, return_inverse=True)
         ids[:, 1:][inside[:, :-1]] = np.array(
-            [-1 if chr(c) == SPACE else self.ids.get(chr(c), -1) for c in symbols.tolist()], np.int64)[where]
-        after = np.tile(np.arange(1, width + 1), (n, 1))
-        before = np.tile(np.arange(-1, width - 1), (n, 1))
+            [-1 if chr(c) == SPACE else self.ids.get(chr(c), -1) for c in symbols.tolist()], np.int32)[where]
+        after = np.tile(np.arange(1, width + 1, dtype=np.int32), (n, 1))
+        before = np.tile(np.arange(-1, width - 1, dtype=np.int32), (n, 1))
         alive = np.zeros((n, width), bool)
         alive[:, 1:] = inside[:, :-1]
-        rank = np.full((n, width), _NONE, np.int64)
+        rank = np.full((n, width), _NONE, np.int32)
         rows, columns = np.nonzero(alive[:, :-1] & alive[:, 1:])
         rank[rows, columns] = self._ranks(ids[rows, columns], ids[rows, columns + 1])
         number = np.where(rank < _NONE, np.cumsum(rank < _NONE, axis=1) - 1, -1)
@@ -211,9 +209,9 @@ class Codec:
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Places of the pairs in the order of merging; _NONE if they don't merge."""
         pairs, order, _ = self.table
-        wanted = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
+        wanted = np.where((left >= 0) & (right >= 0), left.astype(np.int64) << 32 | right, -1)
         place = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-        return np.where(pairs[place] == wanted, order[place], _NONE)
+        return np.where(pairs[place] == wanted, order[place], np.int32(_NONE))
 
     def merge(self, unit: str, skips: Iterable[int] = ()) -> bytes:
         """Ids of one unit: the best merge on the agenda is applied until none is left.
@@ -278,7 +276,7 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = 0.0, see
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.load(model.value, dropout)
-        for batch in slices(batches):
+        for batch in slices(batches, chars=AT_ONCE):
             ids = codec.encode(batch["text"].to_pylist(), batch["_key"].to_numpy().view(np.uint64))
             sizes = [0 if x is None else len(x) for x in ids]
             flat = np.concatenate([np.zeros(0, np.int32), *[x for x in ids if x is not None]])
@@ -299,7 +297,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     rest = [f for f in encoded.drop("decoded").schema if f.name != "piece_ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = pa.array(Codec.load(model.value).spelled, pa.large_binary())
+        spelled = spellings(model.value)
         for batch in batches:
             texts = decode(batch["piece_ids"], spelled)
             yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in rest), pa.array(texts, pa.string())],
@@ -309,6 +307,17 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.drop("decoded").mapInArrow(run, schema)
 
 
+def spellings(model: bytes) -> pa.Array:
+    """What each piece of a model spells, by id."""
+    p = sentencepiece.SentencePieceProcessor(model_proto=model)
+    pieces = [p.id_to_piece(i) for i in range(p.get_piece_size())]
+    spelled = [b"" if p.is_control(i) or p.is_unknown(i) or p.is_unused(i) else x.replace(SPACE, " ").encode()
+               for i, x in enumerate(pieces)]
+    first = pieces.index("<0x00>")
+    spelled[first:first + 256] = [bytes([b]) for b in range(256)]
+    return pa.array(spelled, pa.large_binary())
+
+
 def decode(ids: pa.ListArray, spelled: pa.Array) -> list[str | None]:
     """The text of every list of ids, without the space that encoding puts in front."""
     sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)

@@ -57,11 +57,11 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     return Words(np.asarray(encoded.indices).astype(np.int64), offsets, encoded.dictionary)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_CHARS bytes of text, or one row."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``chars`` bytes of text, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // SLICE_CHARS
+        part = np.cumsum(sizes, dtype=np.int64) // chars
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges, edges[1:]):
             if b > a:
