@@ -51,26 +51,49 @@ def brand_tracker(facts: DataFrame, form_id: str, client_schema: str,
 
 # ------------------------------------------------------------------ conformed submissions
 
-def _status_counts(prefix: str = "") -> list[Column]:
+#: What the count marts tell submissions apart by.
+ALIKE = ("form_id", "client_schema", "submission_date", "review_status", "state_name", "interviewer_id",
+         "state_missing", "interviewer_missing")
+
+
+def tally(subs: DataFrame, *more: str) -> DataFrame:
+    """How many submissions (``n``) are alike in all that the count marts ask for. The marts come
+    out the same from tallies of parts of the submissions as from the submissions."""
+    return subs.groupBy(*more, *ALIKE).agg(F.count("*").alias("n"))
+
+
+def _counted(condition: Column | None = None) -> Column:
+    """Submissions that meet the condition, in tallied rows."""
+    n = F.col("n") if condition is None else F.when(condition, F.col("n")).otherwise(0)
+    return F.sum(n).cast("bigint")
+
+
+def _status_counts() -> list[Column]:
     s = F.col("review_status")
-    return [F.count("*").alias("total_submissions"),
-            F.count_if(s == "approved").alias("approved_submissions"),
-            F.count_if(s == "rejected").alias("rejected_submissions"),
-            F.count_if(~s.isin("approved", "rejected") | s.isNull()).alias("pending_or_unknown_submissions")]
+    return [_counted().alias("total_submissions"),
+            _counted(s == "approved").alias("approved_submissions"),
+            _counted(s == "rejected").alias("rejected_submissions"),
+            _counted(~s.isin("approved", "rejected") | s.isNull()).alias("pending_or_unknown_submissions")]
+
+
+def _tallied(subs: DataFrame) -> DataFrame:
+    return subs if "n" in subs.columns else subs.withColumn("n", F.lit(1))
 
 
 def project_daily(subs: DataFrame) -> DataFrame:
-    """Per form and submission day: total, approved, rejected, pending-or-unknown."""
-    return (subs.where(F.col("submission_date").isNotNull())
+    """Per form and submission day: total, approved, rejected, pending-or-unknown. Takes
+    conformed submissions or tallies of them."""
+    return (_tallied(subs).where(F.col("submission_date").isNotNull())
             .groupBy("form_id", "client_schema", "submission_date").agg(*_status_counts()))
 
 
 def achievements(subs: DataFrame) -> DataFrame:
-    """Per form, state and interviewer: status counts, missing markers and date range."""
-    return subs.groupBy("form_id", "client_schema", "state_name", "interviewer_id").agg(
+    """Per form, state and interviewer: status counts, missing markers and date range. Takes
+    conformed submissions or tallies of them."""
+    return _tallied(subs).groupBy("form_id", "client_schema", "state_name", "interviewer_id").agg(
         *_status_counts(),
-        F.count_if(F.col("state_missing")).alias("missing_state_count"),
-        F.count_if(F.col("interviewer_missing")).alias("missing_interviewer_count"),
+        _counted(F.col("state_missing")).alias("missing_state_count"),
+        _counted(F.col("interviewer_missing")).alias("missing_interviewer_count"),
         F.min("submission_date").alias("first_submission_date"),
         F.max("submission_date").alias("latest_submission_date"))
 
@@ -156,12 +179,22 @@ def quota_attainment(ach: DataFrame, quotas: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ scorecards and flags
 
+def score_ranks(scores: DataFrame, groups: list[str], score: str, name: str) -> DataFrame:
+    """``scores`` with each row's rank by descending score within its group (ties leave gaps,
+    NULLs last). Ranks follow from how many rows each distinct score has, so no task sorts all
+    rows of a group."""
+    before = Window.partitionBy(*groups).orderBy(F.col(score).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = scores.groupBy(*groups, score).agg(F.count("*").alias("_rows")).select(
+        *[F.col(c).alias(f"_{c}") for c in (*groups, score)], (F.coalesce(F.sum("_rows").over(before), F.lit(0)) + 1).cast("int").alias(name))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*groups, score)]
+    return scores.join(ranks, same).drop(*[f"_{c}" for c in (*groups, score)])
+
+
 def enumerator_leaderboard(scores: DataFrame) -> DataFrame:
     """Rank within form by score (NULLs last, ties leave gaps) and flags per submission."""
-    w = Window.partitionBy("form_id", "client_schema").orderBy(F.col("quality_score").desc_nulls_last())
-    return scores.select(
+    return score_ranks(scores, ["form_id", "client_schema"], "quality_score", "rank_in_form").select(
         "enumerator_id", "form_id", "client_schema", "total_submissions", "total_flags", "critical_flags",
-        "high_flags", "medium_flags", "quality_score", F.rank().over(w).alias("rank_in_form"),
+        "high_flags", "medium_flags", "quality_score", "rank_in_form",
         ratio_round(F.col("total_flags"), F.col("total_submissions"), 4, out_type="decimal(12,4)").alias("flag_rate"))
 
 

@@ -10,7 +10,7 @@ so every form is checked in one plan and no window spans a whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fieldstack.functions import haversine_m, quote, to_number
 from fieldstack.functions.resolve import present
@@ -25,6 +25,8 @@ OUTLIER_FIELDS = ("income", "amount_spent", "household_size", "age")
 
 #: Submissions of one phone and day that a task pairs with the rest.
 PAIR_ROWS = 1_000
+#: Accuracy of percentile sketches: ranks are at most this part of the rows off.
+SKETCH = 10_000
 
 SEVERITY = {
     "duplicate_phone": "critical",
@@ -101,16 +103,42 @@ def duplicate_phones(forms) -> DataFrame | None:
         "matched_uuid", "phone", "submission_date")
 
 
+def exact_percentile(rows: DataFrame, groups: list[str], value: str, p: float, name: str) -> DataFrame:
+    """The interpolated ``p`` percentile of ``value`` per group, as ``percentile`` gives it.
+
+    A sketch of bounded size first finds limits that hold the wanted rank for certain; only the
+    few values between them are then put in order. ``groups`` are few, such as forms.
+    """
+    rows = rows.where(F.col(value).isNotNull())
+    room = 10 / SKETCH
+    ends = rows.groupBy(*groups).agg(
+        F.count("*").alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"),
+        F.percentile_approx(value, [max(0.0, p - room), min(1.0, p + room)], SKETCH).alias("_ends"))
+    low = F.col("_ends")[0] if p > room else F.col("_min")
+    high = F.col("_ends")[1] if p < 1 - room else F.col("_max")
+    ends = ends.select(*groups, "_n", low.alias("_low"), high.alias("_high"))
+    # Smaller values are one row, those between the limits one row each.
+    at = F.when(F.col(value) >= F.col("_low"), F.col(value))
+    counts = (rows.join(F.broadcast(ends), groups).where(F.col(value) <= F.col("_high"))
+              .groupBy(*groups, "_n", at.alias("_value")).agg(F.count("*").alias("_rows")))
+    order = Window.partitionBy(*groups).orderBy(F.col("_value").asc_nulls_first())
+    ranked = counts.withColumn("_until", F.sum("_rows").over(order))
+    place = (F.col("_n") - 1) * p
+
+    def at_rank(rank: Column) -> Column:
+        return F.min(F.when(F.col("_until") > rank, F.col("_value")))
+    found = ranked.groupBy(*groups, "_n").agg(at_rank(F.floor(place)).alias("_a"), at_rank(F.ceil(place)).alias("_b"))
+    between = (F.ceil(place) - place) * F.col("_a") + (place - F.floor(place)) * F.col("_b")
+    return found.select(*groups, F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(between).alias(name))
+
+
 def speeders(forms, p: float = 0.10) -> DataFrame | None:
     """Interviews strictly faster than the form's interpolated ``p`` percentile."""
     base = _tagged(forms, {"duration_seconds": lambda d: to_number(F.col("duration_seconds"))},
                    need=("duration_seconds",))
     if base is None:
         return None
-    # One row per form: Spark's exact percentile keeps a value->count map per group,
-    # merged across tasks, so memory follows distinct durations, not rows.
-    thresholds = base.groupBy("form_id", "client_schema").agg(
-        F.percentile("duration_seconds", F.lit(p)).alias("p10_threshold"))
+    thresholds = exact_percentile(base, ["form_id", "client_schema"], "duration_seconds", p, "p10_threshold")
     flagged = (base.join(F.broadcast(thresholds), ["form_id", "client_schema"])
                .where(F.col("duration_seconds") < F.col("p10_threshold")))
     return _label(flagged, "speed_violation").select(

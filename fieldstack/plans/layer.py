@@ -24,6 +24,11 @@ SLA_OWNER = "data_team"
 HEALTH_MAX_LAG_MINUTES = 1440
 
 
+def tally_table(table: str) -> str:
+    """Where loads keep the tallies of a form table."""
+    return f"{table}_tallies"
+
+
 def sla_table(registry: DataFrame) -> DataFrame:
     """SLA rows for the active registered forms (inactive forms have none)."""
     return registry.where(F.col("active")).select(
@@ -86,13 +91,23 @@ class ReportingLayer:
                                                  "interviewer_missing boolean, respondent_key string")
         return self._keep("union_active_forms", out)
 
+    @cached_property
+    def tallies(self) -> DataFrame:
+        """Counts of like submissions: those that loads keep up to date, else counted here."""
+        kept = {fid: self.wh.overlay.read(tally_table(self.wh.form(fid).table))
+                for fid, _schema, _client, df in self.active if df is not None and self.wh.overlay}
+        kept = {fid: table for fid, table in kept.items() if table is not None}
+        if not kept:
+            return self.subs
+        return union_all([*kept.values(), marts.tally(self.subs.where(~F.col("form_id").isin(*kept)))])
+
     @cached_property
     def daily(self) -> DataFrame:
-        return self._keep("project_daily_counts", marts.project_daily(self.subs))
+        return self._keep("project_daily_counts", marts.project_daily(self.tallies))
 
     @cached_property
     def ach(self) -> DataFrame:
-        return self._keep("achievements_by_state", marts.achievements(self.subs))
+        return self._keep("achievements_by_state", marts.achievements(self.tallies))
 
     @cached_property
     def dups(self) -> DataFrame:

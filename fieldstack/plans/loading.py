@@ -11,11 +11,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fieldstack.operators import ingest, quality
+from fieldstack.operators import conform, ingest, marts, quality
 from fieldstack.operators.common import union_all
+from fieldstack.plans.layer import tally_table
 from fieldstack.session import scratch_dir, stored
 from fieldstack.sources import payloads
-from fieldstack.sources.commits import CommittedTables
+from fieldstack.sources.commits import BUCKET, CommittedTables, bucket_of
 from fieldstack.sources.tables import FormSpec, Warehouse
 
 KEY = ingest.KEY_COLUMN
@@ -34,12 +35,19 @@ def dead_letter_rows(routed: DataFrame) -> DataFrame:
 
 
 def merge_form(tables: CommittedTables, wh: Warehouse, spec: FormSpec, winners: DataFrame) -> DataFrame:
-    """Merge field values into a form's table; only buckets that hold their keys are rewritten."""
+    """Merge field values into a form's table; only buckets that hold their keys are rewritten,
+    and only their submissions are counted anew for the reports."""
     touched = tables.touched(spec.table, winners, KEY)
     before = wh.table(spec.table) if touched is None else tables.read(spec.table, touched)
     fields = sorted(r["field"] for r in winners.select("field").distinct().collect())
     merged = ingest.merge_into(before, winners.drop("form_id"), fields, wh.as_of_col())
-    return tables.replace(spec.table, merged, KEY, touched, size=before.count() if touched is None else 0)
+    rows = tables.replace(spec.table, merged, KEY, touched, size=before.count() if touched is None else 0)
+    buckets = tables.entries[spec.table].buckets
+    subs = conform.union_forms([(spec.form_id, spec.client_schema, rows)], wh.table("gps_boxes"))
+    if subs is not None:
+        subs = subs.withColumn(BUCKET, bucket_of(KEY, buckets))
+        tables.replace(tally_table(spec.table), marts.tally(subs, BUCKET), BUCKET, touched, buckets=buckets)
+    return rows
 
 
 def load_requests(spark: SparkSession, root: str, requests: DataFrame, out: str, secret: str) -> DataFrame:

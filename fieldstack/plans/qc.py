@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fieldstack.operators import marts, quality
 from fieldstack.operators.common import union_all
@@ -134,8 +134,7 @@ def enumerator_review_slice(spark: SparkSession, root: str, threshold: int = 60)
     """Which enumerators need review, from speed, outlier and rejection findings alone.
 
     Findings are counted per submission first, then summed per enumerator, so no
-    enumerator's rows are gathered in one task; the rank is over scored enumerators
-    (one row each) within a form.
+    enumerator's rows are gathered in one task.
     """
     wh = Warehouse(spark, root)
     forms = wh.form_frames()
@@ -153,8 +152,7 @@ def enumerator_review_slice(spark: SparkSession, root: str, threshold: int = 60)
         F.coalesce(F.sum("h"), F.lit(0)).cast("bigint").alias("high_flags"),
         F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("medium_flags"))
     score = quality.quality_score(F.lit(0), F.col("high_flags"), F.col("medium_flags"))
-    w = Window.partitionBy("form_id").orderBy(F.col("quality_score").desc())
-    ranked = agg.withColumn("quality_score", score).withColumn("score_rank", F.rank().over(w))
+    ranked = marts.score_ranks(agg.withColumn("quality_score", score), ["form_id"], "quality_score", "score_rank")
     return ranked.where(F.col("quality_score") < threshold).select(
         "form_id", "enumerator_id", "total_submissions", "high_flags", "medium_flags", "quality_score",
         "score_rank")

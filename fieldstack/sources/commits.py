@@ -11,7 +11,7 @@ import json
 import uuid
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from fieldstack.sources.files import list_dirs, path_exists
@@ -64,20 +64,22 @@ class CommittedTables:
         entry = self.entries.get(name)
         if entry is None:
             return None
-        return sorted(r[0] for r in keys.select(_bucket(key, entry.buckets)).distinct().collect())
+        return sorted(r[0] for r in keys.select(bucket_of(key, entry.buckets)).distinct().collect())
 
-    def replace(self, name: str, rows: DataFrame, key: str, touched: list[int] | None = None, size: int = 0) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, key: str, touched: list[int] | None = None, size: int = 0,
+                buckets: int = 0) -> DataFrame:
         """Make ``rows`` the whole content of the ``touched`` buckets (None: of the table, which
-        gets buckets for ``size`` rows) and return the rows as stored."""
+        gets ``buckets``, or as many as ``size`` rows need) and return the rows as stored. With ``key`` BUCKET, the
+        rows say themselves which bucket they belong to."""
         entry = self.entries.get(name)
         if touched is None or entry is None:
-            entry = Entry("", max(1, -(-size // ROWS_PER_BUCKET)))
-        placed = rows.withColumn(BUCKET, _bucket(key, entry.buckets)).repartition(BUCKET)
-        folder = self._write(name, placed, [BUCKET])
+            entry = Entry("", buckets or max(1, -(-size // ROWS_PER_BUCKET)))
+        placed = rows if key == BUCKET else rows.withColumn(BUCKET, bucket_of(key, entry.buckets))
+        folder = self._write(name, placed.repartition(BUCKET), [BUCKET])
         kept = {b: f for b, f in entry.folders.items() if int(b) not in (touched or [])}
         written = {d.removeprefix(f"{BUCKET}="): f"{folder}/{d}"
                    for d in list_dirs(self.spark, f"{self.root}/data/{name}/{folder}") if d.startswith(f"{BUCKET}=")}
-        self.entries[name] = replace(entry, schema=rows.schema.json(), folders=kept | written)
+        self.entries[name] = replace(entry, schema=rows.drop(BUCKET).schema.json(), folders=kept | written)
         return self.read(name, [int(b) for b in written])
 
     def append(self, name: str, rows: DataFrame, partitions: list[str] | None = None) -> None:
@@ -99,5 +101,5 @@ class CommittedTables:
         self._next += 1
 
 
-def _bucket(key: str, buckets: int):
+def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias(BUCKET)

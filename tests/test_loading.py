@@ -9,8 +9,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fieldstack.operators import marts
 from fieldstack.plans import ingestion, loading, qc
 from fieldstack.plans.ingestion import webhook_secret
+from fieldstack.plans.layer import ReportingLayer
 from fieldstack.sources import commits
 from fieldstack.sources.commits import CommittedTables
 from fieldstack.sources.tables import Warehouse
@@ -122,3 +124,15 @@ def test_flags_are_appended_once(spark, sf0001):
     assert sum(r["appended"] for r in qc.append_new_flags(spark, sf0001, out).collect()) > 0
     assert sum(r["appended"] for r in qc.append_new_flags(spark, sf0001, out).collect()) == 0
     assert qc.run_form_qc(spark, sf0001, out).count() == 0
+
+
+def test_reports_after_partial_loads_equal_a_full_count(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(commits, "ROWS_PER_BUCKET", 40)
+    out, secret = folder(), webhook_secret(spark)
+    requests = Warehouse(spark, sf0001).table("payload_requests")
+    for part in (1, 0):
+        loading.load_requests(spark, sf0001, requests.where(F.col("request_id") % 2 == part), out, secret)
+        kept = ReportingLayer(spark, sf0001, warehouse=Warehouse(spark, sf0001, overlay=CommittedTables(spark, out)))
+        assert "n" in kept.tallies.columns
+        for mart, node in ((marts.project_daily, kept.daily), (marts.achievements, kept.ach)):
+            assert sorted(map(str, node.collect())) == sorted(map(str, mart(kept.subs).collect()))
