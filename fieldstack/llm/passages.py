@@ -77,15 +77,16 @@ def _repeated_runs(texts: DataFrame) -> DataFrame:
     after = F.when(F.col("closes"), F.col("first.start") + F.col("end") - F.col("start"))
     later = stored(later.select(*key, "start", "end", F.col("first.doc_id").alias("source_id"),
                                 F.col("first.text_hash").alias("source_hash"), before.alias("before"), after.alias("after")), "repeated-pieces")
-    wanted = (later.select("source_id", "source_hash", F.explode(F.array("before", "after")).alias("at")).where("at is not null")
-              .groupBy("source_id", "source_hash").agg(F.collect_set("at").alias("places")))
+    sides = F.array(F.struct(F.col("before").alias("at"), F.lit(True).alias("left")), F.struct(F.col("after").alias("at"), F.lit(False).alias("left")))
+    wanted = (later.select("source_id", "source_hash", F.explode(F.filter(sides, lambda x: x["at"].isNotNull())).alias("place"))
+              .groupBy("source_id", "source_hash").agg(F.collect_set("place").alias("places")))
     around = (texts.join(wanted, (texts["doc_id"] == wanted["source_id"]) & (texts["text_hash"] == wanted["source_hash"]))
-              .select("doc_id", "text_hash", "text", "places").dropDuplicates(key)
-              .mapInArrow(_surroundings, "source_id long, source_hash long, at int, left array<long>, right array<long>"))
+              .select("doc_id", "text_hash", "text", "places")
+              .mapInArrow(_surroundings, "source_id long, source_hash long, at int, left boolean, words array<int>"))
     around = stored(around, "surroundings")
     source = ["source_id", "source_hash"]
-    later = (later.join(around.select(*source, F.col("at").alias("before"), "left"), [*source, "before"], "left")
-             .join(around.select(*source, F.col("at").alias("after"), "right"), [*source, "after"], "left"))
+    later = (later.join(around.where("left").select(*source, F.col("at").alias("before"), F.col("words").alias("left")), [*source, "before"], "left")
+             .join(around.where("not left").select(*source, F.col("at").alias("after"), F.col("words").alias("right")), [*source, "after"], "left"))
     return later.groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("start", "end", "source_id", "left", "right"))).alias("runs"))
 
 
@@ -133,16 +134,21 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(sizes.astype(np.int32)), pa.array(digest.view(np.int64))], ["doc_id", "text_hash", "start", "size", "digest"])
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Half of each hash: enough to compare neighbouring words, and half as much to send."""
+    return hashes.astype(np.uint32).view(np.int32)
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words before (nearest first) and after each wanted place."""
-    names = ["source_id", "source_hash", "at", "left", "right"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    """The words before (nearest first) or after each wanted place."""
+    names = ["source_id", "source_hash", "at", "left", "words"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int32())]
     for batch in slices(batches):
         hashes, starts = _hashes(batch["text"].to_pylist())
-        hashes = hashes.view(np.int64)
-        rows = [(doc, same, at, own[max(0, at - REACH):at][::-1], own[at:at + REACH])
+        hashes = _short(hashes)
+        rows = [(doc, same, at, left, own[max(0, at - REACH):at][::-1] if left else own[at:at + REACH])
                 for i, (doc, same, places) in enumerate(zip(*(batch[c].to_pylist() for c in ("doc_id", "text_hash", "places"))))
-                for own in [hashes[starts[i]:starts[i + 1]]] for at in places]
+                for own in [hashes[starts[i]:starts[i + 1]]] for at, left in [(p["at"], p["left"]) for p in places]]
         for k in range(0, len(rows), 10_000):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[k:k + 10_000]), kinds)], names)
 
@@ -159,7 +165,7 @@ def removed_spans(text: str, runs: list[dict] | None, lines: list[dict] | None,
     place has too, and whole lines; those that meet are joined."""
     found = [(x["start"], x["end"], x["first_doc_id"]) for x in (lines if lines is not None else [])]
     if runs is not None and len(runs):
-        hashes = _hashes([text])[0].view(np.int64)
+        hashes = _short(_hashes([text])[0])
         passages: list[list[int]] = []
         for run in runs:
             start, end = run["start"], run["end"]
@@ -189,5 +195,5 @@ def _alike(own: np.ndarray, other: np.ndarray | None) -> int:
     if other is None:
         return 0
     n = min(len(own), len(other))
-    differ = np.flatnonzero(own[:n] != np.asarray(other[:n], np.int64))
+    differ = np.flatnonzero(own[:n] != np.asarray(other[:n], np.int32))
     return int(differ[0]) if len(differ) else n
