@@ -51,10 +51,10 @@ def column_tests(df: DataFrame, table: str, rules: list[tuple]) -> DataFrame:
 
 # ------------------------------------------------------------------ constraints
 
-def constraint_violations(df: DataFrame, table: str, key: list[str], not_null: list[str] = (),
-                          checks: dict[str, Column] | None = None, unique_key: bool = False,
-                          accepted: dict[str, tuple] | None = None) -> DataFrame:
-    """(table_name, row_key, rule) per broken rule per row; a row may break several."""
+def with_broken_rules(df: DataFrame, key: list[str], not_null: list[str] = (),
+                      checks: dict[str, Column] | None = None, unique_key: bool = False,
+                      accepted: dict[str, tuple] | None = None) -> DataFrame:
+    """``df`` with ``_broken``, the list of load rules that each row breaks."""
     rules: list[tuple[str, Column]] = []
     for c in not_null:
         rules.append((f"not_null:{c}", F.col(quote(c)).isNull()))
@@ -75,15 +75,17 @@ def constraint_violations(df: DataFrame, table: str, key: list[str], not_null: l
         base = df.join(repeated, cond, "left")
         rules.append(("unique_key", F.coalesce(F.col("_dup"), F.lit(False))))
     broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
-    return base.select(F.lit(table).alias("table_name"), key_text(key).alias("row_key"),
-                       F.explode(broken).alias("rule"))
+    return base.select(*[df[quote(c)] for c in df.columns], broken.alias("_broken"))
+
+
+def constraint_violations(judged: DataFrame, table: str, key: list[str]) -> DataFrame:
+    """(table_name, row_key, rule) per broken rule per row; a row may break several."""
+    return judged.select(F.lit(table).alias("table_name"), key_text(key).alias("row_key"), F.explode("_broken").alias("rule"))
 
 
-def split_valid(df: DataFrame, violations_key: list[str], violations: DataFrame) -> DataFrame:
-    """Rows of ``df`` that break no rule (anti join on the row key)."""
-    keyed = df.withColumn("_row_key", key_text(violations_key))
-    return keyed.join(violations.select(F.col("row_key").alias("_row_key")).distinct(), "_row_key",
-                      "left_anti").drop("_row_key")
+def valid_rows(judged: DataFrame) -> DataFrame:
+    """Rows that break no rule, whatever other rows with their key do."""
+    return judged.where(F.size("_broken") == 0).drop("_broken")
 
 
 # ------------------------------------------------------------------ row and group rules

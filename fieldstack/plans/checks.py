@@ -8,6 +8,7 @@ from fieldstack.functions import parse_iso_ts
 from fieldstack.operators import assertions as A, transforms as T
 from fieldstack.operators.common import union_all
 from fieldstack.plans.layer import ReportingLayer
+from fieldstack.session import scratch_dir, written
 from fieldstack.sources.tables import Warehouse
 
 SEVERITIES = ("critical", "high", "medium", "low")
@@ -50,36 +51,32 @@ def _constraint_rules(wh: Warehouse) -> list[tuple[str, list[str], DataFrame]]:
     qkey = ["form_id", "client_schema", "state_name", "wave_name"]
     skey = ["respondent_id", "form_id", "client_schema"]
     return [
-        ("state_quotas", qkey, A.constraint_violations(
-            q, "state_quotas", qkey,
+        ("state_quotas", qkey, A.with_broken_rules(
+            q, qkey,
             not_null=qkey + ["quota_target", "active", "created_at", "updated_at"],
             checks={"quota_target>=0": F.col("quota_target") >= 0}, unique_key=True)),
-        ("flag_log", ["flag_id"], A.constraint_violations(
-            fl, "flag_log", ["flag_id"], not_null=[c for c in fl.columns if c != "flagged_at"],
+        ("flag_log", ["flag_id"], A.with_broken_rules(
+            fl, ["flag_id"], not_null=[c for c in fl.columns if c != "flagged_at"],
             accepted={"severity": SEVERITIES})),
-        ("sample_frame", skey, A.constraint_violations(
-            sf, "sample_frame", skey,
+        ("sample_frame", skey, A.with_broken_rules(
+            sf, skey,
             not_null=skey + ["expected_lat", "expected_lon", "tolerance_metres"], unique_key=True)),
-        ("gps_boxes", ["region"], A.constraint_violations(
-            gb, "gps_boxes", ["region"], not_null=["region"],
+        ("gps_boxes", ["region"], A.with_broken_rules(
+            gb, ["region"], not_null=["region"],
             checks={"min_lat<=max_lat": F.col("min_lat") <= F.col("max_lat"),
                     "min_lon<=max_lon": F.col("min_lon") <= F.col("max_lon")}, unique_key=True)),
     ]
 
 
 def constraint_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Rejected control-table rows with the rule each breaks.
-
-    With ``out``, valid and rejected rows of every table are written separately.
-    """
-    wh = Warehouse(spark, root)
-    rules = _constraint_rules(wh)
-    rejected = union_all([v for _t, _k, v in rules])
-    if out:
-        for table, key, v in rules:
-            A.split_valid(wh.table(table), key, v).write.mode("errorifexists").parquet(f"{out}/valid/{table}.parquet")
-        rejected.write.mode("errorifexists").parquet(f"{out}/rejected.parquet")
-    return rejected
+    """Rejected control-table rows with the rule each breaks. Valid and rejected rows are written
+    apart to ``out``, by default a fresh folder under the session's checkpoint folder."""
+    out = out or scratch_dir(spark, "constraint-split")
+    rules = _constraint_rules(Warehouse(spark, root))
+    for table, _key, judged in rules:
+        A.valid_rows(judged).write.mode("errorifexists").parquet(f"{out}/valid/{table}.parquet")
+    rejected = union_all([A.constraint_violations(judged, table, key) for table, key, judged in rules])
+    return written(rejected, f"{out}/rejected.parquet")
 
 
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:

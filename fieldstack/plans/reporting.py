@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fieldstack.operators import conform, marts, reports
 from fieldstack.operators.common import union_all
-from fieldstack.plans.layer import ReportingLayer
+from fieldstack.plans.layer import ReportingLayer, sla_table
+from fieldstack.session import scratch_dir
+from fieldstack.sources.commits import CommittedTables
 from fieldstack.sources.tables import Warehouse
 
 
@@ -137,16 +139,12 @@ def executive_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_form_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The pipeline SLA table brought in line with the registry (active forms only).
-
-    The table is rebuilt from the registry as a keyed upsert over an empty prior
-    table, so running it twice gives the same rows; with ``out`` it is written there.
-    """
-    from fieldstack.plans.layer import sla_table
-    df = sla_table(Warehouse(spark, root).table("registered_forms"))
-    if out:
-        df.write.mode("overwrite").parquet(f"{out}/pipeline_sla.parquet")
-    return df
+    """The pipeline SLA table brought in line with the registry (active forms only). It replaces
+    the one stored under ``out``, by default a fresh folder under the session's checkpoint folder."""
+    tables = CommittedTables(spark, out or scratch_dir(spark, "form-registry"))
+    sla = tables.replace("pipeline_sla", sla_table(Warehouse(spark, root).table("registered_forms")), "pipeline_name", size=1)
+    tables.commit()
+    return sla
 
 
 # ------------------------------------------------------------------ star schema
@@ -343,7 +341,6 @@ def rebuild_reporting_layer(spark: SparkSession, root: str, out: str | None = No
     checkpoint root) as soon as it is built and read back, so later tables build on
     the stored copy: lineage is cut at every table and each result is computed once.
     """
-    from fieldstack.session import scratch_dir
     out = out or scratch_dir(spark, "reporting-layer")
 
     def sink(name: str, df: DataFrame) -> DataFrame:

@@ -39,3 +39,11 @@ def test_url_parts(spark):
                                                     T.url_parameter(u, "utm_source").alias("s")).collect()]
     assert got == [("www.x.com", "a/b", "2", "news#f"), ("x.com", "", None, None),
                    ("app.y", "/app.y/p", None, None), ("plain", "plain", None, None), (None, None, None, None)]
+
+
+def test_valid_rows_are_told_apart_by_their_own_rules(spark):
+    from fieldstack.operators import assertions
+    table = spark.createDataFrame([(1, "a"), (1, None), (2, "b")], "k int, v string")
+    judged = assertions.with_broken_rules(table, ["k"], not_null=["v"])
+    assert sorted(map(tuple, assertions.valid_rows(judged).collect())) == [(1, "a"), (2, "b")]
+    assert [tuple(r) for r in assertions.constraint_violations(judged, "t", ["k"]).collect()] == [("t", "1", "not_null:v")]
