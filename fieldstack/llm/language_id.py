@@ -124,9 +124,9 @@ def best_path(scores: np.ndarray, starts: np.ndarray, switch: float) -> np.ndarr
     order = np.argsort(-counts, kind="stable")
     first, sizes = starts[:-1][order], counts[order]
     active = np.searchsorted(-sizes, -np.arange(1, (sizes[0] if len(sizes) else 0) + 1), "right")
-    came = np.zeros(scores.shape, np.int8)  # the label before, by label
+    came = np.zeros(scores.shape, np.min_scalar_type(scores.shape[1]))  # the label before, by label
     total = np.zeros((len(order), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=came.dtype)
     for t, m in enumerate(active.tolist()):
         at, now = first[:m] + t, total[:m]
         if t:

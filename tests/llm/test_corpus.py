@@ -284,3 +284,9 @@ def test_similar_sets_share_a_list():
             keys = [{int(k) for c in near_dedup.class_counts(size, 80) for k in near_dedup._list_keys(np.sort(part), c)}
                     for part in (values[:size], values[size - common:])]
             assert keys[0] & keys[1]
+
+
+def test_paths_over_many_languages():
+    scores = np.zeros((6, 300), np.float32)
+    scores[:3, 299], scores[3:, 200] = 5, 5
+    assert language_id.best_path(scores, np.array([0, 6]), 1.0).tolist() == [299] * 3 + [200] * 3
