@@ -117,11 +117,14 @@ def exact_percentile(rows: DataFrame, groups: list[str], value: str, p: float, n
     low = F.col("_ends")[0] if p > room else F.col("_min")
     high = F.col("_ends")[1] if p < 1 - room else F.col("_max")
     ends = ends.select(*groups, "_n", low.alias("_low"), high.alias("_high"))
-    # Smaller values are one row, those between the limits one row each.
-    at = F.when(F.col(value) >= F.col("_low"), F.col(value))
-    counts = (rows.join(F.broadcast(ends), groups).where(F.col(value) <= F.col("_high"))
-              .groupBy(*groups, "_n", at.alias("_value")).agg(F.count("*").alias("_rows")))
-    order = Window.partitionBy(*groups).orderBy(F.col("_value").asc_nulls_first())
+    # One row for each value between the limits, and one for all values on either side, which
+    # stands for the nearest of them: an interpolated rank may need that one.
+    side = F.when(F.col(value) < F.col("_low"), -1).when(F.col(value) > F.col("_high"), 1).otherwise(0)
+    counts = (rows.join(F.broadcast(ends), groups)
+              .groupBy(*groups, "_n", side.alias("_side"), F.when(side == 0, F.col(value)).alias("_between"))
+              .agg(F.count("*").alias("_rows"), F.min(value).alias("_least"), F.max(value).alias("_most"))
+              .withColumn("_value", F.when(F.col("_side") < 0, F.col("_most")).otherwise(F.col("_least"))))
+    order = Window.partitionBy(*groups).orderBy("_value")
     ranked = counts.withColumn("_until", F.sum("_rows").over(order))
     place = (F.col("_n") - 1) * p
 

@@ -84,6 +84,14 @@ def findings(wh: Warehouse) -> DataFrame:
     return found
 
 
+def qc_run(wh: Warehouse, log: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What a run would change, without storing it: new findings, the longer log, the scores."""
+    log = log if log is not None else wh.table("flag_log")
+    fresh = quality.new_findings(findings(wh), log)
+    new_log = quality.append_to_log(log, fresh, wh.as_of_col())
+    return fresh, new_log, quality.score_enumerators(wh.form_frames(), new_log)
+
+
 def run_form_qc(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Full QC run: every applicable check, append only new findings, rescore.
 

@@ -17,6 +17,7 @@ def test_percentile_is_exact(spark, monkeypatch, p):
     rng = random.Random(3)
     rows = [("flat", rng.random()) for _ in range(5000)] + [("same", 7.0)] * 900 + [("one", 3.5), ("none", None)]
     rows += [("few", float(rng.randrange(9))) for _ in range(3000)] + [("skewed", rng.expovariate(1) ** 6) for _ in range(5000)]
+    rows += [(f"{n} rows", rng.random()) for n in range(2, 14) for _ in range(n)]
     table = spark.createDataFrame(rows, "g string, x double").repartition(7)
     want = {r["g"]: r["v"] for r in table.groupBy("g").agg(F.percentile("x", F.lit(p)).alias("v")).collect() if r["v"] is not None}
     got = {r["g"]: r["v"] for r in quality.exact_percentile(table, ["g"], "x", p, "v").collect()}
