@@ -8,6 +8,7 @@ the tables they test.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from fieldstack.functions import quote
 from fieldstack.operators.common import union_all
@@ -164,15 +165,51 @@ def set_difference(a: DataFrame, b: DataFrame) -> DataFrame:
             .unionByName(db.join(da, db["value"].eqNullSafe(da["value"]), "left_anti").withColumn("side", F.lit("b_only"))))
 
 
-def count_differences(a: DataFrame, b: DataFrame, name: str = "value") -> DataFrame:
-    """Per group value (NULL included): counts on each side where they differ."""
+#: Parts that two tables are compared in; only rows of parts that differ are shuffled.
+DIFF_PARTS = 1 << 14
+
+
+def row_differences(a: DataFrame, b: DataFrame, parts: int = DIFF_PARTS) -> DataFrame:
+    """Whole rows that one table holds more often than the other: the columns of ``a``, ``side``
+    (``a_only`` or ``b_only``) and ``copies``, how many more there are.
+
+    Rows are dealt to parts by a hash, and each part is summed up by its row count and the sum
+    of its 64-bit row hashes. Where both agree the part is taken as equal, so nearly equal tables
+    of any size are compared by two scans and a small shuffle. NULLs equal each other. ``b``
+    needs all columns of ``a``; further ones are ignored. Columns of type map can't be compared.
+    """
+    columns = [F.col(quote(c)) for c in a.columns]
+
+    def dealt(df: DataFrame) -> DataFrame:
+        # A hash passes over NULLs, so their places are hashed too; nested values go as text.
+        flat = [F.to_json(F.struct(F.col(quote(f.name))), {"ignoreNullFields": "false"})
+                if isinstance(f.dataType, (ArrayType, StructType)) else F.col(quote(f.name)) for f in a.schema.fields]
+        key = F.xxhash64(*flat, *[c.isNull() for c in flat])
+        return df.select(F.struct(*columns).alias("row"), key.alias("key"), F.pmod(key, F.lit(parts)).alias("part"))
+
+    def summed(df: DataFrame, side: str) -> DataFrame:
+        return df.groupBy("part").agg(F.struct(F.count("*"), F.sum(F.col("key").cast("decimal(20,0)"))).alias(side))
+
+    a, b = dealt(a), dealt(b)
+    unlike = (summed(a, "in_a").join(summed(b, "in_b"), "part", "full")
+              .where(~F.col("in_a").eqNullSafe(F.col("in_b"))).select("part"))
+    both = a.withColumn("n", F.lit(1)).unionByName(b.withColumn("n", F.lit(-1)))
+    surplus = (both.join(F.broadcast(unlike), "part", "left_semi")  # at most ``parts`` numbers
+               .groupBy("row").agg(F.sum("n").alias("n")).where("n != 0"))
+    return surplus.select("row.*", F.when(F.col("n") > 0, "a_only").otherwise("b_only").alias("side"),
+                          F.abs("n").alias("copies"))
+
+
+def count_differences(a: DataFrame, b: DataFrame, name: str = "value", fewer: bool = False) -> DataFrame:
+    """Per group value (NULL included): counts on each side where they differ or, with
+    ``fewer``, where ``a`` doesn't have fewer rows than ``b``."""
     ca = a.toDF("g").groupBy("g").agg(F.count("*").alias("count_a"))
     cb = b.toDF("g").groupBy("g").agg(F.count("*").alias("count_b"))
     j = ca.join(cb, ca["g"].eqNullSafe(cb["g"]), "full")
     z = F.lit(0).cast("bigint")
     out = j.select(F.coalesce(ca["g"], cb["g"]).alias(name), F.coalesce("count_a", z).alias("count_a"),
                    F.coalesce("count_b", z).alias("count_b"))
-    return out.where(F.col("count_a") != F.col("count_b"))
+    return out.where(F.col("count_a") >= F.col("count_b") if fewer else F.col("count_a") != F.col("count_b"))
 
 
 def sequence_gaps(df: DataFrame, col: str, by: str, step: str = "INTERVAL 1 DAY") -> DataFrame:
@@ -182,9 +219,14 @@ def sequence_gaps(df: DataFrame, col: str, by: str, step: str = "INTERVAL 1 DAY"
     return j.where(F.col("previous_date").isNotNull() & (F.col(col) != F.col("previous_date") + F.expr(step)))
 
 
-def range_problems(df: DataFrame, key: str, by: str, start: str, end: str) -> DataFrame:
+def range_problems(df: DataFrame, key: str, by: str, start: str, end: str, gaps: str = "allowed",
+                   zero_length: bool = True) -> DataFrame:
     """Inverted ranges and ranges overlapping the next range of the same group.
 
+    With ``gaps="forbidden"`` a range that ends before the next begins is a ``gap``; with
+    ``gaps="required"`` one that ends where the next begins is ``touching``. Without
+    ``zero_length``, ranges that end where they begin are reported as such.
+
     The next range is found without gathering a group in one task: rows are bucketed
     by the day of their start; within a bucket ``lead`` gives the next start, and the
     first start of the following non-empty bucket (from one summary row per bucket)
@@ -200,7 +242,10 @@ def range_problems(df: DataFrame, key: str, by: str, start: str, end: str) -> Da
     j = rows.join(firsts, [by, "_b"])
     nxt = F.coalesce(F.col("_next_in"), F.col("_next_bucket"))
     probs = F.filter(F.array(F.when(F.col(end) < F.col(start), F.lit("inverted")),
-                             F.when(F.col(end) > nxt, F.lit("overlap"))), lambda x: x.isNotNull())
+                             F.when(F.col(end) > nxt, F.lit("overlap")),
+                             F.when(F.lit(gaps == "forbidden") & (F.col(end) < nxt), F.lit("gap")),
+                             F.when(F.lit(gaps == "required") & (F.col(end) == nxt), F.lit("touching")),
+                             F.when(F.lit(not zero_length) & (F.col(end) == F.col(start)), F.lit("zero_length"))), lambda x: x.isNotNull())
     return j.select(key, by, F.explode(probs).alias("problem"))
 
 

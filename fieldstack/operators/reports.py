@@ -6,6 +6,8 @@ for a BI filter context. Empty counts are 0 rather than BLANK.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fieldstack.functions import pct
@@ -186,7 +188,7 @@ def project_kpis(overview: DataFrame, dups: DataFrame, quota: DataFrame) -> Data
 
 
 def project_detail_cards(forms: DataFrame, quota: DataFrame, ach: DataFrame, daily: DataFrame,
-                         dups: DataFrame, board: DataFrame, summary: DataFrame,
+                         dups: DataFrame, board: DataFrame, summary: DataFrame, regional: DataFrame,
                          form_ids: list[str] | None = None) -> DataFrame:
     """Per-project detail cards as long rows (card, form_id, dimension, metric, value);
     a project with no rows for a card gets one filler row (dimension 'none', value 0).
@@ -195,6 +197,12 @@ def project_detail_cards(forms: DataFrame, quota: DataFrame, ach: DataFrame, dai
     cards = {
         "quota_by_state": _card(quota, "quota_by_state", F.col("form_id"), F.col("state_name"),
                                 {"quota_target": F.col("quota_target"), "achieved_submissions": F.col("achieved_submissions")}),
+        "quota_detail": _card(quota, "quota_detail", F.col("form_id"), F.concat_ws(" / ", "state_name", "wave_name"),
+                              {c: F.col(c) for c in ("quota_target", "achieved_submissions", "approved_submissions",
+                                                     "achievement_rate_pct", "remaining_to_quota")}),
+        "state_performance": _card(regional, "state_performance", F.col("form_id"), F.col("region_name"),
+                                   {c: F.col(c) for c in ("total_submissions", "approved_submissions",
+                                                          "rejected_submissions", "approval_rate_pct", "rank_by_volume")}),
         "achievement_by_state": _card(ach.groupBy("form_id", "state_name").agg(F.sum("total_submissions").alias("n")),
                                       "achievement_by_state", F.col("form_id"), F.col("state_name"),
                                       {"submissions": F.col("n")}),
@@ -239,12 +247,29 @@ def status_mix(forms: DataFrame, daily: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ measure packs
 
+#: Columns that tie the facts to the project, state and enumerator tables.
+SLICER_KEYS = {"projects": ["project_name"], "states": ["state_key"], "enumerators": ["project_name", "enumerator_id"]}
+
+
+def sliced(fact: DataFrame, where: str | Column | None = None, **chosen: DataFrame) -> DataFrame:
+    """Rows of ``fact`` that a report page's slicers leave: those meeting ``where`` and
+    belonging to a row of each table in ``chosen`` (``projects``, ``states``, ``enumerators``).
+
+    A slicer that shares no key with the fact leaves it whole, as on a report page.
+    """
+    for slicer, rows in chosen.items():
+        keys = SLICER_KEYS[slicer]
+        if set(keys) <= set(fact.columns):
+            fact = fact.join(rows.select(*keys).distinct(), keys, "left_semi")
+    return fact if where is None else fact.where(where)
+
+
 _STATUS_SORT = {"behind": 1, "not_started": 2, "on_track": 3, "met": 4, "no_quota": 5}
 
 
-def quota_measures(fact: DataFrame) -> DataFrame:
-    """Quota measure pack per project."""
-    agg = fact.groupBy("project_name").agg(
+def quota_measures(fact: DataFrame, by: Sequence[str] = ("project_name",)) -> DataFrame:
+    """Quota measure pack per group of ``by``; one row for everything where that is empty."""
+    agg = fact.groupBy(*by).agg(
         _zero("quota_target").alias("total_quota"), _zero("achieved_submissions").alias("achieved"),
         _zero("approved_submissions").alias("approved"), _zero("rejected_submissions").alias("rejected"),
         _zero("pending_or_unknown_submissions").alias("pending_or_unknown"),
@@ -260,65 +285,66 @@ def quota_measures(fact: DataFrame) -> DataFrame:
     shown = F.format_string("%.1f%%", F.round(exact_rate, 1).cast("double"))
     label = F.concat(F.coalesce(F.when(exact_rate.isNotNull(), shown), F.lit("")), F.lit(" of quota achieved"))
     return agg.select(
-        "project_name", "total_quota", "achieved", "approved", "rejected", "pending_or_unknown",
+        *by, "total_quota", "achieved", "approved", "rejected", "pending_or_unknown",
         "remaining_to_quota", rate.cast("double").alias("achievement_rate"),
         F.when(F.col("achieved") != 0, F.col("approved") / F.col("achieved")).cast("double").alias("approval_rate"),
         "states_behind", status_sort.cast("int").alias("quota_status_sort"), label.alias("completion_label"))
 
 
-def quota_gap_rank(fact: DataFrame) -> DataFrame:
-    """Dense rank of states by summed remaining quota, largest first, per project."""
-    g = fact.groupBy("project_name", "state_name").agg(_zero("remaining_to_quota").alias("gap"))
-    w = Window.partitionBy("project_name").orderBy(F.col("gap").desc())
-    return g.select("project_name", "state_name", "gap", F.dense_rank().over(w).alias("gap_rank"))
+def quota_gap_rank(fact: DataFrame, by: Sequence[str] = ("project_name",)) -> DataFrame:
+    """Dense rank of the states in ``fact`` by summed remaining quota, largest first, within each
+    group of ``by``. States that slicers remove take no rank."""
+    g = fact.groupBy(*by, "state_name").agg(_zero("remaining_to_quota").alias("gap"))
+    w = Window.partitionBy(*by).orderBy(F.col("gap").desc())
+    return g.select(*by, "state_name", "gap", F.dense_rank().over(w).alias("gap_rank"))
 
 
-def project_measures(dim: DataFrame) -> DataFrame:
-    return dim.agg(
+def project_measures(dim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return dim.groupBy(*by).agg(
         F.count_if(F.col("total_submissions") > 0).alias("loaded_projects"), F.count("*").alias("active_projects"),
         _zero("total_qc_flags").alias("total_qc_flags"), _zero("critical_qc_flags").alias("critical_qc_flags"),
         _zero("high_qc_flags").alias("high_qc_flags"),
         F.avg(F.col("flagged_submission_rate_pct").cast("double")).alias("flagged_rate_pct"))
 
 
-def daily_measures(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("project_name", "submission_date").agg(
+def daily_measures(fact: DataFrame, by: Sequence[str] = ("project_name", "submission_date")) -> DataFrame:
+    return fact.groupBy(*by).agg(
         _zero("total_submissions").alias("daily_submissions"), _zero("approved_submissions").alias("daily_approved"),
         _zero("rejected_submissions").alias("daily_rejected"))
 
 
-def duplicate_measures(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("project_name").agg(
+def duplicate_measures(fact: DataFrame, by: Sequence[str] = ("project_name",)) -> DataFrame:
+    return fact.groupBy(*by).agg(
         _zero("duplicate_count").alias("duplicate_count"),
         F.countDistinct("respondent_reference").alias("duplicated_respondents"),
         F.count_if(F.col("duplicate_severity") == "critical").alias("critical_rows"),
         F.countDistinct("enumerator_names").alias("enumerators_with_duplicates"))
 
 
-def enumerator_measures(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("project_name").agg(
+def enumerator_measures(fact: DataFrame, by: Sequence[str] = ("project_name",)) -> DataFrame:
+    return fact.groupBy(*by).agg(
         F.countDistinct("enumerator_name").alias("enumerator_count"),
         F.avg(F.col("quality_score").cast("double")).alias("avg_quality_score"),
         F.count_if(F.col("quality_band").isin(*REVIEW_BANDS)).alias("needing_review"),
         F.avg(F.col("flag_rate").cast("double")).alias("avg_flag_rate"))
 
 
-def regional_measures(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("project_name").agg(
+def regional_measures(fact: DataFrame, by: Sequence[str] = ("project_name",)) -> DataFrame:
+    return fact.groupBy(*by).agg(
         F.countDistinct("state_name").alias("states_with_submissions"),
         (F.avg(F.col("approval_rate_pct").cast("double")) / 100).alias("avg_approval_rate"),
         F.count_if(F.col("approval_band").isin(*REVIEW_BANDS)).alias("states_needing_review"))
 
 
-def sync_measures(fact: DataFrame) -> DataFrame:
-    return fact.agg(
+def sync_measures(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return fact.groupBy(*by).agg(
         F.count_if(F.col("is_sla_breached")).alias("breaches"),
         F.count_if(F.col("sync_status") == "failed").alias("failures"),
         F.avg(F.col("minutes_since_last_success").cast("double")).alias("avg_minutes_since_sync"))
 
 
-def risk_measures(risk: DataFrame) -> DataFrame:
-    agg = risk.agg(
+def risk_measures(risk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    agg = risk.groupBy(*by).agg(
         F.max("operational_risk_score").cast("int").alias("max_risk_score"),
         F.count_if(F.col("operational_risk_band").isin("critical", "high")).alias("high_risk_projects"),
         F.count_if(F.col("operational_risk_band") != "healthy").alias("projects_needing_attention"))

@@ -256,6 +256,11 @@ def value_counts(spark: SparkSession, root: str) -> DataFrame:
     return T.value_counts(Warehouse(spark, root).table("appraisal_responses"), "region")
 
 
+def busiest_devices(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The devices that sent most appraisal interviews, to find shared or scripted ones."""
+    return T.top_values(Warehouse(spark, root).table("appraisal_responses"), "deviceid", k)
+
+
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """A deterministic hash key per sample-frame row."""
     sf = Warehouse(spark, root).table("sample_frame")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fieldstack.operators import marts, quality
+from fieldstack.operators.assertions import row_differences
 from fieldstack.operators.common import union_all
 from fieldstack.plans.loading import check_forms
 from fieldstack.session import scratch_dir, stored
@@ -121,6 +122,16 @@ def append_new_flags(spark: SparkSession, root: str, out: str | None = None) ->
                     (F.coalesce("existing", z) + F.coalesce("appended", z)).alias("total"))
 
 
+def flag_log_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Where the flag log and today's answers disagree: ``logged_only`` flags that no check finds
+    any more, as after a correction, and ``found_only`` ones that aren't logged yet."""
+    wh = Warehouse(spark, root)
+    columns = ["submission_uuid", "client_schema", "form_id", "flag_type", "severity"]
+    logged, found = (df.select(*columns).distinct() for df in (wh.table("flag_log"), findings(wh)))
+    sides = F.when(F.col("side") == "a_only", "logged_only").otherwise("found_only")
+    return row_differences(logged, stored(found, "findings")).select(*columns, sides.alias("side"))
+
+
 def enumerator_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per form and enumerator: submissions, logged flags by severity and a 0-100 score, stored
     with their time under ``out`` (by default a fresh folder under the checkpoint folder)."""

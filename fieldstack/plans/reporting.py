@@ -5,6 +5,8 @@ Each job builds only the part of the reporting layer it needs (see ``layer``).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fieldstack.operators import conform, marts, reports
@@ -244,7 +246,7 @@ def project_detail_cards(spark: SparkSession, root: str) -> DataFrame:
     L = _layer(spark, root)
     ids = [fid for fid, _schema, _client, _df in L.active]
     return reports.project_detail_cards(L.active_forms, L.quota, L.ach, L.daily, L.dups, L.board, L.summary,
-                                        form_ids=ids)
+                                        L.regional, form_ids=ids)
 
 
 def status_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -252,40 +254,73 @@ def status_mix(spark: SparkSession, root: str) -> DataFrame:
     return reports.status_mix(L.active_forms, L.daily)
 
 
-def quota_measures(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quota_measures(_layer(spark, root).fact_state_quota)
+#: Tables whose rows a report page's slicers choose from.
+SLICERS = {"projects": "dim_project", "states": "dim_state", "enumerators": "dim_enumerator"}
+
+
+def _measured(spark: SparkSession, root: str, table: str, pack: Callable[..., DataFrame], by: Sequence[str],
+              where: str | None, slicers: dict[str, str]) -> DataFrame:
+    """A measure pack over the rows of ``table`` that meet ``where`` (a condition on its columns)
+    and the slicers: conditions on the columns of the ``projects``, ``states`` or ``enumerators``
+    table, for example ``projects="sync_status = 'failed'"``."""
+    L = _layer(spark, root)
+    chosen = {name: getattr(L, SLICERS[name]).where(condition).withColumnRenamed("enumerator_key", "enumerator_id")
+              for name, condition in slicers.items()}
+    return pack(reports.sliced(getattr(L, table), where, **chosen), by)
+
+
+def quota_measures(spark: SparkSession, root: str, by: Sequence[str] = ("project_name",),
+                   where: str | None = None, **slicers: str) -> DataFrame:
+    """Quota sums, rates and states behind."""
+    return _measured(spark, root, "fact_state_quota", reports.quota_measures, by, where, slicers)
 
 
-def quota_gap_rank(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quota_gap_rank(_layer(spark, root).fact_state_quota)
+def quota_gap_rank(spark: SparkSession, root: str, by: Sequence[str] = ("project_name",),
+                   where: str | None = None, **slicers: str) -> DataFrame:
+    """The selected states ranked by what is missing to their quota."""
+    return _measured(spark, root, "fact_state_quota", reports.quota_gap_rank, by, where, slicers)
 
 
-def project_measures(spark: SparkSession, root: str) -> DataFrame:
-    return reports.project_measures(_layer(spark, root).dim_project)
+def project_measures(spark: SparkSession, root: str, by: Sequence[str] = (),
+                     where: str | None = None, **slicers: str) -> DataFrame:
+    """Loaded and active projects, their flags and mean flagged share."""
+    return _measured(spark, root, "dim_project", reports.project_measures, by, where, slicers)
 
 
-def daily_measures(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_measures(_layer(spark, root).fact_project_daily)
+def daily_measures(spark: SparkSession, root: str, by: Sequence[str] = ("project_name", "submission_date"),
+                   where: str | None = None, **slicers: str) -> DataFrame:
+    """Submissions, approvals and rejections."""
+    return _measured(spark, root, "fact_project_daily", reports.daily_measures, by, where, slicers)
 
 
-def duplicate_measures(spark: SparkSession, root: str) -> DataFrame:
-    return reports.duplicate_measures(_layer(spark, root).fact_duplicates)
+def duplicate_measures(spark: SparkSession, root: str, by: Sequence[str] = ("project_name",),
+                       where: str | None = None, **slicers: str) -> DataFrame:
+    """Duplicate submissions and the respondents and enumerators they concern."""
+    return _measured(spark, root, "fact_duplicates", reports.duplicate_measures, by, where, slicers)
 
 
-def enumerator_measures(spark: SparkSession, root: str) -> DataFrame:
-    return reports.enumerator_measures(_layer(spark, root).fact_enumerator)
+def enumerator_measures(spark: SparkSession, root: str, by: Sequence[str] = ("project_name",),
+                        where: str | None = None, **slicers: str) -> DataFrame:
+    """Enumerators, their mean score and flag rate, and how many need review."""
+    return _measured(spark, root, "fact_enumerator", reports.enumerator_measures, by, where, slicers)
 
 
-def regional_measures(spark: SparkSession, root: str) -> DataFrame:
-    return reports.regional_measures(_layer(spark, root).fact_regional)
+def regional_measures(spark: SparkSession, root: str, by: Sequence[str] = ("project_name",),
+                      where: str | None = None, **slicers: str) -> DataFrame:
+    """States with submissions, their mean approval and how many need review."""
+    return _measured(spark, root, "fact_regional", reports.regional_measures, by, where, slicers)
 
 
-def sync_measures(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sync_measures(_layer(spark, root).fact_sync)
+def sync_measures(spark: SparkSession, root: str, by: Sequence[str] = (),
+                  where: str | None = None, **slicers: str) -> DataFrame:
+    """Late and failed syncs and the mean time since the last good one."""
+    return _measured(spark, root, "fact_sync", reports.sync_measures, by, where, slicers)
 
 
-def risk_measures(spark: SparkSession, root: str) -> DataFrame:
-    return reports.risk_measures(_layer(spark, root).risk)
+def risk_measures(spark: SparkSession, root: str, by: Sequence[str] = (),
+                  where: str | None = None, **slicers: str) -> DataFrame:
+    """Highest risk score, its label and the projects at risk."""
+    return _measured(spark, root, "risk", reports.risk_measures, by, where, slicers)
 
 
 # ------------------------------------------------------------------ whole layer
