@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from fieldstack.llm.words import Words, slices, split_words
 
-#: Words of the shortest tile; items with fewer than twice as many words are too common to test.
+#: Words of the shortest tile. Items with fewer words are phrases of everyday text and aren't searched
+#: for; those with fewer than twice as many count only as one run of all their words.
 MIN_TILE = 5
+#: Scripts that put no space between words; each of their characters counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 #: Share of an item's words that tiles must cover.
 MIN_COVERAGE = 0.5
 #: Characters of test items that are sent to the executors at a time.
@@ -39,8 +42,8 @@ class Items:
 
     @staticmethod
     def of(ids: list, texts: list) -> Items:
-        found = _hashed(split_words(pa.array(texts, pa.string())))
-        pairs = [(i, w) for i, w in zip(ids, found) if len(w) >= 2 * MIN_TILE]
+        found = _hashed(_split(pa.array(texts, pa.string())))
+        pairs = [(i, w) for i, w in zip(ids, found) if len(w) >= MIN_TILE]
         runs = [rolling(w, MIN_TILE) for _, w in pairs]
         seeds = np.concatenate([np.zeros(0, np.uint64), *runs])
         owners = np.repeat(np.arange(len(runs)), [len(r) for r in runs]).astype(np.int64)
@@ -55,7 +58,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, min_coverage: floa
     """One row per document and test item found in it: ``doc_id``, ``item_id``, ``coverage``
     (share of the item's words in tiles) and ``n_tiles``. Documents without a leak have no row.
 
-    Words are compared without case and punctuation. Null and empty texts match nothing;
+    Words are compared without case and punctuation; characters of scripts without spaces are
+    words of their own. Items of fewer than ten words must occur as one run. Null and empty texts match nothing;
     repeated documents or items repeat their rows. Items are searched in blocks of bounded
     size, every block against all documents.
     """
@@ -86,7 +90,7 @@ def _search(docs: DataFrame, block: DataFrame, min_coverage: float) -> DataFrame
         items = shared.value
         for batch in slices(batches):
             found = [(batch["doc_id"][at].as_py(), items.ids[item], covered, tiles)
-                     for at, item, covered, tiles in leaks(split_words(batch["text"]), items, min_coverage)]
+                     for at, item, covered, tiles in leaks(_split(batch["text"]), items, min_coverage)]
             if found:
                 yield pa.RecordBatch.from_pylist(
                     [dict(zip(("doc_id", "item_id", "coverage", "n_tiles"), x)) for x in found],
@@ -119,15 +123,16 @@ def leaks(words: Words, items: Items, min_coverage: float) -> Iterator[tuple[int
             continue
         at, item = int(part[0, 0]), int(part[1, 0])
         own = items.words[item]
+        needed = (min_coverage if len(own) >= 2 * MIN_TILE else 1) * len(own)
         reach = np.zeros(len(own), bool)
         for k in range(MIN_TILE):
             reach[part[2] + k] = True
-        if reach.sum() < min_coverage * len(own):
+        if reach.sum() < needed:
             continue
         tiles = tile(own, hashes[starts[at]:starts[at + 1]])
-        covered = sum(n for _, _, n in tiles) / len(own)
-        if covered >= min_coverage:
-            yield at, item, covered, len(tiles)
+        covered = sum(n for _, _, n in tiles)
+        if covered >= needed:
+            yield at, item, covered / len(own), len(tiles)
 
 
 def tile(item: np.ndarray, text: np.ndarray, least: int = MIN_TILE) -> list[tuple[int, int, int]]:
@@ -201,6 +206,11 @@ def rolling(words: np.ndarray, length: int) -> np.ndarray:
             size, power = size * 2, power * power
 
 
+def _split(texts: pa.Array) -> Words:
+    """The words of every text, with the characters of unspaced scripts apart."""
+    return split_words(pc.replace_substring_regex(texts, UNSPACED, r" \1 "))
+
+
 def _plain(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words without punctuation (words of marks only drop out), and where
     the words of each text start."""

@@ -124,6 +124,16 @@ def test_reordered_test_items_are_found(spark):
     assert decontaminate.contaminated_documents(docs, items.where("item_id > 1")).count() == 0
 
 
+def test_short_and_unspaced_test_items_are_found(spark):
+    items = spark.createDataFrame([(1, "Which gas do green plants take up?"), (2, "植物在光合作用中吸收哪一种气体？"), (3, "true or false")],
+                                  "item_id int, text string")
+    docs = table(spark, ["He asked: which gas do green plants take up -- and why?", "问题：植物在光合作用中吸收哪一种气体？请回答。",
+                         "which gas do green animals take up, true or false", "which gas do green plants need to take up",
+                         "植物的种类很多，气体也是。"])
+    got = decontaminate.contaminated_documents(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in got} == {(0, 1, 1.0), (1, 2, 1.0)}
+
+
 def test_pieces_spell_their_text(spark):
     import sentencepiece
     path = model_path()
