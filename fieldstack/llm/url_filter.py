@@ -63,12 +63,29 @@ def _targets() -> list[Column]:
     href = F.regexp_extract(F.regexp_extract("html", _LINK, 0), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     forward = F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
 
-    def absolute(link: Column) -> Column:
-        site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-        return address_of(F.when(link.startswith("//"), F.concat(F.lit("http:"), link))
-                          .when(link.startswith("/"), F.concat(site, link)).otherwise(link))
-
-    return [absolute(href).alias("canonical"), absolute(forward).alias("refresh")]
+    return [address_of(absolute(F.col("url"), link)).alias(name) for name, link in (("canonical", href), ("refresh", forward))]
+
+
+def absolute(url: Column, link: Column) -> Column:
+    """The address that ``link`` means on the page at ``url``, as a browser resolves it; null
+    for an empty link or one without a page's address to start from."""
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.concat(F.regexp_extract(path_of(url), r"(?s)^(.*)/", 1), F.lit("/"))
+    full = (F.when(link == "", None).when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+            .when(site == "", None)
+            .when(link.startswith("/"), F.concat(site, link))
+            .when(link.startswith("?"), F.concat(site, path_of(url), link))
+            .when(link.startswith("#"), url)
+            .otherwise(F.concat(site, folder, link)))
+    # "." is the folder itself and ".." the one above it; nothing is above the site.
+    path = path_of(full)
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    start = F.regexp_extract(full, r"(?s)^.*?://[^/?#]*", 0)
+    tidy = F.concat(start, F.array_join(steps, "/"), full.substr(F.length(start) + F.length(path) + 1, F.length(full)))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), tidy).otherwise(full)
 
 
 def _best_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:

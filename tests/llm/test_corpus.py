@@ -81,6 +81,9 @@ def test_boilerplate_lines_go(spark):
     docs = table(spark, texts).withColumn("source", F.lit("h"))
     kept = {r.doc_id: r.text for r in line_quality.clean_documents(docs, line_documents=5).collect()}
     assert kept == {i: prose(i, 60) for i in range(8)}
+    clash = docs.withColumns({"_id": F.lit(1), "_hash": F.lit(2), "boilerplate": F.lit("x"), "text_hash": F.lit(3)})
+    again = line_quality.clean_documents(clash, line_documents=5)
+    assert again.columns == clash.columns and {r.doc_id: r.text for r in again.collect()} == kept
 
 
 def test_pages_that_are_mainly_template_are_rejected(spark):
@@ -185,6 +188,23 @@ def test_url_rules_and_aliases(spark):
     assert verdicts([("good.net", "/", "allow")])[2][3] == "allow"
 
 
+def test_links_are_resolved_like_in_a_browser(spark):
+    page = "https://www.a.org/x/y/page.html?q=1#top"
+    links = ["other.html", "./other.html", "../up", "../../../up?n=../1", "?id=3", "#part", "/root", "//b.net/c", "http://b.net/c",
+             "mailto:someone", "", "a?u=http://c.net/"]
+    rows = [(page, link) for link in links] + [(None, "other.html"), ("no scheme", "other.html"), ("http://a.org", "p"), (page, None)]
+    df = spark.createDataFrame(rows, "url string, link string")
+    got = [r[0] for r in df.select(url_filter.address_of(url_filter.absolute(F.col("url"), F.col("link")))).collect()]
+    assert got == ["a.org/x/y/other.html", "a.org/x/y/other.html", "a.org/x/up", "a.org/up?n=../1", "a.org/x/y/page.html?id=3",
+                   "a.org/x/y/page.html?q=1", "a.org/root", "b.net/c", "b.net/c", None, None, "a.org/x/y/a?u=http://c.net/",
+                   None, None, "a.org/p", None]
+    link = '<link rel="canonical" href="{}">'
+    pages = spark.createDataFrame([(1, "http://a.org/bad/1", None), (2, "http://a.org/b/2?p=1", link.format("../bad/1"))],
+                                  "page_id long, url string, html string")
+    rules = spark.createDataFrame([("a.org", "/bad", "block")], url_filter.RULES)
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules).collect()} == {1: "block", 2: "block"}
+
+
 def test_archives_round_trip(spark):
     big = "é\r\n\r\nWARC/1.1\r\n" * 9_000  # holds the separator of records
     pages = {1: "same" * 300, 2: "same" * 300, 3: big, 4: None, 5: "small", 6: "small"}
