@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from fieldstack.functions import quote
 from fieldstack.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,13 +41,14 @@ def clean_documents(docs: DataFrame, host: str = "source", line_documents: int =
     verdicts, frequent = _judged(docs, host, line_documents, min_left)
     verdicts = verdicts.where("kept").select("doc_id", "text_hash").distinct()
     lines = frequent.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("boilerplate"))
-    good = (verdicts.join(lines, ["doc_id", "text_hash"], "left")
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "boilerplate"))
-    kept = docs.join(good, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
-    cleaned = F.array_join(F.filter(F.split("text", "\n"),
+    good = verdicts.join(lines, ["doc_id", "text_hash"], "left")
+    # Packed, the columns of documents can't clash with those of the verdicts.
+    packed = docs.select(F.struct(*[F.col(quote(c)) for c in docs.columns]).alias("row"))
+    kept = packed.join(good, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash")))
+    cleaned = F.array_join(F.filter(F.split("row.text", "\n"),
                                     lambda x: ~F.array_contains("boilerplate", _line_hash(x))), "\n")
-    text = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(cleaned)
-    return kept.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    text = F.when(F.col("boilerplate").isNull(), F.col("row.text")).otherwise(cleaned)
+    return kept.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def _line_hash(line: Column) -> Column:

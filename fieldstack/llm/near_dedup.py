@@ -47,10 +47,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``percent`` / 100, directly or through other documents.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row per
-    distinct ``doc_id``: ``n_shingles`` (distinct runs of ``width`` words; a shorter text is
+    row with an id: ``doc_id``, ``n_shingles`` (distinct runs of ``width`` words; a shorter text is
     one run), ``component_id`` (smallest id of the class) and ``kept`` (whether it is that
     document). Null, empty and wordless texts have no shingles and stand alone; rows with a
-    null id are left out, and rows repeating an id count once (the largest text).
+    null id are left out, and repeated rows repeat their result.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     sets = stored(docs.mapInArrow(lambda b: _sketches(b, width, percent),

@@ -273,22 +273,23 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = 0.0, see
     place in the text."""
     docs = docs.drop("piece_ids")
     model = docs.sparkSession.sparkContext.broadcast(_codec(docs.sparkSession, model_path))
+    draw = max(docs.columns, key=len) + "_draw"  # a name that no column has
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.load(model.value, dropout)
         for batch in slices(batches, chars=AT_ONCE):
-            ids = codec.encode(batch["text"].to_pylist(), batch["_key"].to_numpy().view(np.uint64))
+            ids = codec.encode(batch["text"].to_pylist(), batch[draw].to_numpy().view(np.uint64))
             sizes = [0 if x is None else len(x) for x in ids]
             flat = np.concatenate([np.zeros(0, np.int32), *[x for x in ids if x is not None]])
             starts = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
                               mask=np.array([x is None for x in ids] + [False]))
-            rest = batch.select([c for c in batch.schema.names if c != "_key"])
+            rest = batch.select([c for c in batch.schema.names if c != draw])
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.ListArray.from_arrays(starts, pa.array(flat))],
                                              [*rest.schema.names, "piece_ids"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "piece_ids array<int>"])
     key = F.xxhash64(F.lit(seed), "doc_id" if "doc_id" in docs.columns else "text")
-    return docs.withColumn("_key", key).mapInArrow(run, schema)
+    return docs.withColumn(draw, key).mapInArrow(run, schema)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
