@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fieldstack.functions import quote
+from fieldstack.operators.common import bounded_broadcast
 from fieldstack.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -104,9 +105,12 @@ def _judged(docs: DataFrame, host: str, line_documents: int, min_left: float) ->
 
 
 def _shared(lines: DataFrame, by: str, limit: int) -> DataFrame:
-    """Lines that more than ``limit`` different values of ``by`` have on one host."""
-    return (lines.select("host", "line", by).distinct().groupBy("host", "line").count()
-            .where(F.col("count") > limit).select("host", "line"))
+    """Lines that more than ``limit`` different values of ``by`` have on one host. They are few, so
+    they are sent to all tasks if their checked number allows it: a line that fills a host then
+    stays spread over the tasks that hold its documents."""
+    frequent = (lines.select("host", "line", by).distinct().groupBy("host", "line").count()
+                .where(F.col("count") > limit).select("host", "line"))
+    return bounded_broadcast(stored(frequent, "frequent-lines"))
 
 
 def _runs() -> Column:
