@@ -78,9 +78,10 @@ def parse_files(files: DataFrame) -> DataFrame:
     ``files`` needs file_id, file_name, content, received_at and ``_delim``.
     """
     recs = spread(files).withColumn("_recs", split_records(F.col("content"), F.col("_delim")))
-    header = F.transform(F.col("_recs")[0], lambda h: clean_header(h))
+    first = F.get("_recs", F.lit(0))  # NULL for a file without records
+    header = F.transform(first, lambda h: clean_header(h))
     data = F.slice(F.col("_recs"), 2, 1 << 30)
-    n_cols = F.coalesce(F.size(F.col("_recs")[0]), F.lit(0))
+    n_cols = F.coalesce(F.size(first), F.lit(0))
     n_rows = F.greatest(F.size("_recs") - 1, F.lit(0))
     error = F.when(n_rows == 0, "no_rows").when(n_cols < 2, "too_few_columns")
     return recs.select("file_id", "file_name", "received_at", F.coalesce(header, F.array().cast("array<string>")).alias("header"),

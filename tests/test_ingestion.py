@@ -154,6 +154,25 @@ def test_odd_uploads_keep_their_cells(spark):
     assert cells[1, 2]["a"] == long and cells[2, 1] == {"a": "open", "b": ""}
 
 
+def test_stream_goes_on_after_files_without_any_text(spark):
+    """Empty uploads, alone in their tasks, are rejected; the stream goes on."""
+    root = tempfile.mkdtemp(prefix="run-uploads-")
+    rows = [(1, "incoming/f/a.csv", "a,b\n1,2\n", T0), (2, "incoming/f/b.csv", "", T0), (3, "incoming/f/c.tsv", "\n\n", T0)]
+    files = spark.createDataFrame(rows, "file_id bigint, file_name string, content string, received_at timestamp")
+    files.write.parquet(f"{root}/upload_files.parquet")
+    found = ingest_streams.stream_uploaded_files(spark, root).collect()
+    assert {r.file_id: (r.table_name, r.status, r.row_count) for r in found} == {
+        1: ("a", "success", 1), 2: (None, "failed", 0), 3: (None, "failed", 0)}
+
+
+def test_quota_sheets_without_any_text_have_no_rows(spark):
+    root = tempfile.mkdtemp(prefix="run-quotas-")
+    spark.createDataFrame([(1, "quotas/q.csv", "", T0)], "file_id bigint, file_name string, content string, received_at timestamp") \
+        .write.parquet(f"{root}/upload_files.parquet")
+    registry(spark).write.parquet(f"{root}/registered_forms.parquet")
+    assert ingestion.clean_quota_rows(spark, root).collect() == []
+
+
 def test_absurd_numbers_and_bare_times_are_null(spark):
     from fieldstack.functions import parse_iso_ts, to_number
     texts = ["1e999", "12.5", "10:15", "2026", "2026-03-01T10:00:00Z"]
