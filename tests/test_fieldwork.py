@@ -80,6 +80,12 @@ def test_copies_match_all_pairs(spark, width, needed):
     assert {r.submission_uuid: r.copies for r in found.collect()} == {k: n for k, n in expected.items() if n}
 
 
+def test_digests_of_answers_are_small(spark):
+    df = spark.createDataFrame([("s", "w", *"abcdefg")], "submission_uuid string, who string, " + ", ".join(f"q{i} string" for i in range(7)))
+    row = fieldwork.comparable_answers(df, "who", [f"q{i}" for i in range(7)]).first()
+    assert {len(d) for d in (row.answers, *row.but_one)} == {16} and len({bytes(d) for d in (row.answers, *row.but_one)}) == 8
+
+
 def test_quota_forecast(spark):
     subs = spark.createDataFrame(
         [("f", " A  b", dt.date(2026, 6, 22))] * 2 + [("f", "a B", dt.date(2026, 6, 21)), ("f", "met", None), ("f", "late", None)],
