@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fieldstack.functions import quote
+from fieldstack.sources.commits import BUCKET, bucket_of
 from fieldstack.sources.payloads import KEY_FIELD, is_list, is_object, variant_text
 
 #: Stored name of the export key.
@@ -157,12 +158,15 @@ def batch_candidates(long: DataFrame, per_request: bool = True) -> DataFrame:
         "form_id", KEY_COLUMN, "field", "value", "_order")
 
 
-def reduce_candidates(cands: DataFrame) -> DataFrame:
+def reduce_candidates(cands: DataFrame, buckets: int = 0) -> DataFrame:
     """Latest candidate per (form, key, field); associative, so state from earlier
-    runs can be unioned in and reduced again."""
-    return cands.groupBy("form_id", KEY_COLUMN, "field").agg(
-        F.max_by(F.struct("value", "_order"), "_order").alias("_w")).select(
-        "form_id", KEY_COLUMN, "field", F.col("_w.value").alias("value"), F.col("_w._order").alias("_order"))
+    runs can be unioned in and reduced again. With ``buckets``, the rows come with their
+    BUCKET and lie bucket by bucket, ready to be written."""
+    place = [BUCKET] if buckets else []
+    if buckets:
+        cands = cands.withColumn(BUCKET, bucket_of(KEY_COLUMN, buckets)).repartition(BUCKET)
+    return cands.groupBy(*place, "form_id", KEY_COLUMN, "field").agg(F.max(F.struct("_order", "value")).alias("_w")).select(
+        "form_id", KEY_COLUMN, "field", F.col("_w.value").alias("value"), F.col("_w._order").alias("_order"), *place)
 
 
 def storable_names(columns: list[str], fields: list[str]) -> dict[str, str]:
@@ -178,7 +182,7 @@ def storable_names(columns: list[str], fields: list[str]) -> dict[str, str]:
 
 
 def merge_into(stored: DataFrame, winners: DataFrame, fields: list[str], as_of: Column,
-               touched_column: str = "updated_at") -> DataFrame:
+               touched_column: str = "updated_at", buckets: int = 0) -> DataFrame:
     """Apply winning field values to a stored table keyed by submission_uuid.
 
     Fields the batch carried overwrite (NULL included); other columns keep stored
@@ -186,9 +190,8 @@ def merge_into(stored: DataFrame, winners: DataFrame, fields: list[str], as_of:
     ``fields`` (distinct field names, read from the schema side on the driver) fixes
     the pivot's columns.
 
-    The stored table is never shuffled for the merge: it is joined (inner and anti)
-    against the batch, which adaptive execution broadcasts when the batch is small;
-    new keys are found among the batch's keys only.
+    With ``buckets``, the rows come with their BUCKET and lie bucket by bucket, ready to be
+    written: they are shuffled once for the merge and the write.
     """
     names = storable_names(stored.columns, fields)
     renamed = {f: n for f, n in names.items() if f != n}
@@ -197,47 +200,50 @@ def merge_into(stored: DataFrame, winners: DataFrame, fields: list[str], as_of:
     fields = list(names.values())
     wide = (winners.groupBy(KEY_COLUMN).pivot("field", fields)
             .agg(F.first(F.struct(F.col("value").alias("v")))))
-    idx = {f: i for i, f in enumerate(fields)}
-    b = wide.select(F.col(KEY_COLUMN).alias("_bkey"), *[F.col(quote(f)).alias(f"_b_{i}") for i, f in enumerate(fields)])
+    idx = {f: f"_{i}" for i, f in enumerate(fields)}
+    batch = wide.select(F.struct(F.col(KEY_COLUMN).alias("key"), *[F.col(quote(f)).alias(i) for f, i in idx.items()]).alias("_b"))
+    old = stored.select(F.struct(*[F.col(quote(c)) for c in stored.columns]).alias("_s"))
+    rows = _paired_by_bucket(old, batch, buckets) if buckets else _paired(old, batch)
+    s, b, types = F.col("_s"), F.col("_b"), dict(stored.dtypes)
+
+    def merged(c: str) -> Column:
+        if c == touched_column:
+            return F.when(b.isNotNull(), as_of.cast(types[c])).otherwise(s[c])
+        if c in idx:
+            return F.when(b[idx[c]].isNotNull(), b[idx[c]]["v"].try_cast(types[c])).otherwise(s[c])
+        return s[c]
+
+    out = [F.coalesce(s[KEY_COLUMN], b["key"]).alias(KEY_COLUMN), *[merged(c).alias(c) for c in stored.columns if c != KEY_COLUMN]]
+    out += [b[idx[f]]["v"].alias(f) for f in sorted(set(fields) - set(stored.columns))]
+    if touched_column not in stored.columns:
+        out.append(F.when(b.isNotNull(), as_of).alias(touched_column))
+    return rows.select(*out, *([BUCKET] if buckets else []))
+
+
+def _paired(old: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows (``_s``) with what the batch has for their key (``_b``), and the batch's new
+    keys. A small batch is broadcast, so that the stored table isn't shuffled."""
     # The batch feeds three joins: store it once (reliable checkpoint, lineage cut)
     # so it is computed once and its real size guides the join strategy.
     from fieldstack.session import checkpoint_dir
-    checkpoint_dir(stored.sparkSession)
-    b = b.checkpoint(eager=True)
-    types = dict(stored.dtypes)
-    new_fields = sorted(set(fields) - set(stored.columns))
-
-    def merged_row(src: str | None) -> list[Column]:
-        """Output columns for rows from the stored table (src='s') or new keys (None)."""
-        def stored_col(c):
-            return F.col(f"s.{quote(c)}") if src else F.lit(None).cast(types[c])
-        out = [(F.col(f"s.{KEY_COLUMN}") if src else F.col("_bkey")).alias(KEY_COLUMN)]
-        for c in stored.columns:
-            if c == KEY_COLUMN:
-                continue
-            if c == touched_column:
-                out.append(as_of.cast(types[c]).alias(c))
-            elif c in idx:
-                bv = F.col(f"_b_{idx[c]}")
-                out.append(F.when(bv.isNotNull(), bv["v"].try_cast(types[c])).otherwise(stored_col(c)).alias(c))
-            else:
-                out.append(stored_col(c).alias(c))
-        out += [F.col(f"_b_{idx[f]}")["v"].alias(f) for f in new_fields]
-        if touched_column not in stored.columns:
-            out.append(as_of.alias(touched_column))
-        return out
-
-    s = stored.alias("s")
-    updated = s.join(b, F.col(f"s.{KEY_COLUMN}") == F.col("_bkey"), "inner").select(*merged_row("s"))
-    untouched = s.join(b.select("_bkey"), F.col(f"s.{KEY_COLUMN}") == F.col("_bkey"), "left_anti")
-    untouched = untouched.select(
-        *[F.col(quote(c)) for c in stored.columns],
-        *[F.lit(None).cast("string").alias(f) for f in new_fields],
-        *([F.lit(None).cast("timestamp").alias(touched_column)] if touched_column not in stored.columns else []))
-    matched = s.join(b.select("_bkey"), F.col(f"s.{KEY_COLUMN}") == F.col("_bkey"), "left_semi").select(
-        F.col(KEY_COLUMN).alias("_mkey"))
-    inserted = b.join(matched, F.col("_bkey") == F.col("_mkey"), "left_anti").select(*merged_row(None))
-    return updated.unionByName(untouched).unionByName(inserted)
+    checkpoint_dir(old.sparkSession)
+    batch = batch.checkpoint(eager=True)
+    same = F.col(f"_s.{KEY_COLUMN}") == F.col("_b.key")
+    known = old.join(batch, same, "left_semi").select(F.col(f"_s.{KEY_COLUMN}").alias("_known"))
+    new = batch.join(known, F.col("_b.key") == F.col("_known"), "left_anti")
+    return old.join(batch, same, "left").unionByName(new, allowMissingColumns=True)
+
+
+def _paired_by_bucket(old: DataFrame, batch: DataFrame, buckets: int) -> DataFrame:
+    """The same pairs, brought together bucket by bucket."""
+    both = old.withColumn("_key", F.col(f"_s.{KEY_COLUMN}")).unionByName(
+        batch.withColumn("_key", F.col("_b.key")), allowMissingColumns=True)
+    both = both.withColumn(BUCKET, bucket_of("_key", buckets)).repartition(BUCKET)
+    key = Window.partitionBy(BUCKET, "_key")
+    both = both.withColumn("_known", F.max(F.col("_s").isNotNull()).over(key)).withColumn("_new", F.first("_b", ignorenulls=True).over(key))
+    has_key = F.col("_key").isNotNull()  # rows without a key match none
+    return both.where(F.col("_s").isNotNull() | ~(F.col("_known") & has_key)).select(
+        "_s", F.when(F.col("_s").isNull() | has_key, F.when(F.col("_s").isNull(), F.col("_b")).otherwise(F.col("_new"))).alias("_b"), BUCKET)
 
 
 def first_writes(children: DataFrame) -> DataFrame:

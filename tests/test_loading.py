@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from fieldstack.operators import marts
+from fieldstack.operators import ingest, marts
 from fieldstack.plans import ingestion, loading, qc
 from fieldstack.plans.ingestion import webhook_secret
 from fieldstack.plans.layer import ReportingLayer
@@ -136,3 +136,25 @@ def test_reports_after_partial_loads_equal_a_full_count(spark, sf0001, monkeypat
         assert "n" in kept.tallies.columns
         for mart, node in ((marts.project_daily, kept.daily), (marts.achievements, kept.ach)):
             assert sorted(map(str, node.collect())) == sorted(map(str, mart(kept.subs).collect()))
+
+
+@pytest.mark.parametrize("buckets", [0, 3])
+def test_a_merge_keeps_repeated_and_missing_keys(spark, buckets):
+    table = spark.createDataFrame([("a", "1", "x"), ("a", "2", "x"), (None, "3", "x"), ("b", "4", "x")], "submission_uuid string, q string, r string")
+    values = spark.createDataFrame([("a", "q", "9"), ("new", "q", "5"), (None, "q", "6")], "submission_uuid string, field string, value string")
+    merged = ingest.merge_into(table, values, ["q"], F.lit("2026-01-01").cast("timestamp"), buckets=buckets)
+    assert sorted((str(r.submission_uuid), r.q, str(r.r), r.updated_at is None) for r in merged.collect()) == [
+        ("None", "3", "x", True), ("None", "6", "None", False), ("a", "9", "x", False), ("a", "9", "x", False),
+        ("b", "4", "x", True), ("new", "5", "None", False)]
+
+
+def test_a_table_is_shuffled_once_to_be_merged_and_written(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        table = spark.range(50).select(F.col("id").cast("string").alias("submission_uuid"), F.lit("1").alias("q"))
+        values = spark.createDataFrame([("3", "q", "9")], "submission_uuid string, field string, value string")
+        merged = ingest.merge_into(table, values, ["q"], F.current_timestamp(), buckets=2)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning(_bucket") == 1 and "Join" not in plan
