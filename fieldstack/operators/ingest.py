@@ -158,6 +158,50 @@ def batch_candidates(long: DataFrame, per_request: bool = True) -> DataFrame:
         "form_id", KEY_COLUMN, "field", "value", "_order")
 
 
+def request_values(routed: DataFrame) -> DataFrame:
+    """What accepted requests bring: one row per request and key, whose ``values`` are the
+    candidates that ``batch_candidates`` gives for it as (field, value).
+
+    A request is one row, so its fields and the last item of each key are found within that row.
+    """
+    def texts(item: Column) -> Column:
+        fields = F.variant_get(item, "$", "map<string,variant>")
+        scalars = F.map_filter(fields, lambda _, v: ~is_list(v))
+        return F.struct(variant_text(F.variant_get(item, f"$.{KEY_FIELD}", "variant")).alias("key"),
+                        F.transform_values(scalars, lambda _, v: variant_text(v)).alias("fields"),
+                        F.map_contains_key(fields, F.lit("review_status")).alias("has_status"))
+
+    arrival = ["form_id", "request_id", "received_at"]
+    r = routed.where(F.col("outcome") == "accepted").select(*arrival, F.transform("items", texts).alias("_items"))
+    r = r.withColumn("_default", F.when(~F.exists("_items", lambda i: i["has_status"]), F.lit("unknown")))
+    r = r.withColumn("_keys", F.array_sort(F.filter(
+        F.transform("_items", lambda i, at: F.struct(i["key"].alias("key"), at.alias("at"), (F.size(i["fields"]) > 0).alias("filled"))),
+        lambda k: k["filled"] | F.col("_default").isNotNull())))
+    last = F.filter("_keys", lambda k, n: (n == F.size("_keys") - 1) | ~F.get("_keys", n + 1)["key"].eqNullSafe(k["key"]))
+    names = F.array_distinct(F.flatten(F.transform("_items", lambda i: F.map_keys(i["fields"]))))
+    names = F.array_except(names, F.array(F.lit(KEY_FIELD), F.lit(KEY_COLUMN)))
+    r = r.select(*arrival, "_default", names.alias("_names"), F.explode(F.transform(
+        last, lambda k: F.struct(k["key"].alias("key"), k["at"].alias("item_index"), F.get("_items", k["at"])["fields"].alias("fields")))).alias("_i"))
+    r = r.select(*arrival, "_default", "_names", "_i.*")
+    known = F.col("key").isNotNull()  # rows without a key match none
+    values = F.transform("_names", lambda n: F.struct(n.alias("field"), F.when(known, F.col("fields")[n]).alias("value")))
+    default = F.when(F.col("_default").isNotNull(), F.array(F.struct(
+        F.lit("review_status").alias("field"), F.when(known, F.col("_default")).alias("value"))))
+    return r.select("form_id", F.col("key").alias(KEY_COLUMN), item_order().alias("_order"),
+                    F.coalesce(F.concat(values, default), values).alias("values"))
+
+
+def reduce_requests(packed: DataFrame, buckets: int = 0) -> DataFrame:
+    """``reduce_candidates`` of what ``request_values`` found. Rows are shuffled once, with all
+    values of a submission together."""
+    if buckets:
+        packed = packed.withColumn(BUCKET, bucket_of(KEY_COLUMN, buckets)).repartition(BUCKET)
+    else:
+        packed = packed.repartition("form_id", KEY_COLUMN)
+    place = [BUCKET] if buckets else []
+    return _latest(packed.select(*place, "form_id", KEY_COLUMN, "_order", F.inline("values")), place)
+
+
 def reduce_candidates(cands: DataFrame, buckets: int = 0) -> DataFrame:
     """Latest candidate per (form, key, field); associative, so state from earlier
     runs can be unioned in and reduced again. With ``buckets``, the rows come with their
@@ -165,6 +209,10 @@ def reduce_candidates(cands: DataFrame, buckets: int = 0) -> DataFrame:
     place = [BUCKET] if buckets else []
     if buckets:
         cands = cands.withColumn(BUCKET, bucket_of(KEY_COLUMN, buckets)).repartition(BUCKET)
+    return _latest(cands, place)
+
+
+def _latest(cands: DataFrame, place: list[str]) -> DataFrame:
     return cands.groupBy(*place, "form_id", KEY_COLUMN, "field").agg(F.max(F.struct("_order", "value")).alias("_w")).select(
         "form_id", KEY_COLUMN, "field", F.col("_w.value").alias("value"), F.col("_w._order").alias("_order"), *place)
 

@@ -40,13 +40,13 @@ def merge_form(tables: CommittedTables, wh: Warehouse, spec: FormSpec, winners:
     touched = tables.touched(spec.table, winners, KEY)
     before = wh.table(spec.table) if touched is None else tables.read(spec.table, touched)
     fields = sorted(r["field"] for r in winners.select("field").distinct().collect())
-    buckets = tables.bucket_count(spec.table, touched, before.count() if touched is None else 0)
+    buckets = tables.bucket_count(spec.table, touched, before.count() if touched is None else 0, len(before.columns))
     merged = ingest.merge_into(before, winners.drop("form_id"), fields, wh.as_of_col(), buckets=buckets)
     rows = tables.replace(spec.table, merged, BUCKET, touched, buckets=buckets, placed=True)
     subs = conform.union_forms([(spec.form_id, spec.client_schema, rows)], wh.table("gps_boxes"))
     if subs is not None:
-        subs = subs.withColumn(BUCKET, bucket_of(KEY, buckets))
-        tables.replace(tally_table(spec.table), marts.tally(subs, BUCKET), BUCKET, touched, buckets=buckets)
+        subs = subs.withColumn(BUCKET, bucket_of(KEY, buckets)).repartition(BUCKET)
+        tables.replace(tally_table(spec.table), marts.tally(subs, BUCKET), BUCKET, touched, buckets=buckets, placed=True)
     return rows
 
 
@@ -62,14 +62,14 @@ def load_requests(spark: SparkSession, root: str, requests: DataFrame, out: str,
     if seen is not None:
         requests = requests.join(seen.select("request_id"), "request_id", "left_anti")
     routed = stored(payloads.route(requests, wh.table("registered_forms"), secret), "routed-requests")
-    items = stored(payloads.accepted_items(routed), "accepted-items")
-    values, current = _field_values(tables, items)
+    items = payloads.accepted_items(routed)
+    received = {r["form_id"]: r["fields"] for r in items.groupBy("form_id").agg(F.sum(F.size("fields")).alias("fields")).collect()}
+    values, current = _field_values(tables, ingest.request_values(routed), sum(received.values()))
     children = stored(ingest.first_writes(ingest.repeat_rows(items)), "repeat-rows")
     forms = [(fid, wh.form(fid), table) for fid, _s, _c, table in wh.active_forms() if table is not None]
-    touched_forms = {r["form_id"] for r in items.select("form_id").distinct().collect()}
 
     for form_id, spec, _table in forms:
-        if form_id in touched_forms:
+        if form_id in received:
             merge_form(tables, wh, spec, current.where(F.col("form_id") == form_id))
     added = _merge_children(tables, wh, children)
     _append_logs(tables, wh, routed, items)
@@ -77,21 +77,21 @@ def load_requests(spark: SparkSession, root: str, requests: DataFrame, out: str,
     return load_summary(spark, forms, values, added)
 
 
-def _field_values(tables: CommittedTables, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The values that the items bring, and those of them that no earlier load has a later one for."""
-    name, candidates = "field_values", ingest.batch_candidates(ingest.flatten(items))
-    if name not in tables.entries:
-        fields = items.agg(F.sum(F.size("fields"))).first()[0]
-        if fields:
-            buckets = tables.bucket_count(name, None, fields)
-            values = tables.replace(name, ingest.reduce_candidates(candidates, buckets), BUCKET, buckets=buckets, placed=True)
-            return values, values
-    values = stored(ingest.reduce_candidates(candidates), "field-values")
+def _field_values(tables: CommittedTables, packed: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The about ``size`` values that the requests bring, and those of them that no earlier load
+    has a later one for."""
+    name = "field_values"
+    if name not in tables.entries and size:
+        buckets = tables.bucket_count(name, None, size)
+        values = tables.replace(name, ingest.reduce_requests(packed, buckets), BUCKET, buckets=buckets, placed=True)
+        return values, values
+    values = stored(ingest.reduce_requests(packed), "field-values")
     touched = tables.touched(name, values, KEY)
     if not touched:
         return values, values
-    merged = ingest.reduce_candidates(tables.read(name, touched).unionByName(values))
-    merged = tables.replace(name, merged, KEY, touched)
+    buckets = tables.bucket_count(name, touched, 0)
+    merged = ingest.reduce_candidates(tables.read(name, touched).unionByName(values), buckets)
+    merged = tables.replace(name, merged, BUCKET, touched, buckets=buckets, placed=True)
     return values, stored(values.join(merged.select(*VALUES, "_order"), [*VALUES, "_order"], "left_semi"), "current-values")
 
 

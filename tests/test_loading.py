@@ -13,8 +13,8 @@ from fieldstack.operators import ingest, marts
 from fieldstack.plans import ingestion, loading, qc
 from fieldstack.plans.ingestion import webhook_secret
 from fieldstack.plans.layer import ReportingLayer
-from fieldstack.sources import commits
-from fieldstack.sources.commits import CommittedTables
+from fieldstack.sources import commits, payloads
+from fieldstack.sources.commits import BUCKET, CommittedTables
 from fieldstack.sources.tables import Warehouse
 
 LOADED = ("appraisal_responses", "census_responses", "retail_responses", "household_census_members", "failed_payloads",
@@ -158,3 +158,32 @@ def test_a_table_is_shuffled_once_to_be_merged_and_written(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning(_bucket") == 1 and "Join" not in plan
+
+
+def test_values_of_requests_are_found_without_joins_and_shuffled_once(spark):
+    # Made-up deliveries: a field that only the earlier item has, a list that was a text before, a missing key.
+    bodies = {"1": ['{"KEY": "a", "q": "1", "r": "x"}', '{"KEY": "b", "r": ["y"]}', '{"KEY": "a", "q": "2"}'],
+              "2": ['{"KEY": "b", "q": null, "review_status": "approved"}', '{"KEY": null, "q": "3"}'], "3": ['{"KEY": "c"}']}
+    routed = spark.createDataFrame([(r, "f", "s", "accepted", items) for r, items in bodies.items()],
+                                   "request_id string, form_id string, client_schema string, outcome string, texts array<string>").select(
+        "request_id", "form_id", "client_schema", "outcome", F.lit("2026-01-01").cast("timestamp").alias("received_at"),
+        F.transform("texts", F.parse_json).alias("items"))
+    found = ingest.reduce_requests(ingest.request_values(routed), 2)
+    values = {(r.submission_uuid, r.field): r.value for r in found.collect()}
+    assert values == {("a", "q"): "2", ("a", "r"): None, ("a", "review_status"): "unknown",
+                      ("b", "q"): None, ("b", "r"): None, ("b", "review_status"): "approved",
+                      (None, "q"): None, (None, "review_status"): None, ("c", "review_status"): "unknown"}
+    plain = ingest.reduce_candidates(ingest.batch_candidates(ingest.flatten(payloads.accepted_items(routed))))
+    assert sorted(map(str, plain.collect())) == sorted(map(str, found.drop(BUCKET).collect()))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = ingest.reduce_requests(ingest.request_values(routed), 2)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_buckets_of_wide_tables_hold_fewer_rows(spark):
+    tables = CommittedTables(spark, folder())
+    assert tables.bucket_count("t", None, 2_000_000) == 2
+    assert tables.bucket_count("t", None, 2_000_000, columns=25) == 10
