@@ -223,8 +223,9 @@ def full_sync_run(spark: SparkSession, root: str, out: str | None = None, secret
     received = {r["form_id"] for r in requests.where("outcome = 'accepted'").select("form_id").distinct().collect()}
     fresh = check_forms(spark, root, out, received)
     after = Warehouse(spark, root, overlay=CommittedTables(spark, out))
+    scores = after.overlay.read("enumerator_scores")  # of these very tables and this log
     try:
-        reporting.rebuild_reporting_layer(spark, root, out=scratch_dir(spark, "reports"), warehouse=after).collect()
+        reporting.rebuild_reporting_layer(spark, root, out=scratch_dir(spark, "reports"), warehouse=after, scores=scores).collect()
     except Exception as problem:
         logging.getLogger(__name__).warning("the reports were not rebuilt: %s", problem)
     flags = after.table("flag_log")
@@ -233,15 +234,14 @@ def full_sync_run(spark: SparkSession, root: str, out: str | None = None, secret
     counts = {
         "new_flags": fresh.groupBy("form_id").agg(F.count("*").alias("new_flags")),
         "total_flags": flags.groupBy("form_id", "client_schema").agg(F.count("*").alias("total_flags")),
-        "review_before": _in_review(before, "review_before"),
-        "review_after": _in_review(after, "review_after")}
+        "review_before": _in_review(spark, quality.score_enumerators(before.form_frames(), before.table("flag_log")), "review_before"),
+        "review_after": _in_review(spark, scores, "review_after")}
     for part in counts.values():
         found = found.join(part, [c for c in ("form_id", "client_schema") if c in part.columns], "left")
     return found.fillna(0).select("form_id", "inserted", "updated", *counts)
 
 
-def _in_review(wh: Warehouse, name: str, threshold: int = 60) -> DataFrame:
-    scores = quality.score_enumerators(wh.form_frames(), wh.table("flag_log"))
+def _in_review(spark: SparkSession, scores: DataFrame | None, name: str, threshold: int = 60) -> DataFrame:
     if scores is None:
-        return wh.spark.createDataFrame([], f"form_id string, {name} bigint")
+        return spark.createDataFrame([], f"form_id string, {name} bigint")
     return scores.where(F.col("quality_score") < threshold).groupBy("form_id").agg(F.count("*").alias(name))

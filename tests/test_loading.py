@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from fieldstack.operators import ingest, marts
+from fieldstack.operators import ingest, marts, quality
 from fieldstack.plans import ingestion, loading, qc
 from fieldstack.plans.ingestion import webhook_secret
 from fieldstack.plans.layer import ReportingLayer
@@ -187,3 +187,19 @@ def test_buckets_of_wide_tables_hold_fewer_rows(spark):
     tables = CommittedTables(spark, folder())
     assert tables.bucket_count("t", None, 2_000_000) == 2
     assert tables.bucket_count("t", None, 2_000_000, columns=25) == 10
+
+
+def test_a_sync_scores_the_loaded_tables_once(spark, sf0001, monkeypatch):
+    scored, score = [], quality.score_enumerators
+
+    def counted(forms, log):
+        scored.append(log)
+        return score(forms, log)
+
+    monkeypatch.setattr(quality, "score_enumerators", counted)
+    out = folder()
+    rows = {r["form_id"]: r["review_after"] for r in loading.full_sync_run(spark, sf0001, out).collect()}
+    assert len(scored) == 2  # the given tables and the loaded ones
+    wh = Warehouse(spark, sf0001, overlay=CommittedTables(spark, out))
+    low = score(wh.form_frames(), wh.table("flag_log")).where("quality_score < 60").groupBy("form_id").count().collect()
+    assert {form: n for form, n in rows.items() if n} == {r["form_id"]: r["count"] for r in low}
