@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from math import log1p
@@ -24,14 +24,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fieldstack.llm.words import mix, slices
 
 SPACE = "▁"
-#: Segmentations remembered per task, and bytes of text encoded at once, which adds as many
-#: again: together they bound a task's memory.
-REMEMBERED, AT_ONCE = 150_000, 1_000_000
+#: Bytes of text encoded at once; with the segmentations that its words share, they bound a task's memory.
+AT_ONCE = 1_000_000
 #: Characters of units that are merged many at a time; longer ones take an agenda of their own.
 SHORT = 40
 #: Units merged at a time: few enough that their tables stay in the processor's cache.
 AT_A_TIME = 4_000
-_NONE, _STEP = 1 << 30, np.uint64(0x9E3779B97F4A7C15)
+_NONE, _GONE, _STEP = 1 << 30, -2, np.uint64(0x9E3779B97F4A7C15)
+#: A bit for each of the first 64 candidate merges of a unit, none for later ones.
+_BITS = np.array([1 << k if k < 64 else 0 for k in range(3 * SHORT)], np.uint64)
 
 
 @dataclass
@@ -42,13 +43,9 @@ class Codec:
     first_byte: int
     units: str
     table: tuple[np.ndarray, np.ndarray, np.ndarray]
+    #: Piece of every single character, -1 without one.
+    symbols: np.ndarray
     dropout: float = 0.0
-    #: Remembered segmentations: their numbers by unit, or by the number of another one and
-    #: the candidate merge skipped besides; then unit, skipped candidates and ids of each.
-    known: dict[str | int, int] = field(default_factory=dict)
-    made: list[tuple[str, tuple[int, ...], bytes]] = field(default_factory=list)
-    #: Candidate merges that came up in each; -1 for long units, which are not remembered.
-    offered: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     @staticmethod
     def load(model: bytes, dropout: float = 0.0) -> Codec:
@@ -70,11 +67,15 @@ class Codec:
         place = {x: k for k, x in enumerate(places)}
         ranked = sorted((a << 32 | b, place[x]) for (a, b), x in merges.items())
         table = tuple(np.array(x or [0], kind) for x, kind in
-                      (([p for p, _ in ranked], np.int64), ([k for _, k in ranked], np.int32), ([i for _, i in places], np.int32)))
+                      (([p for p, _ in ranked], np.int64), ([k for _, k in ranked], np.int32), ([i for _, i in places], np.int64)))
+        symbols = np.full(0x110000, -1, np.int32)
+        for text, i in ids.items():
+            if len(text) == 1:
+                symbols[ord(text)] = i
         # No piece goes on after a space that follows other text, or past a line end, so
         # such stretches can be encoded one by one.
         apart = not any(re.search(r"[^ ] |\n.|.\n", x, re.S) for x in ids)
-        return Codec(ids, merges, pieces.index("<0x00>"), r" *[^ \n]+| +|\n" if apart else r"(?s).+", table, dropout)
+        return Codec(ids, merges, pieces.index("<0x00>"), r" *[^ \n]+| +|\n" if apart else r"(?s).+", table, symbols, dropout)
 
     def encode(self, texts: list[str | None], keys: np.ndarray) -> list[np.ndarray | None]:
         """Piece ids of every text; None stays None. ``keys`` (64 bits a text) decide what is skipped."""
@@ -82,47 +83,13 @@ class Codec:
         sizes = np.array([len(x) for x in split], np.int64)
         ends = np.cumsum(sizes)
         units = list(chain.from_iterable(split))
-        if len(self.made) > REMEMBERED:
-            self.known.clear()
-            self.made.clear()
-            self.offered = self.offered[:0]
-        new = [u for u in dict.fromkeys(units) if u not in self.known]
-        self._remember(new, [(u, ()) for u in new])
-        found = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
         places = np.arange(len(units)) - np.repeat(ends - sizes, sizes)
         draws = mix(np.repeat(keys, sizes) + places.astype(np.uint64) * _STEP)
-        if self.dropout:
-            self._skip(found, draws)
-        ids = [self.made[x][2] for x in found.tolist()]
-        for i in np.flatnonzero(self.offered[found] < 0).tolist():
-            ids[i] = self.merge(units[i], self.skips(draws[i]))
-        return [None if t is None else np.frombuffer(b"".join(ids[b - n:b]), np.int32)
-                for t, n, b in zip(texts, sizes.tolist(), ends.tolist())]
-
-    def _skip(self, found: np.ndarray, draws: np.ndarray) -> None:
-        """Replace segmentations without skipped merges by those that the draws give. What
-        comes up before a skipped candidate doesn't depend on it, so skips are added in order."""
-        going, at, nth = np.arange(len(found)), np.full(len(found), -1), 0
-        while len(going):
-            at = at + 1 + self._gaps(draws[going], nth)
-            more = at < self.offered[found[going]]
-            going, at, nth = going[more], at[more], nth + 1
-            wanted, which = np.unique(found[going] << 32 | at, return_inverse=True)
-            wanted = wanted.tolist()
-            new = [x for x in wanted if x not in self.known]
-            self._remember(new, [(u, (*skipped, x & 0xFFFFFFFF)) for x in new for u, skipped, _ in [self.made[x >> 32]]])
-            found[going] = np.array([self.known[x] for x in wanted], np.int64)[which]
-
-    def _remember(self, names: list[str | int], wanted: list[tuple[str, tuple[int, ...]]]) -> None:
-        """Merge units with the given candidates skipped (equally many for each)."""
-        self.known.update(zip(names, range(len(self.made), len(self.made) + len(names))))
-        short = [i for i, (u, _) in enumerate(wanted) if len(u) <= SHORT]
-        ids, offered = [b""] * len(wanted), np.full(len(wanted), -1)
-        merged, offered[short] = self.merge_short([wanted[i][0] for i in short], [wanted[i][1] for i in short])
-        for i, x in zip(short, merged):
-            ids[i] = x
-        self.made += [(*w, x) for w, x in zip(wanted, ids)]
-        self.offered = np.concatenate([self.offered, offered])
+        numbers = {u: k for k, u in enumerate(dict.fromkeys(units))}
+        work = _Slice(self, list(numbers), np.fromiter(map(numbers.__getitem__, units), np.int64, len(units)), draws)
+        ids, lengths = work.segment()
+        at = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], ends])].tolist()
+        return [None if t is None else ids[a:b] for t, a, b in zip(texts, at, at[1:])]
 
     def _gaps(self, draws: np.ndarray, nth: np.ndarray | int) -> np.ndarray:
         """Candidates that pass between the skipped one number ``nth`` and the one before it."""
@@ -139,69 +106,60 @@ class Codec:
                 yield at
             nth = nth + 64
 
-    def merge_short(self, units: list[str], skips: list[tuple[int, ...]]) -> tuple[list[bytes], np.ndarray]:
+    def merge_rows(self, letters: np.ndarray, sizes: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, ...]:
         """``merge`` for many short units at once: each step applies every unit's best merge.
-        Also returns how many candidates came up. All units have equally many skips."""
-        out, offered = [b""] * len(units), np.zeros(len(units), np.int64)
-        order = sorted(range(len(units)), key=lambda i: len(units[i]))
-        for at in range(0, len(order), AT_A_TIME):
-            part = order[at:at + AT_A_TIME]
-            merged, offered[part] = self._merge_rows([units[i] for i in part], np.array([skips[i] for i in part], np.int64))
-            for i, ids in zip(part, merged):
-                out[i] = ids
-        return out, offered
-
-    def _merge_rows(self, units: list[str], skips: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-        n, sizes = len(units), np.array([len(u) for u in units])
-        width = int(sizes.max()) + 2  # one column before and one after the symbols
-        letters = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
-        inside = np.arange(width)[None, :] < sizes[:, None]
-        ids = np.full((n, width), -1, np.int32)
-        symbols, where = np.unique(letters, return_inverse=True)
-        ids[:, 1:][inside[:, :-1]] = np.array(
-            [-1 if chr(c) == SPACE else self.ids.get(chr(c), -1) for c in symbols.tolist()], np.int32)[where]
-        after = np.tile(np.arange(1, width + 1, dtype=np.int32), (n, 1))
-        before = np.tile(np.arange(-1, width - 1, dtype=np.int32), (n, 1))
-        alive = np.zeros((n, width), bool)
-        alive[:, 1:] = inside[:, :-1]
-        rank = np.full((n, width), _NONE, np.int32)
-        rows, columns = np.nonzero(alive[:, :-1] & alive[:, 1:])
-        rank[rows, columns] = self._ranks(ids[rows, columns], ids[rows, columns + 1])
-        number = np.where(rank < _NONE, np.cumsum(rank < _NONE, axis=1) - 1, -1)
-        offered = number.max(axis=1) + 1
-        for skipped in skips.T:
-            rank[number == skipped[:, None]] = _NONE
-
-        def offer(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            found = self._ranks(left, right)
-            real, count = found < _NONE, offered[rows]
-            offered[rows] += real
-            for skipped in skips.T:
-                found[real & (skipped[rows] == count)] = _NONE
-            return found
+        ``letters`` has the characters of all units, ``skips`` a row of ascending candidate
+        numbers for each, ended by _NONE. Returns all ids, how many each unit has, how many
+        candidates came up, and which of the first 64 were applied, as bits."""
+        n, width = len(sizes), int(sizes.max()) + 2  # one column before and one after the symbols
+        columns = np.arange(width)
+        inside = np.flatnonzero((columns > 0) & (columns <= sizes[:, None]))
+        ids = np.full(n * width, _GONE, np.int64)
+        ids[inside] = self.symbols[letters]
+        after, before = np.arange(1, n * width + 1), np.arange(-1, n * width - 1)
+        rank = np.full(n * width, _NONE, np.int32)
+        rank[inside] = self._ranks(ids[inside], ids[inside + 1])
+        real = np.flatnonzero(rank < _NONE)
+        offered = np.bincount(real // width, minlength=n)
+        first = np.cumsum(offered) - offered
+        number = np.zeros(n * width, np.int64)
+        number[real] = np.arange(len(real)) - np.repeat(first, offered)
+        rows, nth = np.nonzero(skips < offered[:, None])
+        rank[real[first[rows] + skips[rows, nth]]] = _NONE
+        coming = np.arange(n) * skips.shape[1] + np.bincount(rows, minlength=n)  # the next skip of each unit
+        skips, applied, table = skips.ravel(), np.zeros(n, np.uint64), rank.reshape(n, width)
+
+        def offer(rows: np.ndarray, at: np.ndarray, found: np.ndarray) -> None:
+            count = offered[rows]
+            number[at] = count
+            offered[rows] = count + (found < _NONE)
+            skipped = np.flatnonzero((skips[coming[rows]] == count) & (found < _NONE))
+            found[skipped] = _NONE
+            coming[rows[skipped]] += 1
+            rank[at] = found
 
         rows = np.arange(n)
         while len(rows):
-            i = rank[rows].argmin(axis=1)
-            best = rank[rows, i]
-            going = best < _NONE
+            i = table[rows].argmin(axis=1) + rows * width
+            best = rank[i]
+            going = np.flatnonzero(best < _NONE)
             rows, i, best = rows[going], i[going], best[going]
-            j = after[rows, i]
-            k, h = after[rows, j], before[rows, i]
-            ids[rows, i] = piece = self.table[2][best]
-            alive[rows, j], rank[rows, j] = False, _NONE
-            after[rows, i] = k
-            before[rows, np.minimum(k, width - 1)] = i
-            right = np.where(k < width, ids[rows, np.minimum(k, width - 1)], -1)
-            rank[rows, i] = offer(rows, piece, right)
-            rank[rows, h] = offer(rows, ids[rows, h], piece)
-        ends = np.cumsum(alive.sum(axis=1)).tolist()
-        data = ids[alive].astype(np.int32).tobytes()
-        out = [data[4 * a:4 * b] for a, b in zip([0, *ends], ends)]
-        for r in np.flatnonzero((alive & (ids < 0)).any(axis=1)).tolist():  # some symbols are spelled in bytes
-            out[r] = np.array([x for c, i in zip(units[r], np.flatnonzero(inside[r]) + 1)
-                               if alive[r, i] for x in self._spell(c, int(ids[r, i]))], np.int32).tobytes()
-        return out, offered
+            j, h = after[i], before[i]
+            k = after[j]
+            applied[rows] |= _BITS[number[i]]
+            ids[i] = piece = self.table[2][best]
+            ids[j], rank[j] = _GONE, _NONE
+            after[i], before[k] = k, i
+            found = self._ranks(np.concatenate([piece, ids[h]]), np.concatenate([ids[k], piece]))
+            offer(rows, i, found[:len(rows)])
+            offer(rows, h, found[len(rows):])
+        left = ids[inside]
+        alive = np.flatnonzero(left != _GONE)
+        out, owner = left[alive].astype(np.int32), inside[alive] // width
+        if (out < 0).any():  # some symbols are spelled in bytes
+            spelled = [self._spell(chr(c), x) for c, x in zip(letters[alive].tolist(), out.tolist())]
+            out, owner = np.array(list(chain.from_iterable(spelled)), np.int32), np.repeat(owner, [len(x) for x in spelled])
+        return out, np.bincount(owner, minlength=n), offered, applied
 
     def _spell(self, symbol: str, piece: int) -> list[int]:
         return [piece] if piece >= 0 else [self.first_byte + b for b in symbol.encode()]
@@ -209,7 +167,7 @@ class Codec:
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Places of the pairs in the order of merging; _NONE if they don't merge."""
         pairs, order, _ = self.table
-        wanted = np.where((left >= 0) & (right >= 0), left.astype(np.int64) << 32 | right, -1)
+        wanted = left << 32 | right  # below zero if one of them is
         place = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
         return np.where(pairs[place] == wanted, order[place], np.int32(_NONE))
 
@@ -261,6 +219,102 @@ class Codec:
         return np.array(out, np.int32).tobytes()
 
 
+class _Slice:
+    """The units of some texts (``codes``: each occurrence's place in ``units``) while they are segmented.
+
+    What comes up before a skipped candidate doesn't depend on it, and skips of candidates that are
+    not applied anyway change nothing. So occurrences of a unit share a segmentation until one of
+    its applied candidates is skipped, and go on with those that have had the same skips until
+    then. One without such company is merged by all its draws at once.
+    """
+
+    def __init__(self, codec: Codec, units: list[str], codes: np.ndarray, draws: np.ndarray) -> None:
+        self.codec, self.units, self.codes, self.draws = codec, units, codes, draws
+        self.sizes = np.fromiter(map(len, units), np.int64, len(units))
+        self.letters = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        #: Segmentations made: ids, their number, candidates that came up, applied ones.
+        self.ids: list[np.ndarray] = []
+        self.lengths = self.offered = np.zeros(0, np.int64)
+        self.applied = np.zeros(0, np.uint64)
+
+    def segment(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all occurrences in a row, and how many each has."""
+        codes, draws, dropout = self.codes, self.draws, self.codec.dropout
+        found = np.full(len(codes), -1)
+        short = self.sizes[codes] <= SHORT
+        shared = np.flatnonzero(short & (np.bincount(codes, minlength=1)[codes] > 1)) if dropout else np.flatnonzero(short)
+        kinds, first, which = np.unique(codes[shared], return_index=True, return_inverse=True)
+        found[shared] = self._make(shared[first], np.zeros(len(kinds), np.int64))[which]
+        at, nth, skipped = np.full(len(codes), -1), np.zeros(len(codes), np.int64), np.zeros(len(codes), np.uint64)
+        while dropout and len(shared):
+            shared = self._next_skip(shared, found, at, nth, skipped)
+            found[shared] = -1
+            shared = shared[at[shared] < 64]  # later skips have no bits to compare
+            sets = np.unique(skipped[shared], return_inverse=True)[1]
+            _, first, which, times = np.unique(codes[shared] << 32 | sets, return_index=True, return_inverse=True, return_counts=True)
+            again = times > 1
+            made = np.full(len(times), -1)
+            made[again] = self._make(shared[first[again]], nth[shared[first[again]]])
+            found[shared] = made[which]
+            shared = shared[again[which]]
+        alone = np.flatnonzero(short & (found < 0))
+        found[alone] = self._make(alone, np.full(len(alone), _NONE))
+        long = np.flatnonzero(~short)
+        merged = [np.frombuffer(self.codec.merge(self.units[codes[i]], self.codec.skips(draws[i])), np.int32) for i in long.tolist()]
+        found[long] = np.arange(len(long)) + len(self.lengths)
+        lengths = np.concatenate([self.lengths, np.array([len(x) for x in merged], np.int64)])
+        ids = np.concatenate([np.zeros(0, np.int32), *self.ids, *merged])
+        return ids[_runs((np.cumsum(lengths) - lengths)[found], lengths[found])], lengths[found]
+
+    def _next_skip(self, going: np.ndarray, found: np.ndarray, at: np.ndarray, nth: np.ndarray,
+                   skipped: np.ndarray) -> np.ndarray:
+        """Move on to the next skip of an applied candidate; returns the occurrences that have one.
+        ``at`` is their last skip, ``nth`` how many they had, and ``skipped`` has a bit for each."""
+        out = []
+        while len(going):
+            at[going] += 1 + self.codec._gaps(self.draws[going], nth[going])
+            nth[going] += 1
+            going = going[at[going] < self.offered[found[going]]]
+            number = at[going]
+            skipped[going] |= _BITS[number]
+            matters = (number >= 64) | (self.applied[found[going]] & _BITS[number] > 0)
+            out.append(going[matters])
+            going = going[~matters]
+        return np.concatenate([np.zeros(0, np.int64), *out])
+
+    def _make(self, which: np.ndarray, skips: np.ndarray) -> np.ndarray:
+        """Merge the units of some occurrences under the first ``skips`` of their draws; returns
+        the numbers of the segmentations."""
+        order = np.argsort(self.sizes[self.codes[which]], kind="stable")
+        made = [(self.lengths, self.offered, self.applied)]
+        for a in range(0, len(order), AT_A_TIME):
+            part = which[order[a:a + AT_A_TIME]]
+            code = self.codes[part]
+            sizes = self.sizes[code]
+            ids, *rest = self.codec.merge_rows(self.letters[_runs(self.starts[code], sizes)], sizes,
+                                               self._skips(part, skips[order[a:a + AT_A_TIME]], 3 * int(sizes.max())))
+            self.ids.append(ids)
+            made.append(rest)
+        numbers = np.empty(len(which), np.int64)
+        numbers[order] = np.arange(len(which)) + len(self.lengths)
+        self.lengths, self.offered, self.applied = map(np.concatenate, zip(*made))
+        return numbers
+
+    def _skips(self, which: np.ndarray, most: np.ndarray, end: int) -> np.ndarray:
+        """Candidates below ``end`` that the first ``most`` draws skip, a row for each occurrence."""
+        columns, at = [], np.full(len(which), -1)
+        while self.codec.dropout and len(columns) < most.max() and at.min() < end:
+            at = at + 1 + self.codec._gaps(self.draws[which], len(columns))
+            columns.append(np.where(len(columns) < most, at, _NONE))
+        return np.stack([*columns, np.full(len(which), _NONE)], axis=1)
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of all items of runs that begin at ``starts``."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _codec(spark: SparkSession, model_path: str) -> bytes:
     """The model file's bytes; any path that Spark can read."""
     return bytes(spark.read.format("binaryFile").load(model_path).select("content").first()[0])

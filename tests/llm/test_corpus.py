@@ -161,6 +161,21 @@ def test_merging_many_units_equals_the_agenda():
         assert ids.tobytes() == b"".join(codec.merge(u, codec.skips(d)) for u, d in zip(split, draws))
 
 
+def test_skips_take_little_more_merging(monkeypatch):
+    rng, looked_up = random.Random(6), []
+    text = " ".join("".join(rng.choices(WORDS, k=3)) for _ in range(5_000)) + " kada mife" * 2_000
+    codec = sentencepiece_codec.Codec.load(open(model_path().removeprefix("file://"), "rb").read(), 0.1)
+    look = sentencepiece_codec.Codec._ranks
+    monkeypatch.setattr(sentencepiece_codec.Codec, "_ranks", lambda self, a, b: looked_up.append(len(a)) or look(self, a, b))
+    keys = np.arange(3).astype(np.uint64)
+    ids, nothing, empty = codec.encode([text, None, ""], keys)
+    assert nothing is None and len(empty) == 0 and codec.encode([None], keys[:1]) == [None]
+    assert sum(looked_up) < 40 * 5_000  # pairs of pieces; a rare word is merged once, not once for each skip
+    units = sentencepiece_codec.re.findall(codec.units, " " + text)
+    draws = sentencepiece_codec.mix(np.arange(len(units)).astype(np.uint64) * sentencepiece_codec._STEP)
+    assert ids.tobytes() == b"".join(codec.merge(u, codec.skips(d)) for u, d in zip(units, draws))
+
+
 def test_every_occurrence_is_split_by_its_own_draws(spark):
     docs = table(spark, ["\n".join(["international"] * 400)] * 2)
     runs = [{r.doc_id: r.piece_ids for r in sentencepiece_codec.encode_documents(docs, model_path(), 0.1, s).collect()}
